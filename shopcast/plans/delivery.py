@@ -201,3 +201,23 @@ def read_grouped_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_region_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return shape_rows(table(spark, folder, "region_shapes"))
+
+
+def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole delivery document's state features, each with its nested
+    campaigns and cities."""
+    from shopcast.plans.report import feature_rows, load_document
+
+    return feature_rows(load_document(spark, folder))
+
+
+def write_feature_collection(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Publish the document as a GeoJSON FeatureCollection and read its features back."""
+    from shopcast.plans.report import load_document, read_feature_collection
+    from shopcast.plans.report import write_feature_collection as write_collection
+    from shopcast.session import work_folder
+
+    doc = load_document(spark, folder)
+    path = path or work_folder(spark, "feature_collection")
+    write_collection(doc["state_features"], doc["campaign_delivery"], doc["delivery_totals"], path)
+    return read_feature_collection(spark, path)
