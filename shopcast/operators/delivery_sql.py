@@ -290,3 +290,8 @@ READ_REGION_SHAPES_SQL = """
 SELECT id, properties.name AS name, geometry.type AS geometry_type, geometry.coordinates AS coordinates
 FROM region_shapes
 """
+
+WRITE_FEATURE_COLLECTION_SQL = HITS_CTE + f"""
+SELECT c.state AS id, c.served, c.booked, s.geometry.type AS geometry_type
+FROM ({_COVERAGE_BODY}) c JOIN region_shapes s ON s.properties.name = c.state
+"""

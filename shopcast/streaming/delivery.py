@@ -103,3 +103,14 @@ def start_live_delivery(impressions: DataFrame, ip_blocks: DataFrame, region_nam
     return start_publisher(
         fine, checkpoint, "complete", lambda df, i: publish_delivery(df, bookings, shapes, out, i), trigger
     )
+
+
+# Reference SQL (DuckDB) for the final table of the hourly job.
+
+HOURLY_CAMPAIGN_IMPRESSIONS_SQL = """
+SELECT * FROM (
+  SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, campaign_name,
+         CAST(COUNT(*) AS BIGINT) AS impressions
+  FROM impressions GROUP BY 1, 2)
+WHERE hour_start + INTERVAL 1 HOUR <= (SELECT max(ts) FROM impressions) - INTERVAL 3 HOUR
+"""

@@ -78,3 +78,26 @@ def write_window_counts(messages: DataFrame, path: str, checkpoint: str, size: s
                         lateness: str = "15 minutes", trigger: dict | None = None) -> StreamingQuery:
     """Append final window counts to a parquet table."""
     return start_sink(window_counts(messages, size, lateness), path, checkpoint, "append", trigger)
+
+
+# Reference SQL (DuckDB) for the final tables of the line jobs.
+
+LINE_STREAM_ARCHIVE_SQL = """
+SELECT decode(key) AS key, decode(value) AS line, "partition", "offset", "timestamp" FROM line_messages
+"""
+
+MINUTE_LINE_SNAPSHOTS_SQL = """
+SELECT to_timestamp(floor(epoch("timestamp") / 60) * 60) AS window_start,
+       to_timestamp(floor(epoch("timestamp") / 60) * 60 + 60) AS window_end,
+       decode(value) AS found
+FROM line_messages
+"""
+
+MINUTE_LINE_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT to_timestamp(floor(epoch("timestamp") / 60) * 60) AS window_start,
+         to_timestamp(floor(epoch("timestamp") / 60) * 60 + 60) AS window_end,
+         CAST(COUNT(*) AS BIGINT) AS lines
+  FROM line_messages GROUP BY 1, 2)
+WHERE window_end <= (SELECT max("timestamp") FROM line_messages) - INTERVAL 15 MINUTE
+"""
