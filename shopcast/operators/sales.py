@@ -404,3 +404,23 @@ FROM sale s JOIN product p ON s.product_id = p.id
 """
 
 REVENUE_TIMELINE_SQL = REVENUE_BY_YEAR_SQL + "ORDER BY year ASC NULLS FIRST\n"
+
+BRAND_REVENUE_PARTITIONED_REFRESH_SQL = """
+SELECT CAST(year(s.purchase_date) AS INTEGER) AS year, NULLIF(s.brand_name, '') AS brand,
+       CAST(SUM(CAST(s.item_purchased AS BIGINT) * p.price) AS BIGINT) AS revenue
+FROM sale s JOIN product p ON s.product_id = p.id
+GROUP BY 1, 2
+"""
+
+BRAND_REVENUE_FOR_BRANDS_SQL = """
+WITH chosen AS (
+  SELECT 'Unbranded' AS brand
+  UNION
+  SELECT * FROM (SELECT DISTINCT brand_name FROM sale WHERE brand_name IS NOT NULL ORDER BY brand_name LIMIT 2)
+)
+SELECT CAST(year(s.purchase_date) AS INTEGER) AS year, s.brand_name AS brand,
+       CAST(SUM(CAST(s.item_purchased AS BIGINT) * p.price) AS BIGINT) AS revenue
+FROM sale s JOIN product p ON s.product_id = p.id
+WHERE s.brand_name IN (SELECT brand FROM chosen)
+GROUP BY 1, 2
+"""

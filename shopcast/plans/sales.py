@@ -92,3 +92,32 @@ def stock_left_by_lot(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_month_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return K.stock_month_pairs(*_spi(spark, folder))
+
+
+def brand_revenue_partitioned_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rewrite sales partitioned by the sale's brand and report revenue per
+    (year, brand) from the partitioned table."""
+    from shopcast.plans.warehouse import brand_revenue_partitioned_refresh as refresh
+    from shopcast.session import work_folder
+
+    sale, product = _sp(spark, folder)
+    return refresh(spark, sale, product, target or work_folder(spark, "sale_by_brand"))
+
+
+def brand_revenue_for_brands(spark: SparkSession, folder: str, brands=None, target: str | None = None) -> DataFrame:
+    """Revenue per (year, brand) for chosen sale brands, reading only their
+    partitions. Without ``brands`` it reports 'Unbranded' and the first two
+    brand names in text order."""
+    from pyspark.sql import functions as F
+
+    from shopcast.plans.warehouse import brand_revenue_for_brands as for_brands
+    from shopcast.session import work_folder
+    from shopcast.sources.partitioned import write_partitioned
+
+    sale, product = _sp(spark, folder)
+    target = target or work_folder(spark, "sale_by_brand")
+    write_partitioned(sale, target)
+    if brands is None:
+        first = sale.where(F.col("brand_name").isNotNull()).select("brand_name").distinct().orderBy("brand_name").limit(2)
+        brands = ["Unbranded"] + [r.brand_name for r in first.collect()]
+    return for_brands(spark, target, product, brands)
