@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from conftest import assert_same_rows
+from pyspark.sql import functions as F
 
 from shopcast.operators import delivery_sql as Q
 from shopcast.plans import delivery as P
@@ -52,3 +53,65 @@ def test_matches_sql_sf001(spark, sf001, duck_sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_odd(spark, odd, duck_odd, name, sql):
     assert_same_rows(getattr(P, name)(spark, odd), duck_odd, sql)
+
+
+def test_reach_estimate_accuracy(spark, sf001, duck_sf001):
+    est = {(r.campaign_name, str(r.day)): (r.impressions, r.reach) for r in P.campaign_reach_estimate(spark, sf001).collect()}
+    exact = duck_sf001.execute(
+        "SELECT campaign_name, CAST(CAST(ts AT TIME ZONE 'UTC' AS DATE) AS VARCHAR), COUNT(*), COUNT(DISTINCT ip) "
+        "FROM impressions WHERE campaign_name IS NOT NULL GROUP BY 1, 2"
+    ).fetchall()
+    assert len(est) == len(exact)
+    good = 0
+    for name, day, n, distinct in exact:
+        impressions, reach = est[(name, day)]
+        assert impressions == n and reach <= impressions
+        good += abs(reach - distinct) <= 0.05 * max(distinct, 1)
+    assert good >= 0.95 * len(exact)
+
+
+def test_nested_delivery_flattens_back(spark, sf001):
+    nested = P.nested_state_delivery(spark, sf001)
+    camps = nested.select("state", F.inline("campaigns")).collect()
+    flat = P.state_campaign_delivery(spark, sf001).select("state", "campaign_name", "served", "booked").collect()
+    assert sorted(map(tuple, camps)) == sorted(map(tuple, flat))
+    cities = nested.select("state", F.inline("cities")).select("state", "city", F.inline("campaigns")).collect()
+    flat_c = P.city_campaign_delivery(spark, sf001).select("state", "city", "campaign_name", "served").collect()
+    assert sorted(map(repr, map(tuple, cities))) == sorted(map(repr, map(tuple, flat_c)))
+    for row in nested.collect():
+        names = [c.campaign_name for c in row.campaigns]
+        assert names == sorted(names)
+        city_names = [c.city for c in row.cities]
+        assert city_names == sorted(city_names, key=lambda c: (c is not None, c or ""))
+
+
+def test_delivery_report_matches_flat_reports(spark, sf001):
+    report = P.delivery_report(spark, sf001)
+    features = P.state_features(spark, sf001)
+    assert sorted(map(repr, report.select(*features.columns).collect())) == sorted(map(repr, features.collect()))
+    totals = P.delivery_totals(spark, sf001).collect()[0]
+    served = P.state_delivery(spark, sf001).agg(F.sum("served")).collect()[0][0]
+    assert totals.served == served
+
+
+def test_matrix_breakdowns_are_dense(spark, sf001):
+    campaigns = P.campaign_delivery(spark, sf001).count()
+    for by, series in (("gender", 2), ("age", 3), ("segment", 3)):
+        m = P.campaign_matrix(spark, sf001, by=by)
+        assert m.count() == campaigns * (series + 1)
+
+
+def test_hits_survive_skew_path(spark, sf001):
+    """With broadcasts refused, the shuffle join plans give the same hits."""
+    want = P.campaign_delivery(spark, sf001).collect()
+    spark.conf.set("shopcast.broadcast.maxRows", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = P.campaign_delivery(spark, sf001)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        got = df.collect()
+    finally:
+        spark.conf.unset("shopcast.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert sorted(map(repr, want)) == sorted(map(repr, got))
