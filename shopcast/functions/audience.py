@@ -25,7 +25,15 @@ AUDIENCE_COUNTERS = (
 # these its served count strictly exceeds.
 DENSITY_BREAKS = (10, 20, 50, 100, 200, 500, 1000)
 
-_LEADING = r"^\s*(-?)(\d+)"
+_LEADING = r"^\s*(-?\d+)"
+
+
+def _leading_text(col: Column) -> tuple[Column, Column]:
+    """(is negative, digit text) of the leading integer; digits '' when none."""
+    m = F.regexp_extract(col, _LEADING, 1)
+    negative = F.startswith(m, F.lit("-"))
+    digits = F.when(negative, F.substring(m, 2, 1 << 30)).otherwise(m)
+    return negative, digits
 
 
 def leading_int(col: Column, default: int | None = None) -> Column:
@@ -34,10 +42,9 @@ def leading_int(col: Column, default: int | None = None) -> Column:
 
     Text without one gives ``default``. Values beyond 64 bits give NULL.
     """
-    sign = F.regexp_extract(col, _LEADING, 1)
-    digits = F.regexp_extract(col, _LEADING, 2)
-    value = F.when(sign == "-", -digits.try_cast("long")).otherwise(digits.try_cast("long"))
-    value = F.when(digits != "", value)
+    negative, digits = _leading_text(col)
+    magnitude = digits.try_cast("long")
+    value = F.when(digits != "", F.when(negative, -magnitude).otherwise(magnitude))
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
@@ -45,17 +52,16 @@ def age_band(col: Column) -> Column:
     """'grp_10_30' for 0-30, 'grp_31_50' for 31-50, 'grp_51_above' for 51 and
     up, of the leading integer; '' for negative, NULL or no integer.
 
-    The band is decided on the digit text, so arbitrarily long numbers band
-    correctly: a minus sign before non-zero digits is negative, more than two
-    significant digits is at least 100.
+    The band is decided on the digit text (one regular expression per row),
+    so arbitrarily long numbers band correctly: a minus sign before non-zero
+    digits is negative, more than two significant digits is at least 100.
     """
-    sign = F.regexp_extract(col, _LEADING, 1)
-    digits = F.regexp_extract(col, _LEADING, 2)
-    significant = F.regexp_replace(digits, "^0+", "")
+    negative, digits = _leading_text(col)
+    significant = F.ltrim(digits, F.lit("0"))
     small = F.when(significant == "", F.lit(0)).otherwise(significant.try_cast("int"))
     return (
         F.when(col.isNull() | (digits == ""), F.lit(""))
-        .when((sign == "-") & (significant != ""), F.lit(""))
+        .when(negative & (significant != ""), F.lit(""))
         .when(F.length(significant) > 2, F.lit("grp_51_above"))
         .when(small >= 51, F.lit("grp_51_above"))
         .when(small >= 31, F.lit("grp_31_50"))

@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exactly four dot-separated decimal numbers of one to three digits; nothing
-# before or after (\z also refuses a trailing line break).
-IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
+DIGITS = "0123456789"
 
 
 def ipv4_to_long(ip: Column) -> Column:
     """``a*2^24 + b*2^16 + c*2^8 + d`` for well-formed IPv4 text, else NULL.
 
-    Three-part, out-of-range, padded, IPv6 and NULL addresses give NULL.
+    Well formed means exactly four dot-separated decimal numbers of one to
+    three digits, each at most 255, and nothing else: three-part,
+    out-of-range, padded, IPv6 and NULL addresses give NULL.
+
+    The check splits once on the literal dot and tests characters instead of
+    running regular expressions, and the split array feeds both the check and
+    the number, so the text is parsed once per row.
     """
-    parts = [F.regexp_extract(ip, IPV4_PATTERN, i).try_cast("long") for i in range(1, 5)]
-    in_range = F.lit(True)
-    for p in parts:
-        in_range = in_range & (p <= 255)
-    number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return F.when(ip.rlike(IPV4_PATTERN) & in_range, number)
+    parts = F.split(ip, r"\.", -1)
+
+    def well_formed(p: Column) -> Column:
+        return (F.length(p) >= 1) & (F.length(p) <= 3) & (F.translate(p, DIGITS, "") == "") & (p.try_cast("int") <= 255)
+
+    valid = (F.size(parts) == 4) & F.forall(parts, well_formed)
+    number = F.aggregate(parts, F.lit(0).cast("long"), lambda acc, p: acc * 256 + p.try_cast("long"))
+    return F.when(valid, number)

@@ -19,13 +19,13 @@ from shopcast.session import checked_broadcast
 BLOCK_COLUMNS = ("region_code", "city", "lat", "lon")
 
 
-def block_buckets(ip_blocks: DataFrame, bucket_bits: int = 16) -> DataFrame:
+def block_buckets(ip_blocks: DataFrame, bucket_bits: int = 16, columns=BLOCK_COLUMNS) -> DataFrame:
     """One row per (block, address prefix of ``32 - bucket_bits`` bits it spans)."""
     return ip_blocks.select(
         F.explode(F.sequence(F.shiftright("ip_start", bucket_bits), F.shiftright("ip_end", bucket_bits))).alias("_bucket"),
         F.col("ip_start").alias("_ip_start"),
         F.col("ip_end").alias("_ip_end"),
-        *BLOCK_COLUMNS,
+        *columns,
     )
 
 
@@ -36,20 +36,26 @@ def geolocate(
     how: str = "inner",
     bucket_bits: int = 16,
     block_start: str | None = None,
+    columns=BLOCK_COLUMNS,
 ) -> DataFrame:
     """Add ``region_code, city, lat, lon`` of the block holding each address.
 
     ``how='inner'`` keeps only addresses inside a block; ``'left'`` keeps all
     rows, with NULL block columns for malformed or uncovered addresses.
     ``block_start`` names an extra output column holding the matched block's
-    first address (NULL when none matched).
+    first address (NULL when none matched). ``columns`` are the block
+    columns carried to the output.
     """
-    rows = df.withColumn("_ip", ipv4_to_long(F.col(ip_col))).withColumn("_bucket", F.shiftright("_ip", bucket_bits))
-    blocks = checked_broadcast(block_buckets(ip_blocks, bucket_bits))
+    # A malformed address gets bucket -1, which no block uses. The key is then
+    # never NULL, so no null filter (repeating the parse) is pushed below.
+    rows = df.withColumn("_ip", ipv4_to_long(F.col(ip_col))).withColumn(
+        "_bucket", F.coalesce(F.shiftright("_ip", bucket_bits), F.lit(-1).cast("long"))
+    )
+    blocks = checked_broadcast(block_buckets(ip_blocks, bucket_bits, columns))
     cond = (F.col("r._bucket") == F.col("b._bucket")) & F.col("r._ip").between(F.col("b._ip_start"), F.col("b._ip_end"))
     joined = rows.alias("r").join(blocks.alias("b"), cond, how)
     extra = [F.col("b._ip_start").alias(block_start)] if block_start else []
-    return joined.select(*[F.col(f"r.`{c}`") for c in df.columns], *[F.col(f"b.{c}") for c in BLOCK_COLUMNS], *extra)
+    return joined.select(*[F.col(f"r.`{c}`") for c in df.columns], *[F.col(f"b.{c}") for c in columns], *extra)
 
 
 def name_regions(df: DataFrame, region_names: DataFrame) -> DataFrame:
@@ -65,9 +71,22 @@ def drop_unlocated(df: DataFrame) -> DataFrame:
     return df.where(F.col("state").isNotNull() & (F.col("state") != "") & F.col("lat").isNotNull())
 
 
+def placeable_blocks(ip_blocks: DataFrame, region_names: DataFrame) -> DataFrame:
+    """Blocks whose region has a non-empty state name and whose latitude is
+    known, with that ``state``: the only blocks an impression can be placed in."""
+    names = region_names.select("region_code", F.col("state_name").alias("state"))
+    return drop_unlocated(ip_blocks.join(names, "region_code"))
+
+
 def locate(df: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, ip_col: str = "ip") -> DataFrame:
-    """Geolocate, name the region and drop what cannot be placed."""
-    return drop_unlocated(name_regions(geolocate(df, ip_blocks, ip_col), region_names))
+    """Add ``region_code, city, lat, lon, state`` and drop rows that cannot be
+    placed (no block, no state name, or no latitude).
+
+    Region names are joined to the blocks and unplaceable blocks dropped on
+    the dimension side, so the fact rows need a single range join.
+    """
+    blocks = placeable_blocks(ip_blocks, region_names)
+    return geolocate(df, blocks, ip_col, columns=BLOCK_COLUMNS + ("state",))
 
 
 def extent(points: DataFrame, key: str = "state", pad: float = 0.8) -> DataFrame:
