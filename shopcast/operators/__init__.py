@@ -1 +1,2 @@
-
+"""DataFrame-to-DataFrame operators: revenue, stock, geolocation, bookings,
+impression counts and delivery rollups."""

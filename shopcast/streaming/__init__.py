@@ -1 +1 @@
-
+"""Structured Streaming jobs over line and impression streams."""
