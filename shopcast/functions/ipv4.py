@@ -15,15 +15,19 @@ def ipv4_to_long(ip: Column) -> Column:
     three digits, each at most 255, and nothing else: three-part,
     out-of-range, padded, IPv6 and NULL addresses give NULL.
 
-    The check splits once on the literal dot and tests characters instead of
-    running regular expressions, and the split array feeds both the check and
-    the number, so the text is parsed once per row.
+    The four parts are cut with ``substring_index`` and tested character by
+    character: no regular expression, and all of it runs in generated code.
     """
-    parts = F.split(ip, r"\.", -1)
-
-    def well_formed(p: Column) -> Column:
-        return (F.length(p) >= 1) & (F.length(p) <= 3) & (F.translate(p, DIGITS, "") == "") & (p.try_cast("int") <= 255)
-
-    valid = (F.size(parts) == 4) & F.forall(parts, well_formed)
-    number = F.aggregate(parts, F.lit(0).cast("long"), lambda acc, p: acc * 256 + p.try_cast("long"))
+    parts = [
+        F.substring_index(ip, ".", 1),
+        F.substring_index(F.substring_index(ip, ".", 2), ".", -1),
+        F.substring_index(F.substring_index(ip, ".", 3), ".", -1),
+        F.substring_index(ip, ".", -1),
+    ]
+    valid = (F.length(ip) - F.length(F.replace(ip, F.lit("."), F.lit(""))) == 3)
+    number = F.lit(0).cast("long")
+    for p in parts:
+        valid = valid & (F.length(p) >= 1) & (F.length(p) <= 3) & (F.translate(p, DIGITS, "") == "")
+        valid = valid & (p.try_cast("int") <= 255)
+        number = number * 256 + p.try_cast("long")
     return F.when(valid, number)
