@@ -27,7 +27,6 @@ from shopcast.operators.impressions import select_campaigns, select_impressions,
 from shopcast.session import checked_broadcast
 
 COUNTERS = tuple(name for name, _, _ in AUDIENCE_COUNTERS)
-HIT_KEYS = ("ip", "campaign_name", "advertiser", "age_band", "segment", "gender")
 LOCATED_COLUMNS = ("ts", "ip", "campaign_name", "advertiser", "age", "segment", "gender",
                    "region_code", "state", "city", "lat", "lon")
 
@@ -277,3 +276,19 @@ def nest_delivery(states: DataFrame, state_campaigns: DataFrame, city_campaigns:
     )
     cities = per_city.groupBy("state").agg(F.sort_array(F.collect_list(F.struct("city", "campaigns"))).alias("cities"))
     return states.select("state", "served").join(camps, "state", "left").join(cities, "state", "left")
+
+
+def booking_fill(hits: DataFrame, bookings: DataFrame, fine: DataFrame | None = None) -> DataFrame:
+    """Per booked (campaign, state) with more than 0 booked: served hits,
+    what remains to deliver (never below 0) and the fill rate served / booked.
+    Pairs that never served are listed with served 0."""
+    served = (_rollup(fine, ["state", "campaign_name"]) if fine is not None
+              else _grain(hits, ["state", "campaign_name"])).select("state", "campaign_name", "served")
+    booked = booked_pairs(bookings).where(F.col("booked") > 0)
+    j = booked.join(served, ["campaign_name", "state"], "left")
+    s = F.coalesce(F.col("served"), F.lit(0).cast("long"))
+    return j.select(
+        "campaign_name", "state", "booked", s.alias("served"),
+        F.greatest(F.col("booked") - s, F.lit(0).cast("long")).alias("remaining"),
+        (s.cast("double") / F.col("booked")).alias("fill_rate"),
+    )

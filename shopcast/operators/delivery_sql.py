@@ -295,3 +295,13 @@ WRITE_FEATURE_COLLECTION_SQL = HITS_CTE + f"""
 SELECT c.state AS id, c.served, c.booked, s.geometry.type AS geometry_type
 FROM ({_COVERAGE_BODY}) c JOIN region_shapes s ON s.properties.name = c.state
 """
+
+BOOKING_FILL_SQL = HITS_CTE + """
+SELECT p.campaign_name, p.state, CAST(p.booked AS BIGINT) AS booked, CAST(COALESCE(h.served, 0) AS BIGINT) AS served,
+       CAST(greatest(p.booked - COALESCE(h.served, 0), 0) AS BIGINT) AS remaining,
+       CAST(COALESCE(h.served, 0) AS DOUBLE) / p.booked AS fill_rate
+FROM pairs p
+LEFT JOIN (SELECT campaign_name, state, COUNT(*) AS served FROM hits GROUP BY 1, 2) h
+  ON h.campaign_name = p.campaign_name AND h.state = p.state
+WHERE p.booked > 0
+"""

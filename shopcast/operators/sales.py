@@ -424,3 +424,43 @@ FROM sale s JOIN product p ON s.product_id = p.id
 WHERE s.brand_name IN (SELECT brand FROM chosen)
 GROUP BY 1, 2
 """
+
+
+def brand_share_by_month(sale: DataFrame, product: DataFrame) -> DataFrame:
+    """Per (year, month, product brand): complete-line revenue, its share of
+    the month's revenue, and the change from the brand's previous month with
+    sales.
+
+    Both windows are bounded by dimensions: the share window holds one
+    month's brands, the change window one brand's months.
+    """
+    r = revenue_by_brand_month(sale, product, nulls="drop").where(F.col("year").isNotNull())
+    month = Window.partitionBy("year", "month")
+    brand = Window.partitionBy("brand_name").orderBy("year", "month")
+    previous = F.lag("revenue").over(brand)
+    return r.select(
+        "year",
+        "month",
+        "brand_name",
+        "revenue",
+        F.try_divide(F.col("revenue").cast("double"), F.sum("revenue").over(month)).alias("share"),
+        previous.alias("previous_revenue"),
+        (F.col("revenue") - previous).alias("change"),
+    )
+
+
+BRAND_SHARE_BY_MONTH_SQL = """
+WITH r AS (
+  SELECT CAST(year(s.purchase_date) AS INTEGER) AS year, CAST(month(s.purchase_date) AS INTEGER) AS month,
+         p.brand_name, CAST(SUM(CAST(s.item_purchased AS BIGINT) * p.price) AS BIGINT) AS revenue
+  FROM sale s JOIN product p ON s.product_id = p.id
+  WHERE s.item_purchased IS NOT NULL AND p.price IS NOT NULL AND s.purchase_date IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT year, month, brand_name, revenue,
+       CASE WHEN SUM(revenue) OVER (PARTITION BY year, month) = 0 THEN NULL
+            ELSE CAST(revenue AS DOUBLE) / SUM(revenue) OVER (PARTITION BY year, month) END AS share,
+       LAG(revenue) OVER (PARTITION BY brand_name ORDER BY year, month) AS previous_revenue,
+       revenue - LAG(revenue) OVER (PARTITION BY brand_name ORDER BY year, month) AS change
+FROM r
+"""

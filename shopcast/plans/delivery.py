@@ -221,3 +221,7 @@ def write_feature_collection(spark: SparkSession, folder: str, path: str | None
     path = path or work_folder(spark, "feature_collection")
     write_collection(doc["state_features"], doc["campaign_delivery"], doc["delivery_totals"], path)
     return read_feature_collection(spark, path)
+
+
+def booking_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return D.booking_fill(*_hits(spark, folder))

@@ -121,3 +121,7 @@ def brand_revenue_for_brands(spark: SparkSession, folder: str, brands=None, targ
         first = sale.where(F.col("brand_name").isNotNull()).select("brand_name").distinct().orderBy("brand_name").limit(2)
         brands = ["Unbranded"] + [r.brand_name for r in first.collect()]
     return for_brands(spark, target, product, brands)
+
+
+def brand_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return S.brand_share_by_month(*_sp(spark, folder))

@@ -27,7 +27,7 @@ from shopcast.operators import delivery as D
 from shopcast.operators.bookings import on_target
 from shopcast.operators.geo import locate
 from shopcast.operators.impressions import DIMENSIONS, select_impressions
-from shopcast.plans.report import delivery_document
+from shopcast.plans.report import delivery_document, write_feature_collection
 from shopcast.streaming.runs import append_changes, start_publisher, start_sink, write_version
 
 
@@ -75,7 +75,8 @@ def live_delivery_grain(impressions: DataFrame, ip_blocks: DataFrame, region_nam
     )
 
 
-# Reports republished after every batch, each under <out>/<name>/batch=<id>.
+# Reports republished after every batch, each under <out>/<name>/batch=<id>;
+# with shapes, the GeoJSON document goes to <out>/document/batch=<id>.
 LIVE_REPORTS = ("campaign_delivery", "state_coverage", "delivery_totals", "state_features")
 
 
@@ -92,6 +93,9 @@ def publish_delivery(fine: DataFrame, bookings: DataFrame, shapes: DataFrame | N
     for name in LIVE_REPORTS:
         if doc.get(name) is not None:
             write_version(doc[name], f"{out}/{name}", batch_id)
+    if doc.get("state_features") is not None:
+        write_feature_collection(doc["state_features"], doc["campaign_delivery"], doc["delivery_totals"],
+                                 f"{out}/document/batch={batch_id}")
 
 
 def start_live_delivery(impressions: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, bookings: DataFrame,

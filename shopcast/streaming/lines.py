@@ -18,6 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopcast.streaming.runs import start_sink
 
+# Snapshots and window counts are produced once a minute, like their windows.
+MINUTE_TRIGGER = {"processingTime": "1 minute"}
+
 
 def read_line_stream(spark: SparkSession, fmt: str = "kafka", path: str | None = None, schema=None, **options) -> DataFrame:
     """Open a message stream.
@@ -63,7 +66,7 @@ def window_snapshots(messages: DataFrame, size: str = "1 minute") -> DataFrame:
 def write_snapshots(messages: DataFrame, path: str, checkpoint: str, size: str = "1 minute",
                     trigger: dict | None = None) -> StreamingQuery:
     """Write each window's snapshot lines to a parquet table."""
-    return start_sink(window_snapshots(messages, size), path, checkpoint, "append", trigger)
+    return start_sink(window_snapshots(messages, size), path, checkpoint, "append", trigger or MINUTE_TRIGGER)
 
 
 def window_counts(messages: DataFrame, size: str = "1 minute", lateness: str = "15 minutes") -> DataFrame:
@@ -77,7 +80,7 @@ def window_counts(messages: DataFrame, size: str = "1 minute", lateness: str = "
 def write_window_counts(messages: DataFrame, path: str, checkpoint: str, size: str = "1 minute",
                         lateness: str = "15 minutes", trigger: dict | None = None) -> StreamingQuery:
     """Append final window counts to a parquet table."""
-    return start_sink(window_counts(messages, size, lateness), path, checkpoint, "append", trigger)
+    return start_sink(window_counts(messages, size, lateness), path, checkpoint, "append", trigger or MINUTE_TRIGGER)
 
 
 # Reference SQL (DuckDB) for the final tables of the line jobs.

@@ -42,6 +42,7 @@ CASES = [
     ("impression_hourly_rollup", Q.IMPRESSION_HOURLY_ROLLUP_SQL),
     ("impression_drop_reasons", Q.IMPRESSION_DROP_REASONS_SQL),
     ("read_region_shapes", Q.READ_REGION_SHAPES_SQL),
+    ("booking_fill", Q.BOOKING_FILL_SQL),
 ]
 
 

@@ -30,6 +30,7 @@ CASES = [
     ("stock_balance", K.STOCK_BALANCE_SQL),
     ("stock_left_by_lot", K.STOCK_LEFT_BY_LOT_SQL),
     ("stock_month_pairs", K.STOCK_MONTH_PAIRS_SQL),
+    ("brand_share_by_month", S.BRAND_SHARE_BY_MONTH_SQL),
 ]
 
 
