@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopcast.operators import bookings as B
 from shopcast.operators import delivery as D
 from shopcast.operators import impressions as I
+from shopcast.session import materialize
 from shopcast.sources.shapes import shape_rows
 from shopcast.sources.tables import DELIVERY_TABLES, table, tables
 
@@ -28,6 +29,12 @@ def _hits(spark: SparkSession, folder: str, **filters) -> tuple[DataFrame, DataF
     return D.weighted_hits(impressions, blocks, names, bookings, **filters), bookings
 
 
+def _fine(spark: SparkSession, folder: str, **filters) -> tuple[DataFrame, DataFrame]:
+    """The (state, city, campaign) grain, written once, for reports that use it several times."""
+    hits, bookings = _hits(spark, folder, **filters)
+    return materialize(D.city_campaign_grain(hits), "delivery_grain"), bookings
+
+
 def located_impressions(spark: SparkSession, folder: str) -> DataFrame:
     impressions, blocks, names, _ = _lookups(spark, folder)
     return D.located_impressions(impressions, blocks, names)
@@ -138,8 +145,8 @@ def unserved_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    hits, bookings = _hits(spark, folder)
-    return D.state_coverage(D.state_delivery(hits, bookings), D.unserved_states(hits, bookings))
+    fine, bookings = _fine(spark, folder)
+    return D.state_coverage(D.state_delivery(None, bookings, fine), D.unserved_states(fine, bookings))
 
 
 def state_density_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,12 +158,11 @@ def state_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nested_state_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    hits, bookings = _hits(spark, folder)
-    fine = D.city_campaign_grain(hits)
+    fine, bookings = _fine(spark, folder)
     return D.nest_delivery(
-        D.state_delivery(hits, bookings, fine),
-        D.state_campaign_delivery(hits, bookings, fine),
-        D.city_campaign_delivery(hits, fine),
+        D.state_delivery(None, bookings, fine),
+        D.state_campaign_delivery(None, bookings, fine),
+        D.city_campaign_delivery(None, fine),
     )
 
 
@@ -170,8 +176,8 @@ def city_audience_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_matrix(spark: SparkSession, folder: str, by: str = "geo") -> DataFrame:
-    hits, bookings = _hits(spark, folder)
-    return D.campaign_matrix(hits, bookings, by)
+    fine, bookings = _fine(spark, folder)
+    return D.campaign_matrix(None, bookings, by, fine=fine)
 
 
 def state_extent(spark: SparkSession, folder: str) -> DataFrame:

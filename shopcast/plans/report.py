@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from shopcast.operators import delivery as D
+from shopcast.session import materialize
 from shopcast.sources.tables import DELIVERY_TABLES, table, tables
 
 
@@ -45,7 +46,8 @@ def delivery_report(impressions: DataFrame, ip_blocks: DataFrame, region_names:
     """Raw impressions to the whole delivery document, optionally for one
     advertiser, one of its campaigns, or a time range."""
     hits = D.weighted_hits(impressions, ip_blocks, region_names, bookings, advertiser, campaign, start, end)
-    return delivery_document(hits, bookings, shapes)
+    fine = materialize(D.city_campaign_grain(hits), "delivery_grain")
+    return delivery_document(None, bookings, shapes, fine=fine)
 
 
 def feature_rows(doc: dict[str, DataFrame | None]) -> DataFrame:

@@ -53,3 +53,14 @@ def shared_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a parquet table in the shared folder and read it back.
+
+    Used for a small intermediate result that several outputs reuse: it is
+    computed once, and the outputs' lineage starts at the written table.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
