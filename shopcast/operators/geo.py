@@ -46,10 +46,11 @@ def geolocate(
     first address (NULL when none matched). ``columns`` are the block
     columns carried to the output.
     """
-    # A malformed address gets bucket -1, which no block uses. The key is then
-    # never NULL, so no null filter (repeating the parse) is pushed below.
-    rows = df.withColumn("_ip", ipv4_to_long(F.col(ip_col))).withColumn(
-        "_bucket", F.coalesce(F.shiftright("_ip", bucket_bits), F.lit(-1).cast("long"))
+    # A malformed address becomes -1 (bucket -1), which no block holds. The
+    # join columns are then never NULL, so the optimizer infers no null filter
+    # and does not push a second copy of the parse below the aggregation.
+    rows = df.withColumn("_ip", F.coalesce(ipv4_to_long(F.col(ip_col)), F.lit(-1).cast("long"))).withColumn(
+        "_bucket", F.shiftright("_ip", bucket_bits)
     )
     blocks = checked_broadcast(block_buckets(ip_blocks, bucket_bits, columns))
     cond = (F.col("r._bucket") == F.col("b._bucket")) & F.col("r._ip").between(F.col("b._ip_start"), F.col("b._ip_end"))
