@@ -39,3 +39,17 @@ def on_target(df: DataFrame, bookings: DataFrame) -> DataFrame:
     """Keep rows whose (campaign_name, state) has more than 0 booked."""
     booked = booked_pairs(bookings).where(F.col("booked") > 0).select("campaign_name", "state")
     return df.join(checked_broadcast(booked), ["campaign_name", "state"], "left_semi")
+
+
+def attach_booked(served: DataFrame, bookings: DataFrame, keys) -> DataFrame:
+    """Add ``booked`` at the grain of ``keys`` ('campaign_name', 'state' or
+    both): bookings summed to that grain, 0 where nothing is booked."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if keys == ["campaign_name"]:
+        booked = booked_by_campaign(bookings)
+    elif keys == ["state"]:
+        booked = booked_by_state(bookings)
+    else:
+        booked = booked_pairs(bookings).select(*keys, "booked")
+    j = served.join(checked_broadcast(booked), keys, "left")
+    return j.withColumn("booked", F.coalesce(F.col("booked"), F.lit(0).cast("long")))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.functions.audience import AUDIENCE_COUNTERS, age_band, audience_sums, density_class
-from shopcast.operators.bookings import booked_by_campaign, booked_by_state, booked_pairs, on_target
+from shopcast.operators.bookings import attach_booked, booked_by_state, booked_pairs, on_target
 from shopcast.operators.geo import extent, locate
 from shopcast.operators.impressions import select_campaigns, select_impressions, within_interval
 from shopcast.session import checked_broadcast
@@ -108,17 +108,15 @@ def audience_breakdown(hits: DataFrame, keys) -> DataFrame:
 def campaign_delivery(hits: DataFrame, bookings: DataFrame, fine: DataFrame | None = None) -> DataFrame:
     """Per served campaign: counters, booked over all its states, a location."""
     grain = _rollup(fine, ["campaign_name"]) if fine is not None else _grain(hits, ["campaign_name"])
-    booked = checked_broadcast(booked_by_campaign(bookings))
-    j = grain.join(booked, "campaign_name", "left")
-    return j.select("campaign_name", "served", *COUNTERS, F.coalesce(F.col("booked"), F.lit(0)).alias("booked"), *_loc(j))
+    j = attach_booked(grain, bookings, "campaign_name")
+    return j.select("campaign_name", "served", *COUNTERS, "booked", *_loc(j))
 
 
 def state_campaign_delivery(hits: DataFrame, bookings: DataFrame, fine: DataFrame | None = None, keep_loc=False) -> DataFrame:
     """Per (state, served campaign): counters, that pair's booking, a location."""
     grain = _rollup(fine, ["state", "campaign_name"]) if fine is not None else _grain(hits, ["state", "campaign_name"])
-    booked = checked_broadcast(booked_pairs(bookings))
-    j = grain.join(booked, ["campaign_name", "state"], "left")
-    cols = ["state", "campaign_name", "served", *COUNTERS, F.coalesce(F.col("booked"), F.lit(0)).alias("booked")]
+    j = attach_booked(grain, bookings, ["campaign_name", "state"])
+    cols = ["state", "campaign_name", "served", *COUNTERS, "booked"]
     return j.select(*cols, *(["_loc"] if keep_loc else _loc(j)))
 
 
@@ -135,9 +133,8 @@ def state_delivery(hits: DataFrame, bookings: DataFrame, fine: DataFrame | None
     per_state = pairs.groupBy("state").agg(
         F.sum("served").alias("served"), F.sum("booked").alias("booked_served"), F.min("_loc").alias("_loc")
     )
-    booked = checked_broadcast(booked_by_state(bookings))
-    j = per_state.join(booked, "state", "left")
-    return j.select("state", "served", F.coalesce(F.col("booked"), F.lit(0)).alias("booked"), "booked_served", *_loc(j))
+    j = attach_booked(per_state, bookings, "state")
+    return j.select("state", "served", "booked", "booked_served", *_loc(j))
 
 
 def delivery_totals(campaigns: DataFrame) -> DataFrame:

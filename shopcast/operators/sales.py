@@ -178,6 +178,12 @@ def revenue_by_sale_brand(sale: DataFrame, product: DataFrame, brand_col: str =
     return r.select("year", "brand", "revenue")
 
 
+def revenue_by_partition_brand(partitioned_sale: DataFrame, product: DataFrame, nulls: str = "keep") -> DataFrame:
+    """Revenue per year and the ``brand`` partition column of a
+    brand-partitioned sales table (the brand typed on the sale)."""
+    return revenue_by_sale_brand(partitioned_sale, product, brand_col="brand", nulls=nulls)
+
+
 def revenue_timeline(sale: DataFrame, product: DataFrame) -> DataFrame:
     """:func:`revenue_by_year` fully sorted by ascending year, NULL year first."""
     return revenue_by_year(sale, product).orderBy(F.col("year").asc_nulls_first())

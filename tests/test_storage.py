@@ -171,3 +171,23 @@ def test_same_month_join_rows(spark):
                                  T.INVENTORY_SCHEMA)
     assert join_same_month(sale, product, lots).count() == 2
     assert S.join_product_broadcast(sale, product).count() == 2
+
+
+def test_event_store_json_groups(spark):
+    from shopcast.sources.events import read_grouped_counts
+
+    d = scratch()
+    # Made-up event-store response with a NULL count and a repeated group.
+    groups = [
+        {"version": "v1", "timestamp": "2026-06-01T10:00:00.000Z",
+         "event": {"campaignname": "A", "segment": "News", "age": "40.5", "gender": "Male", "advertiser": "X",
+                   "rows": 443, "ip": "10.0.0.1"}},
+        {"version": "v0", "timestamp": "2026-06-01T10:00:00.000Z",
+         "event": {"campaignname": "A", "segment": None, "age": "n/a", "gender": None, "advertiser": "X",
+                   "rows": None, "ip": "10.0.0.2"}},
+    ]
+    with open(os.path.join(d, "response.json"), "w") as f:
+        json.dump(groups + groups[:1], f)
+    rows = read_grouped_counts(spark, d).collect()
+    assert len(rows) == 3 and sorted(r["rows"] or 0 for r in rows) == [0, 443, 443]
+    assert rows[0].timestamp == dt.datetime(2026, 6, 1, 10, 0) and rows[0].campaignname == "A"
