@@ -59,26 +59,29 @@ def live_impression_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, f"{out}/changes", list(DIMENSIONS))
 
 
-def _live_delivery(spark: SparkSession, folder: str) -> str:
+def _live_delivery(spark: SparkSession, folder: str, report: str, document: bool = False) -> DataFrame:
+    """Stream the impressions through the live delivery job, publishing ``report``."""
     out = work_folder(spark, "live_delivery")
     blocks, names, bookings, shapes = tables(spark, folder, "ip_blocks", "region_names", "bookings", "region_shapes")
     _run(LD.start_live_delivery(table_stream(spark, folder, "impressions"), blocks, names, bookings,
-                                f"{out}/reports", f"{out}/checkpoint", shapes=shapes, trigger=ONCE))
-    return f"{out}/reports"
+                                f"{out}/reports", f"{out}/checkpoint", shapes=shapes, trigger=ONCE,
+                                reports=(report,), document=document))
+    return read_latest_version(spark, f"{out}/reports/{report}")
 
 
 def live_campaign_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    return read_latest_version(spark, f"{_live_delivery(spark, folder)}/campaign_delivery")
+    return _live_delivery(spark, folder, "campaign_delivery")
 
 
 def live_state_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    return read_latest_version(spark, f"{_live_delivery(spark, folder)}/state_coverage")
+    return _live_delivery(spark, folder, "state_coverage")
 
 
 def live_delivery_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return read_latest_version(spark, f"{_live_delivery(spark, folder)}/delivery_totals")
+    return _live_delivery(spark, folder, "delivery_totals")
 
 
 def live_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The live document's state features once the stream is exhausted."""
-    return read_latest_version(spark, f"{_live_delivery(spark, folder)}/state_features")
+    """The live document's state features once the stream is exhausted (the
+    GeoJSON document is published beside them)."""
+    return _live_delivery(spark, folder, "state_features", document=True)

@@ -80,7 +80,8 @@ def live_delivery_grain(impressions: DataFrame, ip_blocks: DataFrame, region_nam
 LIVE_REPORTS = ("campaign_delivery", "state_coverage", "delivery_totals", "state_features")
 
 
-def publish_delivery(fine: DataFrame, bookings: DataFrame, shapes: DataFrame | None, out: str, batch_id: int) -> None:
+def publish_delivery(fine: DataFrame, bookings: DataFrame, shapes: DataFrame | None, out: str, batch_id: int,
+                     reports=LIVE_REPORTS, document: bool = True) -> None:
     """Write every delivery report derived from one version of the fine grain.
 
     The grain is written first, as its own version, and the reports are
@@ -90,10 +91,10 @@ def publish_delivery(fine: DataFrame, bookings: DataFrame, shapes: DataFrame | N
     write_version(fine, f"{out}/_grain", batch_id)
     grain = fine.sparkSession.read.parquet(f"{out}/_grain/batch={batch_id}")
     doc = delivery_document(None, bookings, shapes, fine=grain)
-    for name in LIVE_REPORTS:
+    for name in reports:
         if doc.get(name) is not None:
             write_version(doc[name], f"{out}/{name}", batch_id)
-    if doc.get("state_features") is not None:
+    if document and doc.get("state_features") is not None:
         write_feature_collection(doc["state_features"], doc["campaign_delivery"], doc["delivery_totals"],
                                  f"{out}/document/batch={batch_id}")
 
@@ -101,11 +102,17 @@ def publish_delivery(fine: DataFrame, bookings: DataFrame, shapes: DataFrame | N
 def start_live_delivery(impressions: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, bookings: DataFrame,
                         out: str, checkpoint: str, shapes: DataFrame | None = None,
                         advertiser: str | None = None, campaign: str | None = None,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Keep the delivery reports current as impressions arrive."""
+                        trigger: dict | None = None, reports=LIVE_REPORTS, document: bool = True) -> StreamingQuery:
+    """Keep the delivery reports current as impressions arrive.
+
+    ``reports`` names the reports to republish (default all of
+    :data:`LIVE_REPORTS`); ``document`` also republishes the GeoJSON document
+    when shapes are given.
+    """
     fine = live_delivery_grain(impressions, ip_blocks, region_names, bookings, advertiser, campaign)
     return start_publisher(
-        fine, checkpoint, "complete", lambda df, i: publish_delivery(df, bookings, shapes, out, i), trigger
+        fine, checkpoint, "complete",
+        lambda df, i: publish_delivery(df, bookings, shapes, out, i, reports, document), trigger,
     )
 
 
