@@ -145,3 +145,41 @@ def test_latest_version_reader(spark):
     write_version(spark.createDataFrame([(1,)], "x int"), work, 0)
     write_version(spark.createDataFrame([(2,), (3,)], "x int"), work, 1)
     assert sorted(r.x for r in read_latest_version(spark, work).collect()) == [2, 3]
+
+
+def _three_arrivals(spark, sf001, name, order_col):
+    """Stage a table as three files in row order; yields (inbox, schema, work) per arrival."""
+    df = spark.read.parquet(f"{sf001}/{name}.parquet").withColumn("_n", F.monotonically_increasing_id())
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    staged = _split_into_files(spark, df, "_n", os.path.join(work, "staged"))
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    schema = spark.read.parquet(staged[0]).schema
+    for i in range(3):
+        _arrive(staged, inbox, i)
+        yield spark.readStream.schema(schema).parquet(inbox).drop("_n"), work
+
+
+def test_live_delivery_over_arrivals_equals_batch(spark, sf001):
+    from shopcast.sources.tables import tables
+
+    blocks, names, bookings, shapes = tables(spark, sf001, "ip_blocks", "region_names", "bookings", "region_shapes")
+    for stream, work in _three_arrivals(spark, sf001, "impressions", "_n"):
+        LD.start_live_delivery(stream, blocks, names, bookings, f"{work}/out", f"{work}/ck", shapes=shapes,
+                               trigger={"availableNow": True}).awaitTermination()
+    for report, batch in (("campaign_delivery", P.campaign_delivery), ("state_coverage", P.state_coverage),
+                          ("delivery_totals", P.delivery_totals), ("state_features", P.state_features)):
+        live = read_latest_version(spark, f"{work}/out/{report}")
+        assert norm_rows(live.collect()) == norm_rows(batch(spark, sf001).collect()), report
+    assert spark.read.text(f"{work}/out/document").count() >= 1
+
+
+def test_watermarked_counts_over_arrivals(spark, sf001, duck_sf001):
+    for stream, work in _three_arrivals(spark, sf001, "impressions", "_n"):
+        LD.write_hourly_campaign_impressions(stream, f"{work}/hourly", f"{work}/ck", lateness="3 hours",
+                                             trigger={"availableNow": True}).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{work}/hourly"), duck_sf001, LD.HOURLY_CAMPAIGN_IMPRESSIONS_SQL)
+    for stream, work in _three_arrivals(spark, sf001, "line_messages", "_n"):
+        L.write_window_counts(stream, f"{work}/minutes", f"{work}/ck", lateness="15 minutes",
+                              trigger={"availableNow": True}).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{work}/minutes"), duck_sf001, L.MINUTE_LINE_COUNTS_SQL)
