@@ -22,75 +22,95 @@ def _spi(spark: SparkSession, folder: str):
 
 
 def sale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale joined to its product rows with the 64-bit line ``amount``."""
     return S.sale_lines(*_sp(spark, folder))
 
 
 def revenue_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per calendar year of purchase: ``year, revenue``."""
     return S.revenue_by_year(*_sp(spark, folder))
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per year and month: ``year, month, revenue``."""
     return S.revenue_by_month(*_sp(spark, folder))
 
 
 def revenue_by_brand_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per year and the product's brand (exact text, NULL a brand)."""
     return S.revenue_by_brand_year(*_sp(spark, folder))
 
 
 def revenue_by_brand_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per year, month and the product's brand."""
     return S.revenue_by_brand_month(*_sp(spark, folder))
 
 
 def revenue_by_product_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per year, month, brand and product name; equal names merge."""
     return S.revenue_by_product_month(*_sp(spark, folder))
 
 
 def top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five (year, month, brand, product) groups with the highest revenue."""
     return S.top_sellers(*_sp(spark, folder), k=5)
 
 
 def bottom_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five groups with the lowest revenue; products that never sold are not groups."""
     return S.bottom_sellers(*_sp(spark, folder), k=5)
 
 
 def revenue_by_text_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per text year and zero-padded text month, complete lines only."""
     return S.revenue_by_text_month(*_sp(spark, folder))
 
 
 def brand_month_revenue_grouped(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete-line revenue per (year, month, product brand), the key nested as ``group``."""
     return S.brand_month_revenue_grouped(*_sp(spark, folder))
 
 
 def sales_rollup_all_grains(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue at five grains in one result, tagged by ``grain``."""
     return S.sales_rollup_all_grains(*_sp(spark, folder))
 
 
 def brand_attribution_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (year, brand): revenue by the product's brand against revenue by the sale's own brand, only where
+    the two differ."""
     return S.brand_attribution_gap(*_sp(spark, folder))
 
 
 def revenue_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`revenue_by_year` fully sorted by ascending year, NULL year first."""
     return S.revenue_timeline(*_sp(spark, folder))
 
 
 def units_sold_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per (product_id, year, month) of purchase, over lines with a quantity and a product row with a
+    price (once per such product row)."""
     return K.units_sold_by_month(*_sp(spark, folder))
 
 
 def units_stocked_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Units received per product and production month over lots of known products."""
     inventory, product = tables(spark, folder, "inventory", "product")
     return K.units_stocked_by_month(inventory, product)
 
 
 def stock_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (product, year, month) present in both: sold, stocked, stocked - sold."""
     return K.stock_balance(*_spi(spark, folder))
 
 
 def stock_left_by_lot(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold against each lot size of the same month, per product."""
     return K.stock_left_by_lot(*_spi(spark, folder))
 
 
 def stock_month_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sales month of a product paired with every stock month of it."""
     return K.stock_month_pairs(*_spi(spark, folder))
 
 
@@ -124,4 +144,6 @@ def brand_revenue_for_brands(spark: SparkSession, folder: str, brands=None, targ
 
 
 def brand_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (year, month, product brand): complete-line revenue, its share of the month's revenue, and the
+    change from the brand's previous month with sales."""
     return S.brand_share_by_month(*_sp(spark, folder))

@@ -26,12 +26,14 @@ def _run(query) -> None:
 
 
 def line_stream_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every message of the line topic as decoded text, resuming from the checkpoint."""
     out = work_folder(spark, "line_archive")
     _run(L.archive_lines(table_stream(spark, folder, "line_messages"), f"{out}/table", f"{out}/checkpoint", ONCE))
     return spark.read.parquet(f"{out}/table")
 
 
 def minute_line_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line placed in its one-minute window, duplicates and late lines included."""
     out = work_folder(spark, "minute_snapshots")
     _run(L.write_snapshots(table_stream(spark, folder, "line_messages"), f"{out}/table", f"{out}/checkpoint",
                            trigger=ONCE))
@@ -39,6 +41,7 @@ def minute_line_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minute_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per one-minute window, emitted once 15 minutes of lateness have passed."""
     out = work_folder(spark, "minute_counts")
     _run(L.write_window_counts(table_stream(spark, folder, "line_messages"), f"{out}/table", f"{out}/checkpoint",
                                lateness="15 minutes", trigger=ONCE))
@@ -46,6 +49,7 @@ def minute_line_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_campaign_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions per campaign and event-time hour, emitted once 3 hours of lateness have passed."""
     out = work_folder(spark, "hourly_campaign")
     _run(LD.write_hourly_campaign_impressions(table_stream(spark, folder, "impressions"), f"{out}/table",
                                               f"{out}/checkpoint", lateness="3 hours", trigger=ONCE))
@@ -53,6 +57,7 @@ def hourly_campaign_impressions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_impression_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time impression counts per address and audience values, kept current over the stream."""
     out = work_folder(spark, "live_counts")
     _run(LD.start_live_impression_counts(table_stream(spark, folder, "impressions"), f"{out}/changes",
                                          f"{out}/checkpoint", trigger=ONCE))
@@ -70,14 +75,17 @@ def _live_delivery(spark: SparkSession, folder: str, report: str, document: bool
 
 
 def live_campaign_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-campaign delivery kept current over the impression stream."""
     return _live_delivery(spark, folder, "campaign_delivery")
 
 
 def live_state_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Served and unserved states with their figures, kept current over the impression stream."""
     return _live_delivery(spark, folder, "state_coverage")
 
 
 def live_delivery_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Grand served, booked and booked-per-served totals, kept current over the impression stream."""
     return _live_delivery(spark, folder, "delivery_totals")
 
 
