@@ -31,3 +31,16 @@ def ipv4_to_long(ip: Column) -> Column:
         valid = valid & (p.try_cast("int") <= 255)
         number = number * 256 + p.try_cast("long")
     return F.when(valid, number)
+
+
+def ipv4_text_order(ip: Column) -> Column:
+    """A 64-bit integer that sorts like the IPv4 text itself (binary order).
+
+    Valid IPv4 text has at most 15 characters from '.0123456789'. Each becomes
+    one hex digit in the same order ('.' -> 1, '0' -> 2, ..., '9' -> B), the
+    text is right-padded with hex 0 (so a prefix sorts first), and the 15
+    digits are read as one number. Minimum-by-address aggregates can then
+    use a fixed-width key and stay hash-based.
+    """
+    hexed = F.rpad(F.translate(ip, ".0123456789", "123456789AB"), 15, "0")
+    return F.conv(hexed, 16, 10).cast("long")

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from shopcast.functions.audience import AUDIENCE_COUNTERS, age_band, audience_sums, density_class
 from shopcast.operators.bookings import attach_booked, booked_by_state, booked_pairs, on_target
-from shopcast.operators.geo import extent, locate
+from shopcast.functions.ipv4 import ipv4_text_order
+from shopcast.operators.geo import block_buckets, extent, locate, placeable_blocks
 from shopcast.operators.impressions import select_campaigns, select_impressions, within_interval
-from shopcast.session import checked_broadcast
+from shopcast.session import checked_broadcast, fits_broadcast
 
 COUNTERS = tuple(name for name, _, _ in AUDIENCE_COUNTERS)
 LOCATED_COLUMNS = ("ts", "ip", "campaign_name", "advertiser", "age", "segment", "gender",
@@ -46,6 +47,10 @@ def on_target_impressions(
                        "segment", "gender", "region_code", "state", "city", "lat", "lon")
 
 
+# The grain weighted hits are counted to; the address itself is not in it.
+HIT_GROUP = ("state", "city", "campaign_name", "advertiser", "age_band", "segment", "gender")
+
+
 def weighted_hits(
     impressions: DataFrame,
     ip_blocks: DataFrame,
@@ -57,45 +62,64 @@ def weighted_hits(
     end=None,
     campaigns=None,
 ) -> DataFrame:
-    """Hits counted per (ip, campaign, advertiser, age band, segment, gender)
-    with their location: ``rows`` is the number of hits in the group.
+    """Hits counted per (state, city, campaign, advertiser, age band, segment,
+    gender): ``rows`` is the number of hits, and ``_k``, ``lat``, ``lon`` are
+    the text-order key and location of the group's smallest address.
 
     Optional filters (pushed down to the scan): one advertiser, one of its
     campaigns, a half-open time range, a set of campaign names.
+
+    When the placeable blocks are proven small, every impression is placed
+    and gated map-side by broadcast joins and aggregated straight to that
+    grain: the address is not a key, so a hot address disappears in the
+    partial aggregate and the shuffle is bounded by the dimensions. Otherwise
+    impressions are first counted per address and audience values (the
+    map-side combine collapses a hot address), and only those counts are
+    shuffled against the blocks.
     """
     kept = select_impressions(impressions, advertiser, campaign)
     kept = select_campaigns(within_interval(kept, start, end), campaigns)
-    counted = kept.groupBy(
-        "ip", "campaign_name", "advertiser", age_band(F.col("age")).alias("age_band"), "segment", "gender"
-    ).agg(F.count(F.lit(1)).alias("rows"))
-    return on_target(locate(counted, ip_blocks, region_names), bookings)
+    rows = kept.select("ip", "campaign_name", "advertiser", age_band(F.col("age")).alias("age_band"), "segment", "gender")
+    small = fits_broadcast(block_buckets(placeable_blocks(ip_blocks, region_names)))
+    if small:
+        rows = rows.withColumn("rows", F.lit(1).cast("long"))
+    else:
+        rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("rows"))
+    hits = on_target(locate(rows, ip_blocks, region_names, broadcast=small), bookings)
+    key = ipv4_text_order(F.col("ip"))
+    return hits.groupBy(*HIT_GROUP).agg(
+        F.sum("rows").alias("rows"),
+        F.min(key).alias("_k"),
+        F.min_by("lat", key).alias("lat"),
+        F.min_by("lon", key).alias("lon"),
+    )
+
+
+def _location() -> list:
+    """The smallest-address key ``_k`` and that address's location, from keyed rows."""
+    return [F.min("_k").alias("_k"), F.min_by("lat", "_k").alias("lat"), F.min_by("lon", "_k").alias("lon")]
 
 
 def _grain(hits: DataFrame, keys: list[str]) -> DataFrame:
-    """Served, the eight audience counters and the location struct per ``keys``."""
+    """Served, the eight audience counters and the location per ``keys``."""
     w = F.col("rows")
-    return hits.groupBy(*keys).agg(
-        F.sum(w).alias("served"),
-        *audience_sums(w),
-        F.min(F.struct("ip", "lat", "lon")).alias("_loc"),
-    )
+    return hits.groupBy(*keys).agg(F.sum(w).alias("served"), *audience_sums(w), *_location())
 
 
 def _rollup(fine: DataFrame, keys: list[str]) -> DataFrame:
-    """A coarser grain from a finer one: counters add, locations take the minimum."""
+    """A coarser grain from a finer one: counters add, the smallest address wins."""
     return fine.groupBy(*keys).agg(
-        F.sum("served").alias("served"),
-        *[F.sum(c).alias(c) for c in COUNTERS],
-        F.min("_loc").alias("_loc"),
+        F.sum("served").alias("served"), *[F.sum(c).alias(c) for c in COUNTERS], *_location()
     )
 
 
 def _loc(df: DataFrame) -> list:
-    return [F.col("_loc.lat").alias("lat"), F.col("_loc.lon").alias("lon")]
+    return [F.col("lat"), F.col("lon")]
 
 
 def city_campaign_grain(hits: DataFrame) -> DataFrame:
-    """The finest grain: one row per (state, city, campaign) with ``_loc``."""
+    """The finest report grain: one row per (state, city, campaign) with the
+    smallest-address key ``_k`` and its location."""
     return _grain(hits, ["state", "city", "campaign_name"])
 
 
@@ -117,7 +141,7 @@ def state_campaign_delivery(hits: DataFrame, bookings: DataFrame, fine: DataFram
     grain = _rollup(fine, ["state", "campaign_name"]) if fine is not None else _grain(hits, ["state", "campaign_name"])
     j = attach_booked(grain, bookings, ["campaign_name", "state"])
     cols = ["state", "campaign_name", "served", *COUNTERS, "booked"]
-    return j.select(*cols, *(["_loc"] if keep_loc else _loc(j)))
+    return j.select(*cols, *(["_k", "lat", "lon"] if keep_loc else _loc(j)))
 
 
 def city_campaign_delivery(hits: DataFrame, fine: DataFrame | None = None) -> DataFrame:
@@ -131,7 +155,7 @@ def state_delivery(hits: DataFrame, bookings: DataFrame, fine: DataFrame | None
     campaigns that served there, and a location."""
     pairs = state_campaign_delivery(hits, bookings, fine, keep_loc=True)
     per_state = pairs.groupBy("state").agg(
-        F.sum("served").alias("served"), F.sum("booked").alias("booked_served"), F.min("_loc").alias("_loc")
+        F.sum("served").alias("served"), F.sum("booked").alias("booked_served"), *_location()
     )
     j = attach_booked(per_state, bookings, "state")
     return j.select("state", "served", "booked", "booked_served", *_loc(j))

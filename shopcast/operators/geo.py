@@ -37,6 +37,7 @@ def geolocate(
     bucket_bits: int = 16,
     block_start: str | None = None,
     columns=BLOCK_COLUMNS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Add ``region_code, city, lat, lon`` of the block holding each address.
 
@@ -44,7 +45,8 @@ def geolocate(
     rows, with NULL block columns for malformed or uncovered addresses.
     ``block_start`` names an extra output column holding the matched block's
     first address (NULL when none matched). ``columns`` are the block
-    columns carried to the output.
+    columns carried to the output. ``broadcast=None`` broadcasts the blocks
+    only when their size is proven small; True or False decides it.
     """
     # A malformed address becomes -1 (bucket -1), which no block holds. The
     # join columns are then never NULL, so the optimizer infers no null filter
@@ -52,7 +54,11 @@ def geolocate(
     rows = df.withColumn("_ip", F.coalesce(ipv4_to_long(F.col(ip_col)), F.lit(-1).cast("long"))).withColumn(
         "_bucket", F.shiftright("_ip", bucket_bits)
     )
-    blocks = checked_broadcast(block_buckets(ip_blocks, bucket_bits, columns))
+    blocks = block_buckets(ip_blocks, bucket_bits, columns)
+    if broadcast is None:
+        blocks = checked_broadcast(blocks)
+    elif broadcast:
+        blocks = F.broadcast(blocks)
     cond = (F.col("r._bucket") == F.col("b._bucket")) & F.col("r._ip").between(F.col("b._ip_start"), F.col("b._ip_end"))
     joined = rows.alias("r").join(blocks.alias("b"), cond, how)
     extra = [F.col("b._ip_start").alias(block_start)] if block_start else []
@@ -79,7 +85,8 @@ def placeable_blocks(ip_blocks: DataFrame, region_names: DataFrame) -> DataFrame
     return drop_unlocated(ip_blocks.join(names, "region_code"))
 
 
-def locate(df: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, ip_col: str = "ip") -> DataFrame:
+def locate(df: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, ip_col: str = "ip",
+           broadcast: bool | None = None) -> DataFrame:
     """Add ``region_code, city, lat, lon, state`` and drop rows that cannot be
     placed (no block, no state name, or no latitude).
 
@@ -87,7 +94,7 @@ def locate(df: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, ip_col:
     the dimension side, so the fact rows need a single range join.
     """
     blocks = placeable_blocks(ip_blocks, region_names)
-    return geolocate(df, blocks, ip_col, columns=BLOCK_COLUMNS + ("state",))
+    return geolocate(df, blocks, ip_col, columns=BLOCK_COLUMNS + ("state",), broadcast=broadcast)
 
 
 def extent(points: DataFrame, key: str = "state", pad: float = 0.8) -> DataFrame:

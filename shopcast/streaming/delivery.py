@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopcast.functions.audience import age_band, audience_sums
+from shopcast.functions.ipv4 import ipv4_text_order
 from shopcast.operators import delivery as D
 from shopcast.operators.bookings import on_target
 from shopcast.operators.geo import locate
@@ -64,14 +65,20 @@ def start_live_impression_counts(impressions: DataFrame, changes_path: str, chec
 def live_delivery_grain(impressions: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, bookings: DataFrame,
                         advertiser: str | None = None, campaign: str | None = None) -> DataFrame:
     """The streaming (state, city, campaign) aggregate of hits: served, the
-    audience counters and the smallest-address location ``_loc``."""
+    audience counters, and the smallest address's text-order key ``_k`` and
+    location. Every aggregate is fixed-width, so the state store stays small."""
     kept = select_impressions(impressions, advertiser, campaign).select(
         "ip", "campaign_name", "advertiser", age_band(F.col("age")).alias("age_band"), "segment", "gender"
     )
     hits = on_target(locate(kept, ip_blocks, region_names), bookings)
     one = F.lit(1).cast("long")
+    key = ipv4_text_order(F.col("ip"))
     return hits.groupBy("state", "city", "campaign_name").agg(
-        F.count(F.lit(1)).alias("served"), *audience_sums(one), F.min(F.struct("ip", "lat", "lon")).alias("_loc")
+        F.count(F.lit(1)).alias("served"),
+        *audience_sums(one),
+        F.min(key).alias("_k"),
+        F.min_by("lat", key).alias("lat"),
+        F.min_by("lon", key).alias("lon"),
     )
 
 

@@ -60,3 +60,13 @@ def test_periods(spark):
     got = with_text_period(text, "d").collect()
     assert (got[0].year, got[0].month) == ("2013", "03")
     assert (got[1].year, got[1].month) == (None, None)
+
+
+def test_ip_text_order_key_sorts_like_text(spark):
+    from shopcast.functions.ipv4 import ipv4_text_order
+
+    ips = ["10.0.0.10", "10.0.0.2", "1.2.3.4", "100.0.0.1", "10.0.0.1", "255.255.255.255", "0.0.0.0", "10.0.0.100",
+           "9.9.9.9", "10.10.10.10", "10.0.10.0"]
+    df = spark.createDataFrame([(i,) for i in ips], "ip string")
+    keyed = sorted(df.select("ip", ipv4_text_order(F.col("ip")).alias("k")).collect(), key=lambda r: r.k)
+    assert [r.ip for r in keyed] == sorted(ips)
