@@ -17,8 +17,8 @@ from shopcast.functions.audience import age_band
 from shopcast.functions.ipv4 import ipv4_to_long
 from shopcast.functions.periods import epoch_hour, utc_date
 from shopcast.operators.bookings import booked_pairs
-from shopcast.operators.geo import geolocate, name_regions
-from shopcast.session import checked_broadcast
+from shopcast.operators.geo import block_buckets, geolocate, name_regions
+from shopcast.session import checked_broadcast, fits_broadcast
 
 DIMENSIONS = ("ip", "campaign_name", "advertiser", "age", "segment", "gender")
 
@@ -165,11 +165,19 @@ def impression_drop_reasons(
 ) -> DataFrame:
     """Impressions per (campaign, reason they were or were not counted as hits).
 
-    The reason depends only on (campaign, address), so the log is counted to
-    that grain first and the lookups run on the counts.
+    The reason depends only on (campaign, address). When the blocks are
+    proven small, each impression is classified map-side by broadcast lookups
+    and only (campaign, reason) counts are shuffled; otherwise the log is
+    first counted per (campaign, address), collapsing a hot address, and the
+    lookups run on those counts.
     """
-    counts = impressions.groupBy("campaign_name", "ip").agg(F.count(F.lit(1)).alias("n"))
-    located = name_regions(geolocate(counts, ip_blocks, how="left", block_start="_blocked"), region_names)
+    small = fits_broadcast(block_buckets(ip_blocks))
+    if small:
+        counts = impressions.select("campaign_name", "ip", F.lit(1).cast("long").alias("n"))
+    else:
+        counts = impressions.groupBy("campaign_name", "ip").agg(F.count(F.lit(1)).alias("n"))
+    blocks = geolocate(counts, ip_blocks, how="left", block_start="_blocked", broadcast=small)
+    located = name_regions(blocks, region_names)
     booked = checked_broadcast(booked_pairs(bookings).select("campaign_name", "state", F.col("booked").alias("_booked")))
     j = located.join(booked, ["campaign_name", "state"], "left")
     reason = (

@@ -105,14 +105,18 @@ def test_matrix_breakdowns_are_dense(spark, sf001):
 def test_hits_survive_skew_path(spark, sf001):
     """With broadcasts refused, the shuffle join plans give the same hits."""
     want = P.campaign_delivery(spark, sf001).collect()
+    want_reasons = P.impression_drop_reasons(spark, sf001).collect()
     spark.conf.set("shopcast.broadcast.maxRows", "1")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = P.campaign_delivery(spark, sf001)
         plan = df._jdf.queryExecution().executedPlan().toString()
         got = df.collect()
+        got_reasons = P.impression_drop_reasons(spark, sf001).collect()
     finally:
         spark.conf.unset("shopcast.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "BroadcastHashJoin" not in plan
     assert sorted(map(repr, want)) == sorted(map(repr, got))
+    assert sorted(map(repr, want_reasons)) == sorted(map(repr, got_reasons))
