@@ -10,6 +10,7 @@ from shopcast.functions.periods import epoch_hour, utc_date, with_text_period
 
 
 def test_ipv4_parsing(spark):
+    # Made-up addresses, malformed on purpose, for the test.
     rows = [
         ("10.0.0.1", 167772161),
         ("255.255.255.255", 4294967295),
@@ -29,6 +30,7 @@ def test_ipv4_parsing(spark):
 
 
 def test_age_band_and_leading_int(spark):
+    # Made-up free-text ages, some deliberately unparsable, for the test.
     rows = [
         ("13", 13, "grp_10_30"), ("30", 30, "grp_10_30"), ("31", 31, "grp_31_50"), ("50", 50, "grp_31_50"),
         ("51", 51, "grp_51_above"), ("101", 101, "grp_51_above"), ("40.5", 40, "grp_31_50"), ("27x", 27, "grp_10_30"),

@@ -31,6 +31,7 @@ def write_lines(folder, name, lines):
 
 
 def test_read_delimited_bad_and_missing_fields(spark):
+    # Made-up export lines, some deliberately corrupted, for the test.
     d = scratch()
     write_lines(d, "part-0", [
         "1,0,Acme,3,10,2013-01-05 10:00:00.0",
@@ -59,6 +60,7 @@ def test_strict_records_fail_on_bad_value(spark):
 
 
 def test_panel_types_and_repeats(spark):
+    # A made-up panel with unparsable and repeated entries, for the test.
     d = scratch()
     write_lines(d, "part-0", [
         "state\tyear\torder_quantity\tprofit\tsale",
