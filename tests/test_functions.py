@@ -72,3 +72,14 @@ def test_ip_text_order_key_sorts_like_text(spark):
     df = spark.createDataFrame([(i,) for i in ips], "ip string")
     keyed = sorted(df.select("ip", ipv4_text_order(F.col("ip")).alias("k")).collect(), key=lambda r: r.k)
     assert [r.ip for r in keyed] == sorted(ips)
+
+
+def test_nested_keys_round_trip_and_incomplete_rows(spark):
+    from shopcast.functions.keys import flatten_keys, nest_keys
+    from shopcast.operators.sales import drop_incomplete
+
+    df = spark.createDataFrame([(2013, 1, "Acme", 5), (None, None, None, None)], "year int, month int, brand string, v long")
+    nested = nest_keys(df, ["year", "month", "brand"])
+    assert nested.columns == ["group", "v"]
+    assert sorted(map(repr, flatten_keys(nested).collect())) == sorted(map(repr, df.collect()))
+    assert drop_incomplete(df, ["year", "v"]).count() == 1
