@@ -7,25 +7,38 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that a join may broadcast. A dimension proven to
-# hold at most this many rows is shipped to every task; a larger one takes the
-# shuffle path of the same operator. Override with the session option
-# ``shopcast.broadcast.maxRows``.
+# Largest dimension a join may broadcast, in rows and in bytes (measured as
+# the length of each row's JSON text). A dimension proven within both bounds
+# is shipped to every task; a larger one takes the shuffle path of the same
+# operator. Override with the session options ``shopcast.broadcast.maxRows``
+# and ``shopcast.broadcast.maxBytes``.
 DEFAULT_BROADCAST_MAX_ROWS = 500_000
+DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("shopcast.broadcast.maxRows", str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get("shopcast.broadcast.maxBytes", str(DEFAULT_BROADCAST_MAX_BYTES)))
 
-    The check reads at most ``max_rows + 1`` rows per task, so it stays cheap
-    even when the answer is "no".
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows totalling at most
+    ``max_bytes`` bytes.
+
+    One job reads at most ``max_rows + 1`` rows per task and measures them,
+    so the check stays cheap even when the answer is "no".
     """
-    limit = max_rows if max_rows is not None else broadcast_limit(df.sparkSession)
-    return df.limit(limit + 1).count() <= limit
+    spark = df.sparkSession
+    limit = max_rows if max_rows is not None else broadcast_limit(spark)
+    byte_limit = max_bytes if max_bytes is not None else broadcast_byte_limit(spark)
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    stats = df.limit(limit + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length(F.to_json(row))), F.lit(0)).alias("b")
+    ).collect()[0]
+    return stats.n <= limit and stats.b <= byte_limit
 
 
 def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -54,3 +54,14 @@ def test_campaign_filter_reaches_the_scan(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "In(campaign_name, [Autumn Tabar 27,Spring Wylo 25])" in plan
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from shopcast.session import fits_broadcast
+
+    # Made-up dimension rows for the test.
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "id long, name string")
+    assert fits_broadcast(df, max_rows=50, max_bytes=10_000)
+    assert not fits_broadcast(df, max_rows=49, max_bytes=10_000)
+    assert not fits_broadcast(df, max_rows=50, max_bytes=1_000)
+    assert fits_broadcast(df.where("id < 0"), max_rows=0, max_bytes=0)
