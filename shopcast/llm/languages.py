@@ -113,27 +113,29 @@ def has_letters(text: Column | str) -> Column:
     return F.coalesce((F.col(text) if isinstance(text, str) else text).rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, lang_pred, score, rejected) for every row.
+def language(text: Column, model: Model, spark: SparkSession) -> Column:
+    """A struct (lang_pred, score, rejected) for a text column.
 
     A text that is missing, empty or without letters is 'und', with score 0, and rejected. A text of a few words
     is never rejected for its distance.
     """
-    text = F.col(f"`{text_col}`")
-    source = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.when(has_letters(text), text).otherwise("").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # CENTROIDS vectors for each language
+    shared = spark.sparkContext.broadcast(model)  # CENTROIDS vectors for each language
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in small_batches(batches):
-            for first in range(0, whole.num_rows, 1000):
-                batch = whole.slice(first, 1000)
-                langs, scores, far = shared.value.predict(vectors(batch.column(1)))
-                empty = np.diff(flat_text(batch.column(1))[1]) == 0
-                langs = [UNKNOWN if e else lang for lang, e in zip(langs, empty)]
-                columns = [batch.column(0), pa.array(langs), pa.array(np.where(empty, 0.0, scores)), pa.array(far | empty)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "rejected"])
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def run(column: pa.Array) -> pa.Array:
+        langs, scores, rejected = [], [], []
+        for batch in small_batches([pa.RecordBatch.from_arrays([column, column], ["id", "text"])]):
+            for first in range(0, batch.num_rows, 1000):
+                texts = batch.column(1).slice(first, 1000)
+                names, near, far = shared.value.predict(vectors(texts))
+                empty = np.diff(flat_text(texts)[1]) == 0
+                langs += [UNKNOWN if e else name for name, e in zip(names, empty)]
+                scores.append(np.where(empty, 0.0, near))
+                rejected.append(far | empty)
+        columns = [pa.array(langs, pa.string()), *(pa.array(np.concatenate([np.zeros(0, k), *x])) for k, x in ((np.float64, scores), (bool, rejected)))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
 
-    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, rejected boolean")
+    return run(F.when(has_letters(text), text).otherwise(""))
 
 
 def held_out(id_col: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
@@ -145,4 +147,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its predicted language, learned from the labels of the documents that aren't held out."""
     docs = documents(spark, folder)
     model = fit(docs.filter(~held_out()))
-    return identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+    found = docs.select("doc_id", language(F.col("text"), model, spark).alias("found"))
+    return found.select("doc_id", held_out().alias("held_out"), "found.lang_pred", "found.score", "found.rejected")
