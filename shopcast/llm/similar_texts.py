@@ -25,8 +25,7 @@ from shopcast.llm.corpus import documents, flat_text, id_and_text, mixed, shingl
 SHINGLE = 5
 SIMILAR = 80  # per cent of the union
 BAND = 1.5  # ratio of the largest to the smallest set of a size band
-SEGMENTS = 0.35  # for each element of a band's largest set
-PLAIN = 12  # in bands of up to so many elements each element is a segment
+PLAIN = 30  # in bands of up to so many elements each element is a segment
 BLOCK = 256  # sets compared in one task with as many others
 
 
@@ -49,6 +48,11 @@ def set_key(elements: np.ndarray) -> int:
     return int((mixed(elements) + np.uint64(len(elements))).sum(dtype=np.uint64).astype(np.int64)) if len(elements) else 0
 
 
+def segment_count(largest: float) -> int:
+    """Segments of a band: a set then fills more of them than elements may differ, by six standard deviations at least."""
+    return int(0.28 * largest + 1.5 * largest**0.5)
+
+
 def segments(elements: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """For each band where a similar set may lie: the contents of the segments, and how many of them any similar set shares."""
     n = len(elements)
@@ -60,7 +64,7 @@ def segments(elements: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         if largest <= PLAIN:
             content = hashed
         else:
-            home = (hashed >> np.uint64(32)) * np.uint64(int(SEGMENTS * largest)) >> np.uint64(32)
+            home = (hashed >> np.uint64(32)) * np.uint64(segment_count(largest)) >> np.uint64(32)
             order = np.argsort(home, kind="stable")
             starts = np.flatnonzero(np.diff(home[order], prepend=np.uint64(1 << 40)))
             content = np.add.reduceat(mixed(hashed[order]), starts) + home[order][starts]
