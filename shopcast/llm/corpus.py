@@ -65,10 +65,16 @@ BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_VALUES = mixed(np.arange(1, 257)) | np.uint64(1)
 
 
+KNOWN_POWERS: dict[int, np.ndarray] = {}  # of the two bases, as long as the longest batch so far
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    known = KNOWN_POWERS.get(int(base))
+    if known is None or len(known) < n:
+        known = np.full(n, base, np.uint64)
+        known[:1] = 1
+        KNOWN_POWERS[int(base)] = known = np.cumprod(known, dtype=np.uint64)
+    return known[:n]
 
 
 class StringHashes:
@@ -82,6 +88,10 @@ class StringHashes:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
+    def all_of(self, length: int) -> np.ndarray:
+        """The hash of every string of ``length`` bytes, by its first byte."""
+        return mixed((self.sums[length:] - self.sums[:-length]) * self.back[: len(self.sums) - length])
+
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.llm.corpus import StringHashes, documents, flat_text, id_and_text, small_batches
+from shopcast.session import materialize
 
 LENGTH = 200  # bytes
 MARK = 128  # length of the strings that mark a window
@@ -159,8 +160,7 @@ def stretches(texts: pa.Array, length: int) -> Stretches:
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return Stretches(hashes, none, none, none.astype(np.uint64), none.astype(bool), np.zeros(len(texts), np.int64))
-    starts = np.arange(n)
-    grams = hashes.of(starts, starts + mark)
+    grams = hashes.all_of(mark)
     blocks = np.full((-(-n // width)) * width, ~np.uint64(0))
     blocks[:n] = grams
     blocks = blocks.reshape(-1, width)
@@ -219,35 +219,49 @@ def remove(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_c
         borders = flat_text(batch.column(1))[1]
         return found.hashes.of(starts, starts + length), np.diff(np.searchsorted(starts, borders))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, BATCH_BYTES):
-            data, borders = flat_text(batch.column(1))
-            found = stretches(batch.column(1), length)
-            flags = row_flags(batch.column(2), found.sizes)
-            starts = open_windows(found, flags)
-            again = row_flags(batch.column(3), np.diff(np.searchsorted(starts, borders)))
-            edges = np.zeros(len(data) + 1, np.int64)
-            whole = flags & REPEATED > 0
-            np.add.at(edges, found.first[whole], 1)
-            np.add.at(edges, found.last[whole] + length, -1)
-            np.add.at(edges, starts[again & REPEATED > 0], 1)
-            np.add.at(edges, starts[again & REPEATED > 0] + length, -1)
-            gone = np.cumsum(edges[:-1]) > 0
-            opens = gone.copy()
-            opens[1:] &= ~gone[:-1]
-            opens[borders[:-1][borders[:-1] < len(data)]] = gone[borders[:-1][borders[:-1] < len(data)]]
-            removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[borders]) for x in (gone, opens))
-            kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(borders, borders[1:])]
-            columns = [batch.column(0), *(pa.array(x.astype(np.int64)) for x in (np.diff(borders), removed, spans)), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+    def cut(last: bool) -> Callable:
+        """Cut out what is known to repeat. Until the ``last`` time, texts with open windows are passed on whole."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, BATCH_BYTES):
+                data, borders = flat_text(batch.column(1))
+                found = stretches(batch.column(1), length)
+                flags = row_flags(batch.column(2), found.sizes)
+                starts = open_windows(found, flags)
+                n_open = np.diff(np.searchsorted(starts, borders))
+                edges = np.zeros(len(data) + 1, np.int32)
+                whole = flags & REPEATED > 0
+                np.add.at(edges, found.first[whole], 1)
+                np.add.at(edges, found.last[whole] + length, -1)
+                if last:
+                    again = starts[row_flags(batch.column(3), n_open) & REPEATED > 0]
+                    np.add.at(edges, again, 1)
+                    np.add.at(edges, again + length, -1)
+                gone = np.cumsum(edges[:-1]) > 0
+                opens = gone.copy()
+                opens[1:] &= ~gone[:-1]
+                begins = borders[:-1][borders[:-1] < len(data)]
+                opens[begins] = gone[begins]
+                removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[borders]) for x in (gone, opens))
+                left = n_open > 0 if not last else np.zeros(batch.num_rows, bool)
+                kept = [None if later else data[a:b][~gone[a:b]].tobytes() for a, b, later in zip(borders, borders[1:], left)]
+                columns = [batch.column(0), *(pa.array(x.astype(np.int64)) for x in (np.diff(borders), removed, spans)), pa.array(kept, pa.binary())]
+                if not last:
+                    columns += [pa.array([c[i].as_py() if later else None for i, later in enumerate(left)], c.type) for c in batch.columns[1:3]]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text", "flags"][: len(columns)])
+
+        return run
 
     def beside(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
         found = found.select(F.col("doc_id").alias("id"), F.col("flags").alias(name))
         return rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
 
-    marked = beside(source, looked_up(source, stretch_keys, shards), "flags").checkpoint()
-    settled = beside(marked, looked_up(marked, window_keys, shards), "windows")
-    return settled.mapInArrow(cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    result = f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"
+    marked = beside(source, looked_up(source, stretch_keys, shards), "flags").mapInArrow(cut(False), f"{result}, text string, flags binary")
+    marked = materialize(marked, "repeats")
+    unsettled = marked.filter("kept IS NULL").select("doc_id", "text", "flags")
+    settled = beside(unsettled, looked_up(unsettled, window_keys, shards), "windows").mapInArrow(cut(True), result)
+    return marked.filter("kept IS NOT NULL").drop("text", "flags").union(settled)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
