@@ -78,12 +78,13 @@ def clustered(rows: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", examples: int = EXAMPLES) -> Model:
-    """Learn from about ``examples`` rows of each language, picked by a hash of the text; rows without either column's value or letters are left out."""
+    """Learn from about ``examples`` rows of each language, picked by a hash of the text; rows without either column's value or letters
+    are left out. Without any examples the model calls every text 'und' and rejects none that has letters."""
     usable = labelled.select(F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"))
     usable = usable.filter(F.col("lang").isNotNull() & has_letters("text"))
     counts = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}  # a row for each language
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return Model([UNKNOWN], np.zeros((1, SIZE), np.float32), np.zeros(1), np.zeros(SIZE, np.float32))
     pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     share = F.lit(0)
     for lang, n in counts.items():

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.llm.corpus import StringHashes, documents, flat_text, id_and_text, small_batches
+from shopcast.llm.corpus import StringHashes, documents, flat_text, id_and_text, mixed, small_batches
 from shopcast.session import materialize
 
 LENGTH = 200  # bytes
@@ -88,12 +88,18 @@ def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndar
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(small_batches(batches, BATCH_BYTES)):
             keys, sizes = keys_of(batch)
-            shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-            order = np.argsort(shard, kind="stable")
-            borders = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+            order = np.argsort(keys, kind="stable")
+            surplus = np.zeros(len(keys), bool)  # a key's third and later places here repeat for certain
+            surplus[2:] = keys[order][2:] == keys[order][:-2]
+            settled, order = order[surplus], order[~surplus]
+            shard = (keys[order] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+            borders = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
             name = TaskContext.get().partitionId() << 32 | number
             full = [s for s in range(shards) if borders[s] < borders[s + 1]]
             places = [order[borders[s] : borders[s + 1]] for s in full]
+            if len(settled):
+                full.append(name % shards)
+                places.append(settled)
             ids = pa.ListArray.from_arrays(pa.array([0] + [batch.num_rows] * len(full), pa.int32()), batch.column(0))
             columns = [
                 pa.array(full, pa.int32()),
@@ -101,7 +107,7 @@ def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndar
                 ids,  # with a batch's first row only
                 pa.array([sizes.astype(np.uint32).tobytes() if i == 0 else b"" for i in range(len(full))], pa.binary()),
                 pa.array([p.astype(np.uint32).tobytes() for p in places], pa.binary()),
-                pa.array([keys[p].tobytes() for p in places], pa.binary()),
+                pa.array([b"" if p is settled else keys[p].tobytes() for p in places], pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["shard", "batch", "ids", "sizes", "places", "keys"])
 
@@ -115,7 +121,8 @@ def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndar
         for own in keys:
             family.add(own)
         flags, borders = family.found(), np.cumsum([0, *map(len, keys)])
-        found = pa.array([flags[a:b].tobytes() for a, b in zip(borders, borders[1:])], pa.binary())
+        certain = [bytes([REPEATED]) * (len(p.as_buffer()) // 4) for p in table["places"]]
+        found = pa.array([flags[a:b].tobytes() if a < b else c for a, b, c in zip(borders, borders[1:], certain)], pa.binary())
         yield from table.select(["batch", "ids", "sizes", "places"]).append_column("flags", found).to_batches(64)
 
     def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +218,7 @@ def remove(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_c
     def stretch_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         found = stretches(batch.column(1), length)
         whole = found.hashes.of(found.first, found.last + length)
-        return found.marks & PREFIX | whole >> np.uint64(32), found.sizes
+        return mixed(found.marks) & PREFIX | whole >> np.uint64(32), found.sizes
 
     def window_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         found = stretches(batch.column(1), length)
