@@ -250,9 +250,8 @@ def campaign_matrix(hits: DataFrame, bookings: DataFrame, by: str = "geo", fine:
     breakdown, with a 'booked' series; absent cells are 0.
 
     For 'gender', 'age' and 'segment' every campaign row already carries all
-    counters. For 'geo' the state x campaign grid is filled by a pivot whose
-    columns are the served campaigns -- a set bounded by the bookings table,
-    since only booked campaigns have hits.
+    counters. For 'geo' each campaign is spread over the served states, a list
+    bounded by the region names.
     """
     campaigns = campaign_delivery(hits, bookings, fine)
     booked = campaigns.select(F.lit("booked").alias("series"), "campaign_name", F.col("booked").alias("value"))
@@ -262,17 +261,13 @@ def campaign_matrix(hits: DataFrame, bookings: DataFrame, by: str = "geo", fine:
         return booked.unionByName(values)
     if by != "geo":
         raise ValueError("by must be 'geo', 'gender', 'age' or 'segment'")
-    names = [r.campaign_name for r in campaigns.select("campaign_name").orderBy("campaign_name").collect()]
-    pairs = state_campaign_delivery(hits, bookings, fine)
-    if not names:
+    pairs = state_campaign_delivery(hits, bookings, fine).select("state", F.col("campaign_name").alias("campaign"), "served")
+    states = [r.state for r in pairs.select("state").distinct().collect()]  # no more than the region names
+    if not states:
         return booked
-    grid = pairs.groupBy(F.col("state").alias("series")).pivot("campaign_name", names).agg(F.sum("served"))
-    cols = grid.columns[1:]
-    cells = F.array(*[
-        F.struct(F.lit(name).alias("campaign_name"), F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("long").alias("value"))
-        for name, c in zip(names, cols)
-    ])
-    values = grid.select("series", F.explode(cells).alias("c")).select("series", "c.campaign_name", "c.value")
+    grid = campaigns.select(F.explode(F.array(*map(F.lit, states))).alias("series"), "campaign_name")
+    same = F.col("series").eqNullSafe(F.col("state")) & F.col("campaign_name").eqNullSafe(F.col("campaign"))
+    values = grid.join(pairs, same, "left").select("series", "campaign_name", F.coalesce("served", F.lit(0)).cast("long").alias("value"))
     return booked.unionByName(values)
 
 

@@ -33,13 +33,15 @@ def join_product(fact: DataFrame, product: DataFrame, broadcast: bool | None = N
     """Inner equi-join of a fact table (``product_id``) to product rows (``id``).
 
     ``broadcast=None`` broadcasts the product side only when its size is
-    proven small; ``True`` forces a broadcast hash join, ``False`` a shuffle
+    proven small; ``True`` insists on a broadcast and fails beyond that size, ``False`` a shuffle
     join (adaptive execution splits a skewed product id).
     """
     prod = product.withColumnRenamed("id", "product_id")
     if broadcast is None:
         prod = checked_broadcast(prod)
     elif broadcast:
+        if not fits_broadcast(prod):
+            raise ValueError("the product table is too large to broadcast; join it without broadcast=True")
         prod = F.broadcast(prod)
     return fact.join(prod, "product_id")
 

@@ -114,31 +114,22 @@ def selected_campaign_delivery(spark: SparkSession, folder: str, names=None) ->
     return D.campaign_delivery(hits, bookings)
 
 
-def advertiser_delivery(spark: SparkSession, folder: str, advertiser: str | None = None, start=None, end=None) -> DataFrame:
-    """Per-campaign delivery for one advertiser over ``[start, end)``.
-
-    Without arguments it reports the advertiser with the most impressions
-    (ties by name) over the first three UTC days of the log.
-    """
-    impressions = table(spark, folder, "impressions")
-    if advertiser is None:
-        top = (
-            impressions.where(F.col("advertiser").isNotNull())
-            .groupBy("advertiser").count()
-            .orderBy(F.desc("count"), F.asc("advertiser"))
-            .limit(1).collect()
-        )
-        advertiser = top[0].advertiser if top else ""
-    if start is None and end is None:
-        first = impressions.agg(F.min("ts").alias("t")).collect()[0].t
-        if first is not None:
-            first = first.astimezone(dt.timezone.utc) if first.tzinfo else first.replace(tzinfo=dt.timezone.utc)
-            start = first.replace(hour=0, minute=0, second=0, microsecond=0)
-            end = start + dt.timedelta(days=3)
+def advertiser_delivery(spark: SparkSession, folder: str, advertiser: str, start=None, end=None) -> DataFrame:
+    """Per-campaign delivery for one advertiser over ``[start, end)``; a missing bound is open."""
     hits, bookings = _hits(spark, folder, advertiser=advertiser, start=start, end=end)
     return D.campaign_delivery(hits, bookings)
 
 
+def top_advertiser_first_days(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
+    """Per-campaign delivery of the advertiser with the most impressions (ties by name) over the log's first
+    ``days`` UTC days: the view a dashboard opens with."""
+    impressions = table(spark, folder, "impressions")
+    top = impressions.where("advertiser IS NOT NULL").groupBy("advertiser").count().orderBy(F.desc("count"), "advertiser").first()
+    day = impressions.agg(F.min(F.floor(F.unix_micros("ts") / 86_400_000_000))).first()[0] or 0
+    start = dt.datetime.fromtimestamp(day * 86_400, dt.timezone.utc)
+    return advertiser_delivery(spark, folder, top.advertiser if top else "", start, start + dt.timedelta(days=days))
+
+
 def state_campaign_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Per (state, served campaign): counters, that pair's booking, a location."""
     return D.state_campaign_delivery(*_hits(spark, folder))

@@ -124,25 +124,28 @@ def brand_revenue_partitioned_refresh(spark: SparkSession, folder: str, target:
     return refresh(spark, sale, product, target or work_folder(spark, "sale_by_brand"))
 
 
-def brand_revenue_for_brands(spark: SparkSession, folder: str, brands=None, target: str | None = None) -> DataFrame:
-    """Revenue per (year, brand) for chosen sale brands, reading only their
-    partitions. Without ``brands`` it reports 'Unbranded' and the first two
-    brand names in text order."""
-    from pyspark.sql import functions as F
+def brand_revenue_for_brands(spark: SparkSession, folder: str, brands, target: str | None = None) -> DataFrame:
+    """Revenue per (year, brand) for chosen sale brands, reading only their partitions.
 
+    ``target`` names an existing table of sales partitioned by brand; without it one is written first.
+    """
     from shopcast.plans.warehouse import brand_revenue_for_brands as for_brands
     from shopcast.session import work_folder
     from shopcast.sources.partitioned import write_partitioned
 
     sale, product = _sp(spark, folder)
-    target = target or work_folder(spark, "sale_by_brand")
-    write_partitioned(sale, target)
-    if brands is None:
-        first = sale.where(F.col("brand_name").isNotNull()).select("brand_name").distinct().orderBy("brand_name").limit(2)
-        brands = ["Unbranded"] + [r.brand_name for r in first.collect()]
+    if target is None:
+        target = work_folder(spark, "sale_by_brand")
+        write_partitioned(sale, target)
     return for_brands(spark, target, product, brands)
 
 
+def unbranded_and_first_brands_revenue(spark: SparkSession, folder: str, first: int = 2) -> DataFrame:
+    """Revenue per (year, brand) of 'Unbranded' sales beside the ``first`` brand names in text order."""
+    names = _sp(spark, folder)[0].where("brand_name IS NOT NULL").select("brand_name").distinct().orderBy("brand_name").limit(first)
+    return brand_revenue_for_brands(spark, folder, ["Unbranded", *(r.brand_name for r in names.collect())])
+
+
 def brand_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per (year, month, product brand): complete-line revenue, its share of the month's revenue, and the
     change from the brand's previous month with sales."""

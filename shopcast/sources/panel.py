@@ -11,13 +11,14 @@ def panel_series(df: DataFrame, id_col: str = "state", time_col: str = "year",
     """Typed series: ``id`` and ``state`` (the id text), integer ``year`` when
     its text is a whole number ('2013.0' gives 2013, else NULL) and double
     measures (empty, 'n/a', thousands separators and other text give NULL)."""
-    year = F.col(time_col).try_cast("double")
-    whole = F.when(year.isNotNull() & (year == F.floor(year)), year.cast("int"))
+    number = lambda name: F.when(F.trim(name).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), F.col(name).try_cast("double"))
+    year = number(time_col)
+    whole = F.when(year == F.floor(year), year.try_cast("int"))
     return df.select(
         F.col(id_col).alias("id"),
         F.col(id_col).alias("state"),
         whole.alias("year"),
-        *[F.col(m).try_cast("double").alias(m) for m in measures],
+        *[number(m).alias(m) for m in measures],
     )
 
 

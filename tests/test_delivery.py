@@ -28,7 +28,7 @@ CASES = [
     ("state_audience_share", Q.STATE_AUDIENCE_SHARE_SQL),
     ("state_extent", Q.STATE_EXTENT_SQL),
     ("campaign_matrix", Q.CAMPAIGN_MATRIX_GEO_SQL),
-    ("advertiser_delivery", Q.ADVERTISER_DELIVERY_SQL),
+    ("top_advertiser_first_days", Q.ADVERTISER_DELIVERY_SQL),
     ("impression_counts", Q.IMPRESSION_COUNTS_SQL),
     ("ip_points", Q.IP_POINTS_SQL),
     ("first_points_per_campaign", Q.FIRST_POINTS_PER_CAMPAIGN_SQL),
@@ -120,3 +120,13 @@ def test_hits_survive_skew_path(spark, sf001):
     assert "BroadcastHashJoin" not in plan
     assert sorted(map(repr, want)) == sorted(map(repr, got))
     assert sorted(map(repr, want_reasons)) == sorted(map(repr, got_reasons))
+
+
+def test_advertiser_delivery_covers_all_days_without_bounds(spark, sf001):
+    from shopcast.operators import delivery as D
+    from shopcast.sources.tables import tables
+
+    hits = D.on_target_impressions(*tables(spark, sf001, "impressions", "ip_blocks", "region_names", "bookings"))
+    name = P.table(spark, sf001, "impressions").where("advertiser IS NOT NULL").first().advertiser
+    served = P.advertiser_delivery(spark, sf001, name).agg(F.sum("served")).first()[0] or 0
+    assert served == hits.where(F.col("advertiser") == name).count()

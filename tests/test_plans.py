@@ -18,7 +18,7 @@ def _jobs():
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if name in ("write_feature_collection", "brand_revenue_partitioned_refresh", "brand_revenue_for_brands"):
+            if name in ("write_feature_collection", "brand_revenue_partitioned_refresh", "brand_revenue_for_brands", "advertiser_delivery"):
                 continue  # these write before they plan; covered by their own tests
             out.append((f"{module.__name__.rsplit('.', 1)[-1]}.{name}", fn))
     return out

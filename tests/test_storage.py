@@ -193,3 +193,28 @@ def test_event_store_json_groups(spark):
     rows = read_grouped_counts(spark, d).collect()
     assert len(rows) == 3 and sorted(r["rows"] or 0 for r in rows) == [0, 443, 443]
     assert rows[0].timestamp == dt.datetime(2026, 6, 1, 10, 0) and rows[0].campaignname == "A"
+
+
+def test_quoted_text_keeps_every_character(spark, tmp_path):
+    from shopcast.sources.delimited import read_quoted, write_delimited
+
+    # Made-up values that delimited text tends to lose.
+    values = [" a ", "b\nc", "d\\", 'e "f", g', "", None, "\t", "h,i", "\\n"]
+    rows = spark.createDataFrame(list(enumerate(values)), "id int, text string")
+    write_delimited(rows, str(tmp_path / "out"))
+    assert sorted(map(tuple, read_quoted(spark, str(tmp_path / "out"), rows.schema).collect())) == list(enumerate(values))
+
+
+def test_every_record_is_checked_before_a_join(spark, tmp_path):
+    from shopcast.sources.delimited import read_records_strict
+
+    (tmp_path / "records.txt").write_text("1,5\n2,x\n")
+    records = read_records_strict(spark, str(tmp_path), {"id": (0, "long"), "units": (1, "int")})
+    with pytest.raises(Exception, match="unparsable units"):
+        records.join(spark.createDataFrame([(1,)], "id long"), "id").collect()
+
+
+def test_panel_takes_decimal_text_only(spark):
+    rows = [("A", "99999999999", "12d", "0x1p3", "1.5")]  # made up
+    series = panel_series(spark.createDataFrame(rows, "state string, year string, order_quantity string, profit string, sale string"))
+    assert tuple(series.first()) == ("A", "A", None, None, None, 1.5)
