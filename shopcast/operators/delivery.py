@@ -17,7 +17,7 @@ address text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.functions.audience import AUDIENCE_COUNTERS, age_band, audience_sums, density_class
@@ -308,3 +308,24 @@ def booking_fill(hits: DataFrame, bookings: DataFrame, fine: DataFrame | None =
         F.greatest(F.col("booked") - s, F.lit(0).cast("long")).alias("remaining"),
         (s.cast("double") / F.col("booked")).alias("fill_rate"),
     )
+
+
+def campaign_pacing(hits: DataFrame, bookings: DataFrame, flights: DataFrame, as_of: Column) -> DataFrame:
+    """Per booked (campaign, state): the share of its impressions delivered by ``as_of`` (UTC microseconds) against the
+    share of the campaign's flight elapsed then, and the one over the other.
+
+    ``hits`` are on-target impressions. A flight runs from the start of its first UTC day to the end of its last; one
+    that is missing, lacks a date or ends before it starts has no elapsed share.
+    """
+    day = 86_400_000_000
+    counted = hits.where(F.unix_micros("ts") <= as_of).groupBy(F.col("campaign_name").alias("c"), F.col("state").alias("s"))
+    booked = booked_pairs(bookings).where(F.col("booked") > 0)
+    same = F.col("campaign_name").eqNullSafe(F.col("c")) & F.col("state").eqNullSafe(F.col("s"))
+    pairs = booked.join(counted.agg(F.count(F.lit(1)).alias("n")), same, "left")
+    start, end = F.unix_date("flight_start") * day, (F.unix_date("flight_end") + 1) * day
+    share = F.when(end > start, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (as_of - start) / (end - start))))
+    delivered = F.coalesce("n", F.lit(0).cast("long"))
+    out = pairs.join(flights.select("campaign_name", share.alias("elapsed_share")), "campaign_name", "left").select(
+        "campaign_name", "state", "booked", delivered.alias("delivered"), (delivered / F.col("booked")).alias("delivered_share"), "elapsed_share"
+    )
+    return out.withColumn("pace", F.when(F.col("elapsed_share") > 0, F.col("delivered_share") / F.col("elapsed_share")))

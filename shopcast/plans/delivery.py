@@ -261,3 +261,11 @@ def booking_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Per booked (campaign, state) with more than 0 booked: served hits, what remains to deliver (never below
     0) and the fill rate served / booked. Pairs that never served are listed with served 0."""
     return D.booking_fill(*_hits(spark, folder))
+
+
+def campaign_pacing(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per booked (campaign, state): delivery against the flight time elapsed at ``as_of``, by default the log's latest time."""
+    impressions, blocks, regions, bookings = tables(spark, folder, *DELIVERY_TABLES)
+    instant = F.unix_micros(F.lit(as_of)) if as_of else F.lit(impressions.agg(F.max(F.unix_micros("ts"))).first()[0]).cast("long")
+    hits = D.on_target_impressions(impressions, blocks, regions, bookings)
+    return D.campaign_pacing(hits, bookings, table(spark, folder, "campaign_flights"), instant)

@@ -130,3 +130,17 @@ def test_advertiser_delivery_covers_all_days_without_bounds(spark, sf001):
     name = P.table(spark, sf001, "impressions").where("advertiser IS NOT NULL").first().advertiser
     served = P.advertiser_delivery(spark, sf001, name).agg(F.sum("served")).first()[0] or 0
     assert served == hits.where(F.col("advertiser") == name).count()
+
+
+def test_pacing_adds_up_and_follows_the_flight(spark, sf001):
+    from shopcast.operators import delivery as D
+
+    paced = P.campaign_pacing(spark, sf001)
+    got = {r.campaign_name: r.n for r in paced.groupBy("campaign_name").agg(F.sum("delivered").alias("n")).collect() if r.n}
+    assert got == {r.campaign_name: r.served for r in P.campaign_delivery(spark, sf001).collect()}
+    # Made-up flights around noon of 1970-01-03.
+    bookings = spark.createDataFrame([(c, [("X", 4)]) for c in "abcd"], "campaign_name string, states array<struct<name: string, impression_booked: bigint>>")
+    hits = spark.sql("SELECT 'a' AS campaign_name, 'X' AS state, timestamp_micros(5) AS ts")
+    flights = spark.sql("SELECT * FROM VALUES ('a', DATE'1970-01-01', DATE'1970-01-05'), ('b', DATE'1970-02-01', DATE'1970-02-02'), ('c', DATE'1970-01-02', NULL) AS f(campaign_name, flight_start, flight_end)")
+    rows = {r.campaign_name: tuple(r)[2:] for r in D.campaign_pacing(hits, bookings, flights, F.lit(216_000_000_000)).collect()}
+    assert rows == {"a": (4, 1, 0.25, 0.5, 0.5), "b": (4, 0, 0.0, 0.0, None), "c": (4, 0, 0.0, None, None), "d": (4, 0, 0.0, None, None)}
