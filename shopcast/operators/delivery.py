@@ -208,6 +208,29 @@ def attach_shapes(coverage: DataFrame, shapes: DataFrame) -> DataFrame:
                     "geometry_type", "coordinates")
 
 
+def one_feature_per_state(features: DataFrame) -> DataFrame:
+    """Rows of :func:`attach_shapes` with one geometry per state.
+
+    Different geometries of a state become one MultiPolygon with the polygons of all; equal ones count once and
+    missing ones add nothing, so a state may be left without a geometry.
+    """
+    text = F.to_json(F.parse_json("coordinates"))
+    shape = F.when(F.col("coordinates").isNotNull(), F.struct(F.col("geometry_type").alias("type"), text.alias("coordinates")))
+    merged = features.groupBy("state", "served", "booked", "density_class").agg(F.sort_array(F.collect_set(shape)).alias("shapes"))
+
+    def polygons(s: Column) -> Column:
+        return F.when(s["type"] == "MultiPolygon", F.from_json(s["coordinates"], "array<string>")).otherwise(F.array(s["coordinates"]))
+
+    several = F.size("shapes") > 1
+    all_polygons = F.array_distinct(F.flatten(F.transform("shapes", polygons)))
+    return merged.select(
+        "state", "served", "booked", "density_class",
+        F.when(several, F.lit("MultiPolygon")).otherwise(F.try_element_at("shapes", F.lit(1))["type"]).alias("geometry_type"),
+        F.when(several, F.concat(F.lit("["), F.array_join(all_polygons, ","), F.lit("]")))
+        .otherwise(F.try_element_at("shapes", F.lit(1))["coordinates"]).alias("coordinates"),
+    )
+
+
 def state_audience_share(hits: DataFrame, bookings: DataFrame, fine: DataFrame | None = None) -> DataFrame:
     """Per state and audience value: served, the state's booking of its served
     campaigns, and served / booked."""

@@ -292,8 +292,11 @@ FROM region_shapes
 """
 
 WRITE_FEATURE_COLLECTION_SQL = HITS_CTE + f"""
-SELECT c.state AS id, c.served, c.booked, s.geometry.type AS geometry_type
+SELECT c.state AS id, c.served, c.booked,
+       CASE WHEN COUNT(DISTINCT s.geometry.coordinates) > 1 THEN 'MultiPolygon'
+            ELSE any_value(s.geometry.type) FILTER (s.geometry.coordinates IS NOT NULL) END AS geometry_type
 FROM ({_COVERAGE_BODY}) c JOIN region_shapes s ON s.properties.name = c.state
+GROUP BY ALL
 """
 
 BOOKING_FILL_SQL = HITS_CTE + """

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from shopcast.operators import bookings as B
 from shopcast.operators import delivery as D
 from shopcast.operators import impressions as I
-from shopcast.session import materialize
+from shopcast.plans import report
+from shopcast.plans.report import load_document
+from shopcast.session import materialize, work_folder
 from shopcast.sources.shapes import shape_rows
 from shopcast.sources.tables import DELIVERY_TABLES, table, tables
 
@@ -237,24 +239,18 @@ def read_region_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return shape_rows(table(spark, folder, "region_shapes"))
 
 
-def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole delivery document's state features, each with its nested
-    campaigns and cities."""
-    from shopcast.plans.report import feature_rows, load_document
-
-    return feature_rows(load_document(spark, folder))
+def delivery_report(spark: SparkSession, folder: str, advertiser: str | None = None, campaign: str | None = None) -> DataFrame:
+    """The whole delivery document, optionally of one advertiser or campaign: state features with their campaigns
+    and cities, campaign summaries and the grand total, told apart by ``section``."""
+    return load_document(spark, folder, advertiser=advertiser, campaign=campaign).delivery_report
 
 
 def write_feature_collection(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Publish the document as a GeoJSON FeatureCollection and read its features back."""
-    from shopcast.plans.report import load_document, read_feature_collection
-    from shopcast.plans.report import write_feature_collection as write_collection
-    from shopcast.session import work_folder
-
+    """Publish the document as a GeoJSON FeatureCollection, one feature per state, and read its features back."""
     doc = load_document(spark, folder)
     path = path or work_folder(spark, "feature_collection")
-    write_collection(doc["state_features"], doc["campaign_delivery"], doc["delivery_totals"], path)
-    return read_feature_collection(spark, path)
+    report.write_feature_collection(doc.features, doc.campaign_delivery, doc.delivery_totals, path)
+    return report.read_feature_collection(spark, path)
 
 
 def booking_fill(spark: SparkSession, folder: str) -> DataFrame:

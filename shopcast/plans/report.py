@@ -3,11 +3,13 @@ campaign summaries and grand totals, and its GeoJSON publication.
 
 All tables of the document derive from one (state, city, campaign) grain
 that a single aggregation over the hits produces; batch reports and the
-live stream share :func:`delivery_document`.
+live stream share :class:`DeliveryDocument`.
 """
 
 from __future__ import annotations
 
+from functools import cached_property, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -17,50 +19,59 @@ from shopcast.session import materialize
 from shopcast.sources.tables import DELIVERY_TABLES, table, tables
 
 
-def delivery_document(hits: DataFrame | None, bookings: DataFrame, shapes: DataFrame | None,
-                      fine: DataFrame | None = None) -> dict[str, DataFrame | None]:
-    """Every table of the delivery document from weighted hits (or from an
-    already computed (state, city, campaign) grain ``fine``)."""
-    if fine is None:
-        fine = D.city_campaign_grain(hits)
-    campaigns = D.campaign_delivery(None, bookings, fine)
-    state_campaigns = D.state_campaign_delivery(None, bookings, fine)
-    cities = D.city_campaign_delivery(None, fine)
-    states = D.state_delivery(None, bookings, fine)
-    coverage = D.state_coverage(states, D.unserved_states(fine, bookings))
-    return {
-        "campaign_delivery": campaigns,
-        "state_campaign_delivery": state_campaigns,
-        "city_campaign_delivery": cities,
-        "state_delivery": states,
-        "state_coverage": coverage,
-        "delivery_totals": D.delivery_totals(campaigns),
-        "state_features": D.attach_shapes(coverage, shapes) if shapes is not None else None,
-        "nested_state_delivery": D.nest_delivery(states, state_campaigns, cities),
-    }
-
-
-def delivery_report(impressions: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, bookings: DataFrame,
-                    shapes: DataFrame, advertiser: str | None = None, campaign: str | None = None,
-                    start=None, end=None) -> dict[str, DataFrame | None]:
-    """Raw impressions to the whole delivery document, optionally for one
-    advertiser, one of its campaigns, or a time range."""
-    hits = D.weighted_hits(impressions, ip_blocks, region_names, bookings, advertiser, campaign, start, end)
-    fine = materialize(D.city_campaign_grain(hits), "delivery_grain")
-    return delivery_document(None, bookings, shapes, fine=fine)
+class DeliveryDocument:
+    """The tables of the delivery document, each built when first asked for, from a (state, city, campaign) grain."""
+
+    def __init__(self, fine: DataFrame, bookings: DataFrame, shapes: DataFrame):
+        self.fine, self.bookings, self.shapes = fine, bookings, shapes
+
+    @cached_property
+    def campaign_delivery(self) -> DataFrame:
+        return D.campaign_delivery(None, self.bookings, self.fine)
+
+    @cached_property
+    def delivery_totals(self) -> DataFrame:
+        return D.delivery_totals(self.campaign_delivery)
+
+    @cached_property
+    def state_delivery(self) -> DataFrame:
+        return D.state_delivery(None, self.bookings, self.fine)
 
+    @cached_property
+    def state_coverage(self) -> DataFrame:
+        return D.state_coverage(self.state_delivery, D.unserved_states(self.fine, self.bookings))
 
-def feature_rows(doc: dict[str, DataFrame | None]) -> DataFrame:
-    """One row per state feature with its nested campaigns and cities."""
-    nested = doc["nested_state_delivery"].select("state", "campaigns", "cities")
-    return doc["state_features"].join(nested, "state", "left")
+    @cached_property
+    def state_features(self) -> DataFrame:
+        return D.attach_shapes(self.state_coverage, self.shapes)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        """The state features with one geometry per state."""
+        return D.one_feature_per_state(self.state_features)
+
+    @cached_property
+    def nested_state_delivery(self) -> DataFrame:
+        pairs = D.state_campaign_delivery(None, self.bookings, self.fine)
+        return D.nest_delivery(self.state_delivery, pairs, D.city_campaign_delivery(None, self.fine))
+
+    @cached_property
+    def delivery_report(self) -> DataFrame:
+        """All sections as rows: ``section`` is 'state' (a feature with its campaigns and cities), 'campaign' (a
+        summary) or 'total' (one row); columns of the other sections are NULL."""
+        nested = self.nested_state_delivery.select("state", "campaigns", "cities")
+        sections = {"state": self.features.join(nested, "state", "left"), "campaign": self.campaign_delivery, "total": self.delivery_totals}
+        rows = [df.select(F.lit(name).alias("section"), "*") for name, df in sections.items()]
+        return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), rows)
 
 
 def _feature_json() -> F.Column:
-    geometry = F.struct(F.col("geometry_type").alias("type"), F.parse_json("coordinates").alias("coordinates"))
+    geometry = F.when(
+        F.col("coordinates").isNotNull(), F.struct(F.col("geometry_type").alias("type"), F.parse_json("coordinates").alias("coordinates"))
+    )
     props = F.struct("state", "served", "booked", "density_class")
     return F.to_json(F.struct(F.lit("Feature").alias("type"), F.col("state").alias("id"), props.alias("properties"),
-                              geometry.alias("geometry")))
+                              geometry.alias("geometry")), {"ignoreNullFields": "false"})
 
 
 def write_feature_collection(features: DataFrame, campaigns: DataFrame, totals: DataFrame, path: str) -> None:
@@ -113,6 +124,11 @@ def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
                     F.col("geometry.type").alias("geometry_type"))
 
 
-def load_document(spark: SparkSession, folder: str, **filters) -> dict[str, DataFrame | None]:
-    impressions, blocks, names, bookings = tables(spark, folder, *DELIVERY_TABLES)
-    return delivery_report(impressions, blocks, names, bookings, table(spark, folder, "region_shapes"), **filters)
+def load_document(spark: SparkSession, folder: str, advertiser: str | None = None, campaign: str | None = None) -> DeliveryDocument:
+    """The document of a folder's impressions, optionally only those of one advertiser, of one campaign, or of both."""
+    impressions, *lookups = tables(spark, folder, *DELIVERY_TABLES)
+    if campaign is not None:
+        impressions = impressions.where(F.col("campaign_name") == campaign)
+    hits = D.weighted_hits(impressions, *lookups, advertiser=advertiser)
+    fine = materialize(D.city_campaign_grain(hits), "delivery_grain")
+    return DeliveryDocument(fine, table(spark, folder, "bookings"), table(spark, folder, "region_shapes"))

@@ -90,6 +90,6 @@ def live_delivery_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The live document's state features once the stream is exhausted (the
-    GeoJSON document is published beside them)."""
-    return _live_delivery(spark, folder, "state_features", document=True)
+    """The whole delivery document once the stream is exhausted, with the rows of the batch report (the GeoJSON
+    document is published beside it)."""
+    return _live_delivery(spark, folder, "delivery_report", document=True)

@@ -28,7 +28,7 @@ from shopcast.operators import delivery as D
 from shopcast.operators.bookings import on_target
 from shopcast.operators.geo import locate
 from shopcast.operators.impressions import DIMENSIONS, select_impressions
-from shopcast.plans.report import delivery_document, write_feature_collection
+from shopcast.plans.report import DeliveryDocument, write_feature_collection
 from shopcast.streaming.runs import append_changes, start_publisher, start_sink, write_version
 
 
@@ -84,7 +84,8 @@ def live_delivery_grain(impressions: DataFrame, ip_blocks: DataFrame, region_nam
 
 # Reports republished after every batch, each under <out>/<name>/batch=<id>;
 # with shapes, the GeoJSON document goes to <out>/document/batch=<id>.
-LIVE_REPORTS = ("campaign_delivery", "state_coverage", "delivery_totals", "state_features")
+LIVE_REPORTS = ("campaign_delivery", "state_coverage", "delivery_totals", "state_features", "delivery_report")
+SHAPED_REPORTS = ("state_features", "delivery_report")  # published only when shapes are given
 
 
 def publish_delivery(fine: DataFrame, bookings: DataFrame, shapes: DataFrame | None, out: str, batch_id: int,
@@ -97,13 +98,12 @@ def publish_delivery(fine: DataFrame, bookings: DataFrame, shapes: DataFrame | N
     """
     write_version(fine, f"{out}/_grain", batch_id)
     grain = fine.sparkSession.read.parquet(f"{out}/_grain/batch={batch_id}")
-    doc = delivery_document(None, bookings, shapes, fine=grain)
+    doc = DeliveryDocument(grain, bookings, shapes)
     for name in reports:
-        if doc.get(name) is not None:
-            write_version(doc[name], f"{out}/{name}", batch_id)
-    if document and doc.get("state_features") is not None:
-        write_feature_collection(doc["state_features"], doc["campaign_delivery"], doc["delivery_totals"],
-                                 f"{out}/document/batch={batch_id}")
+        if shapes is not None or name not in SHAPED_REPORTS:
+            write_version(getattr(doc, name), f"{out}/{name}", batch_id)
+    if document and shapes is not None:
+        write_feature_collection(doc.features, doc.campaign_delivery, doc.delivery_totals, f"{out}/document/batch={batch_id}")
 
 
 def start_live_delivery(impressions: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, bookings: DataFrame,

@@ -52,35 +52,39 @@ def archive_lines(messages: DataFrame, path: str, checkpoint: str, trigger: dict
     return start_sink(decode_lines(messages), path, checkpoint, "append", trigger)
 
 
-def window_snapshots(messages: DataFrame, size: str = "1 minute") -> DataFrame:
+def window_snapshots(messages: DataFrame, size: str = "1 minute", every: str | None = None) -> DataFrame:
     """Each message placed in the window holding its timestamp, as ``found``.
 
+    With ``every`` shorter than ``size`` windows overlap, and a message stands in each that holds it.
+
     Stateless: duplicates and late messages all appear in their window.
     """
-    w = F.window("timestamp", size)
+    w = F.window("timestamp", size, every)
     return messages.select(
         w.start.alias("window_start"), w.end.alias("window_end"), F.col("value").cast("string").alias("found")
     )
 
 
 def write_snapshots(messages: DataFrame, path: str, checkpoint: str, size: str = "1 minute",
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, every: str | None = None) -> StreamingQuery:
     """Write each window's snapshot lines to a parquet table."""
-    return start_sink(window_snapshots(messages, size), path, checkpoint, "append", trigger or MINUTE_TRIGGER)
+    return start_sink(window_snapshots(messages, size, every), path, checkpoint, "append", trigger or MINUTE_TRIGGER)
 
 
-def window_counts(messages: DataFrame, size: str = "1 minute", lateness: str = "15 minutes") -> DataFrame:
+def window_counts(messages: DataFrame, size: str = "1 minute", lateness: str = "15 minutes",
+                  every: str | None = None) -> DataFrame:
     """Messages per window, emitted once the watermark (latest timestamp
-    minus ``lateness``) has passed the window's end; each window once."""
-    w = F.window("timestamp", size)
+    minus ``lateness``) has passed the window's end; each window once. A
+    window starts each ``every``, by default each ``size``."""
+    w = F.window("timestamp", size, every)
     counted = messages.withWatermark("timestamp", lateness).groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("lines"))
     return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines")
 
 
 def write_window_counts(messages: DataFrame, path: str, checkpoint: str, size: str = "1 minute",
-                        lateness: str = "15 minutes", trigger: dict | None = None) -> StreamingQuery:
+                        lateness: str = "15 minutes", trigger: dict | None = None, every: str | None = None) -> StreamingQuery:
     """Append final window counts to a parquet table."""
-    return start_sink(window_counts(messages, size, lateness), path, checkpoint, "append", trigger or MINUTE_TRIGGER)
+    return start_sink(window_counts(messages, size, lateness, every), path, checkpoint, "append", trigger or MINUTE_TRIGGER)
 
 
 # Reference SQL (DuckDB) for the final tables of the line jobs.

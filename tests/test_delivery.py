@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
-from conftest import assert_same_rows
+from conftest import assert_same_rows, norm_rows
 from pyspark.sql import functions as F
 
+from shopcast.operators import delivery as D
 from shopcast.operators import delivery_sql as Q
 from shopcast.plans import delivery as P
 
@@ -86,13 +89,45 @@ def test_nested_delivery_flattens_back(spark, sf001):
         assert city_names == sorted(city_names, key=lambda c: (c is not None, c or ""))
 
 
-def test_delivery_report_matches_flat_reports(spark, sf001):
+def _features(df):
+    return sorted((r.state, r.served, r.booked, r.density_class, r.geometry_type, json.loads(r.coordinates)) for r in df.collect())
+
+
+def test_delivery_report_holds_all_sections(spark, sf001):
     report = P.delivery_report(spark, sf001)
-    features = P.state_features(spark, sf001)
-    assert sorted(map(repr, report.select(*features.columns).collect())) == sorted(map(repr, features.collect()))
-    totals = P.delivery_totals(spark, sf001).collect()[0]
-    served = P.state_delivery(spark, sf001).agg(F.sum("served")).collect()[0][0]
-    assert totals.served == served
+    states = report.where("section = 'state'")
+    assert _features(states) == _features(P.state_features(spark, sf001))
+    assert states.where("served > 0 AND (campaigns IS NULL OR cities IS NULL)").count() == 0
+    for section, flat in (("campaign", P.campaign_delivery(spark, sf001)), ("total", P.delivery_totals(spark, sf001))):
+        rows = report.where(F.col("section") == section).select(flat.columns)
+        assert norm_rows(rows.collect()) == norm_rows(flat.collect())
+
+
+def test_delivery_report_of_one_campaign(spark, sf001):
+    whole = {r.campaign_name: r.served for r in P.campaign_delivery(spark, sf001).collect()}
+    name = max(whole, key=lambda n: (whole[n], n))
+    report = P.delivery_report(spark, sf001, campaign=name)
+    assert [(r.campaign_name, r.served) for r in report.where("section = 'campaign'").collect()] == [(name, whole[name])]
+    assert report.where("section = 'total'").first().served == whole[name]
+
+
+def test_one_feature_per_state_merges_geometries(spark):
+    one, two = "[[[0,0],[1,0],[1,1],[0,0]]]", "[[[5,5],[6,5],[6,6],[5,5]]]"
+    rows = [
+        ("Twice", "Polygon", one), ("Twice", "Polygon", one.replace(",", ", ")),
+        ("Islands", "Polygon", one), ("Islands", "MultiPolygon", f"[{two},{one}]"), ("Islands", None, None),
+        ("Nowhere", None, None),
+    ]
+    features = spark.createDataFrame(
+        [(state, 3, 9, 0, kind, text) for state, kind, text in rows],
+        "state string, served long, booked long, density_class int, geometry_type string, coordinates string",
+    )
+    got = {r.state: (r.geometry_type, r.coordinates and sorted(json.loads(r.coordinates))) for r in D.one_feature_per_state(features).collect()}
+    assert got == {
+        "Twice": ("Polygon", json.loads(one)),
+        "Islands": ("MultiPolygon", [json.loads(one), json.loads(two)]),
+        "Nowhere": (None, None),
+    }
 
 
 def test_matrix_breakdowns_are_dense(spark, sf001):

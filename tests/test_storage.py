@@ -149,7 +149,8 @@ def test_feature_collection_is_one_valid_document(spark):
     out = os.path.join(scratch(), "fc")
     features = spark.createDataFrame(
         [("Alpha", 12, 100, 1, "Polygon", "[[[0,0],[1,0],[1,1],[0,0]]]"),
-         ("Beta", 0, 50, 0, "MultiPolygon", "[[[[2,2],[3,2],[3,3],[2,2]]]]")],
+         ("Beta", 0, 50, 0, "MultiPolygon", "[[[[2,2],[3,2],[3,3],[2,2]]]]"),
+         ("Gamma", None, 5, 0, None, None)],
         "state string, served long, booked long, density_class int, geometry_type string, coordinates string",
     )
     campaigns = spark.createDataFrame([("A", 12, 150)], "campaign_name string, served long, booked long")
@@ -157,11 +158,12 @@ def test_feature_collection_is_one_valid_document(spark):
     write_feature_collection(features, campaigns, totals, out)
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     doc = json.loads(text)
-    assert doc["type"] == "FeatureCollection" and len(doc["features"]) == 2
+    assert doc["type"] == "FeatureCollection" and len(doc["features"]) == 3
+    assert doc["features"][2]["geometry"] is None
     assert doc["features"][1]["geometry"]["coordinates"] == [[[[2, 2], [3, 2], [3, 3], [2, 2]]]]
     assert doc["campaigns"][0]["campaign_name"] == "A" and doc["totals"]["booked_per_served"] == 12.5
     back = sorted(map(tuple, read_feature_collection(spark, out).collect()))
-    assert back == [("Alpha", 12, 100, "Polygon"), ("Beta", 0, 50, "MultiPolygon")]
+    assert back == [("Alpha", 12, 100, "Polygon"), ("Beta", 0, 50, "MultiPolygon"), ("Gamma", None, 5, None)]
 
 
 def test_same_month_join_rows(spark):

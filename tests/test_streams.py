@@ -37,7 +37,8 @@ def test_stream_matches_sql(spark, sf001, duck_sf001, name, sql):
 
 def test_live_report_equals_batch(spark, sf001):
     live = S.live_delivery_report(spark, sf001)
-    batch = P.state_features(spark, sf001)
+    batch = P.delivery_report(spark, sf001)
+    assert live.columns == batch.columns
     assert norm_rows(live.collect()) == norm_rows(batch.collect())
 
 
@@ -138,6 +139,15 @@ def test_minute_windows_and_late_line(spark):
     assert counts == [(0, 2), (1, 1)]
 
 
+def test_windows_may_overlap(spark):
+    """Windows of two minutes, one started each minute: a line stands in two of them."""
+    rows = _line_rows(spark, [("a", 130), ("b", 190)])
+    found = [(r.window_start.minute, r.found) for r in L.window_snapshots(rows, "2 minutes", every="1 minute").collect()]
+    assert sorted(found) == [(1, "a"), (2, "a"), (2, "b"), (3, "b")]
+    counts = [(r.window_start.minute, r.lines) for r in L.window_counts(rows, "2 minutes", every="1 minute").collect()]
+    assert sorted(counts) == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_latest_version_reader(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     from shopcast.streaming.runs import write_version
@@ -168,7 +178,8 @@ def test_live_delivery_over_arrivals_equals_batch(spark, sf001):
         LD.start_live_delivery(stream, blocks, names, bookings, f"{work}/out", f"{work}/ck", shapes=shapes,
                                trigger={"availableNow": True}).awaitTermination()
     for report, batch in (("campaign_delivery", P.campaign_delivery), ("state_coverage", P.state_coverage),
-                          ("delivery_totals", P.delivery_totals), ("state_features", P.state_features)):
+                          ("delivery_totals", P.delivery_totals), ("state_features", P.state_features),
+                          ("delivery_report", P.delivery_report)):
         live = read_latest_version(spark, f"{work}/out/{report}")
         assert norm_rows(live.collect()) == norm_rows(batch(spark, sf001).collect()), report
     assert spark.read.text(f"{work}/out/document").count() >= 1
