@@ -3,7 +3,8 @@
 The filter holds each n-gram of the corpus once for every doubling of its count, so repeated membership probes
 read back the count to within a factor of two. Counting is spread over shards by the n-gram's hash, where each
 batch of texts appears once with its own totals, so a frequent word is no larger a load than a rare one. A shard
-builds its slice of the filter, whose full size is fixed; workers get the whole filter and score texts alone.
+builds its slice of the filter, as large as its n-grams need for a fixed rate of false hits. Workers get a small
+filter whole and score texts alone; the n-grams of texts are sent to the slices of a large one.
 
 The exact unigram score is worked out in the shards as well: they know the exact counts and send back, for each
 batch of texts, what their words add to every text.
@@ -11,7 +12,8 @@ batch of texts, what their words add to every text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 
 from shopcast.llm.corpus import BASE, documents, flat_text, id_and_text, mixed, small_batches, words
 
-FILTER_BYTES = 64 << 20  # of the whole filter; 2**29 bits keep 90 million n-grams at 6 % false hits
+FILTER_BYTES = 128 << 20  # of the largest filter that each worker gets whole
+PROBES = 8  # for each n-gram and level; one in 2**PROBES unseen n-grams reads as seen
 CONTEXT_WEIGHT = 20.0  # how many sightings of a context count as much as the word's overall frequency
 END = np.uint64(0x5851F42D4C957F2D)  # the token that ends each text and stands before its first word
 MOST_LEVELS = 60
@@ -57,31 +60,41 @@ class Slice:
         self.bits, self.probes = bits, probes
 
     @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray, size: int) -> Slice:
+    def of(cls, grams: np.ndarray, counts: np.ndarray, size: int | None = None) -> Slice:
+        """A slice of ``size`` bytes, or of as many as keep false hits at one in 2**PROBES."""
         levels = np.floor(np.log2(counts)).astype(np.int64) + 1
-        entries = int(levels.sum())
-        out = cls(np.zeros(size, np.uint8), int(np.clip(round(0.69 * 8 * size / max(entries, 1)), 1, 6)))
+        entries = max(int(levels.sum()), 1)
+        size = size or int(entries * PROBES / np.log(2) / 8) + 8
+        out = cls(np.zeros(size, np.uint8), int(np.clip(round(np.log(2) * 8 * size / entries), 1, PROBES)))
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for at in out.places(grams[levels >= level], level):
+            held = grams[levels >= level]
+            for probe in range(out.probes):
+                at = out.places(held, level, probe)
                 np.bitwise_or.at(out.bits, at >> np.uint64(3), (1 << (at & np.uint64(7)).astype(np.uint8)).astype(np.uint8))
         return out
 
-    def places(self, grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        for probe in range(self.probes):
-            yield mixed(grams + np.uint64((level * 64 + probe) * int(BASE) % 2**64)) % np.uint64(8 * len(self.bits))
+    def places(self, grams: np.ndarray, level: int, probe: int) -> np.ndarray:
+        return mixed(grams + np.uint64((level * 64 + probe) * int(BASE) % 2**64)) % np.uint64(8 * len(self.bits))
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """About how often each gram was seen: 0, 1, or the middle of the range between two powers of two."""
-        levels, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """How many doublings of each gram's count the slice holds."""
+        levels, left = np.zeros(len(grams), np.uint8), np.arange(len(grams))
         for level in range(1, MOST_LEVELS):
-            hit = np.ones(len(left), bool)
-            for at in self.places(grams[left], level):
-                hit &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[hit]
+            for probe in range(self.probes):
+                at = self.places(grams[left], level, probe)
+                left = left[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
             if not len(left):
                 break
             levels[left] = level
-        return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1) - 0.5, levels)
+        return levels
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        return level_counts(self.levels(grams))
+
+
+def level_counts(levels: np.ndarray) -> np.ndarray:
+    """About how often a gram was seen: 0, 1, or the middle of the range between two powers of two."""
+    return np.where(levels > 1, 1.5 * 2.0 ** (levels.astype(np.int64) - 1) - 0.5, levels)
 
 
 def filter_counts(slices: list[Slice], grams: np.ndarray) -> np.ndarray:
@@ -121,7 +134,7 @@ def split_counts(source: DataFrame, shards: int) -> DataFrame:
     return source.mapInArrow(run, f"shard int, batch long, ids array<{id_type}>, texts int, " + ", ".join(f"p{i} binary" for i in range(7)))
 
 
-def shard_results(rows: DataFrame, shards: int, filter_bytes: int) -> DataFrame:
+def shard_results(rows: DataFrame, shards: int) -> DataFrame:
     """From each shard: what its words add to the texts of every batch, and one row with its slice of the filter and its totals."""
     kinds = (np.uint64, np.uint32, np.uint16, np.uint16, np.uint32, np.uint64, np.uint32)
 
@@ -143,7 +156,7 @@ def shard_results(rows: DataFrame, shards: int, filter_bytes: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([{"batch": row["batch"], "ids": row["ids"], "payload": np.stack([added, known]).tobytes()}], schema=schema(batch))
             grams, gram_counts, _ = add_up(np.concatenate([r["parts"][5] for r in own]), np.concatenate([r["parts"][6] for r in own]))
             learned = counts > 0
-            part = Slice.of(np.concatenate([distinct[learned], grams]), np.concatenate([counts[learned], gram_counts]), filter_bytes // shards)
+            part = Slice.of(np.concatenate([distinct[learned], grams]), np.concatenate([counts[learned], gram_counts]))
             last = {"shard": shard, "payload": part.bits.tobytes(), "probes": part.probes, "distinct": int(learned.sum()), "total": int(counts.sum())}
             yield pa.RecordBatch.from_pylist([last], schema=schema(batch))
 
@@ -169,39 +182,106 @@ def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids[name], pa.array(added), pa.array(known.astype(np.int64))], ["doc_id", "added", "n_known"])
 
 
+@dataclass
+class Model:
+    """Scores texts by the counts of their n-grams."""
+
+    total: int  # tokens learned from
+    distinct: int
+
+    def scored(self, ids: pa.Array, texts: pa.Array, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+        """(doc_id, n_tokens, score); ``counts_of`` gives the counts of the batch's distinct n-grams in order."""
+        unigrams, bigrams, sizes = tokens(texts)
+        grams, place = np.unique(np.concatenate([unigrams, bigrams]), return_inverse=True)
+        seen, together = np.split(counts_of(grams)[place], 2)
+        before = np.roll(seen, 1)  # the last token is an end, as is the one before the first
+        together = np.minimum(together, np.minimum(before, seen))
+        alone = np.minimum((seen + 1) / (self.total + self.distinct + 1), 1)
+        chance = (together + CONTEXT_WEIGHT * alone) / (before + CONTEXT_WEIGHT)
+        scores = np.add.reduceat(np.log10(chance), np.cumsum(sizes) - sizes)
+        return pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(scores)], ["doc_id", "n_tokens", "score"])
+
+
+def scored_by_all(source: DataFrame, slices: DataFrame, shards: int, model: Model) -> DataFrame:
+    """Scores from a filter that each worker gets whole."""
+    held = {r.shard: (bytes(r.payload), r.probes) for r in slices.collect()}
+    shared = source.sparkSession.sparkContext.broadcast([held.get(s, (bytes(8), 1)) for s in range(shards)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [Slice(np.frombuffer(bits, np.uint8), probes) for bits, probes in shared.value]
+        for batch in small_batches(batches):
+            yield model.scored(batch.column(0), batch.column(1), lambda grams: filter_counts(parts, grams))
+
+    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, n_tokens long, score double")
+
+
+def scored_in_shards(source: DataFrame, slices: DataFrame, shards: int, model: Model) -> DataFrame:
+    """The same scores from a filter of any size: the n-grams of each batch of texts visit the slices."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(small_batches(batches)):
+            grams = np.unique(np.concatenate(tokens(batch.column(1))[:2]))
+            borders = shard_borders(grams, shards)
+            home = (TaskContext.get().partitionId() + number) % shards  # the texts travel with one of the rows
+            held = pa.array(np.where(np.arange(shards + 1) > home, batch.num_rows, 0), pa.int32())
+            columns = [
+                pa.array(range(shards), pa.int64()),
+                pa.array([TaskContext.get().partitionId() << 32 | number] * shards, pa.int64()),
+                pa.array([0] * shards, pa.int64()),
+                pa.array([grams[a:b].tobytes() for a, b in zip(borders, borders[1:])], pa.binary()),
+                *(pa.ListArray.from_arrays(held, batch.column(i)) for i in (0, 1)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "batch", "probes", "payload", "ids", "texts"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            levels = []
+            for name, probes, payload in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
+                if name < 0:
+                    part = Slice(np.frombuffer(payload.as_buffer(), np.uint8), probes)
+                levels.append(b"" if name < 0 else part.levels(np.frombuffer(payload.as_buffer(), np.uint64)).tobytes())
+            columns = [batch.column(0), batch.column(1), pa.array(levels, pa.binary()), batch.column(4), batch.column(5)]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "batch", "levels", "ids", "texts"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = []
+        for batch in batches:
+            for i, part in enumerate(batch.column(2)):
+                levels.append(part.as_py())
+                if len(batch.column(3)[i]):
+                    ids, texts = batch.column(3)[i].values, batch.column(4)[i].values
+                if len(levels) == shards:
+                    counts = level_counts(np.frombuffer(b"".join(levels), np.uint8))
+                    yield model.scored(ids, texts, lambda _: counts)
+                    levels = []
+
+    id_type = source.schema["doc_id"].dataType.simpleString()
+    carried = f"ids array<{id_type}>, texts array<string>"
+    asked = source.mapInArrow(ask, f"shard long, batch long, probes long, payload binary, {carried}")
+    parts = slices.select("shard", F.lit(-1).cast("long").alias("batch"), "probes", "payload", F.lit(None).cast(f"array<{id_type}>").alias("ids"), F.lit(None).cast("array<string>").alias("texts"))
+    dealt = parts.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "batch")  # a slice comes before its questions
+    answers = dealt.mapInArrow(answer, f"shard long, batch long, levels binary, {carried}").filter("batch >= 0")
+    return answers.repartition(shards, "batch").sortWithinPartitions("batch", "shard").mapInArrow(finish, f"doc_id {id_type}, n_tokens long, score double")
+
+
 def score(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text", filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row.
 
     The model learns from the rows for which ``learned`` holds. ``base_score`` is exact: the log10 probability by
-    add-one smoothed word frequencies. ``score`` also looks at the word before, with counts from the filter. A missing
-    or empty text is its end token alone. Ids are taken to be unique; a repeated row comes out as often as it is there.
+    add-one smoothed word frequencies. ``score`` also looks at the word before, with counts from the filter. A filter
+    of over ``filter_bytes`` stays in its shards, with the same scores. A missing or empty text is its end token alone. Ids are taken to be unique; a repeated row comes out as often as it is there.
     """
-    spark = docs.sparkSession
-    shards = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     source = id_and_text(docs, id_col, text_col)
     marked = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
-    results = shard_results(split_counts(marked, shards), shards, filter_bytes).checkpoint()
-    slices = {r.shard: r for r in results.filter("shard IS NOT NULL").collect()}  # filter_bytes in all
-    total, distinct = sum(r.total for r in slices.values()), sum(r.distinct for r in slices.values())
+    results = shard_results(split_counts(marked, shards), shards).checkpoint()
+    slices = results.filter("shard IS NOT NULL")
+    sizes = slices.select("total", "distinct", F.length("payload").alias("size")).collect()  # a row for each shard
+    total, distinct = sum(r.total for r in sizes), sum(r.distinct for r in sizes)
     id_type = source.schema["doc_id"].dataType.simpleString()
     exact = results.filter("shard IS NULL").select("batch", "ids", "payload").repartition(shards, "batch").mapInArrow(summed, f"doc_id {id_type}, added double, n_known long")
-    shared = spark.sparkContext.broadcast([(bytes(slices[s].payload), slices[s].probes) if s in slices else (bytes(8), 1) for s in range(shards)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [Slice(np.frombuffer(bits, np.uint8), probes) for bits, probes in shared.value]
-        for batch in small_batches(batches):
-            unigrams, bigrams, sizes = tokens(batch.column(1))
-            distinct_words, word = np.unique(unigrams, return_inverse=True)
-            pairs, pair = np.unique(bigrams, return_inverse=True)
-            seen = filter_counts(parts, distinct_words)[word]
-            before = np.concatenate([filter_counts(parts, np.array([END])), seen[:-1]])
-            together = np.minimum(filter_counts(parts, pairs)[pair], np.minimum(before, seen))
-            alone = np.minimum((seen + 1) / (total + distinct + 1), 1)
-            chance = (together + CONTEXT_WEIGHT * alone) / (before + CONTEXT_WEIGHT)
-            scores = np.add.reduceat(np.log10(chance), np.cumsum(sizes) - sizes)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(scores)], ["doc_id", "n_tokens", "score"])
-
-    scored = source.mapInArrow(run, f"doc_id {id_type}, n_tokens long, score double")
+    scores = scored_by_all if sum(r.size for r in sizes) <= filter_bytes else scored_in_shards
+    scored = scores(source, slices, shards, Model(total, distinct))
     exact = exact.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
     base = F.col("added") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return scored.join(exact, F.col("doc_id").eqNullSafe(F.col("id"))).select(

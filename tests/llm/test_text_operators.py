@@ -161,6 +161,18 @@ def test_language_model_base_is_exact_and_context_helps(docs, nothing):
     assert language_model.score(nothing, F.lit(True), filter_bytes=1 << 20).count() == 0
 
 
+def test_scores_do_not_depend_on_where_the_filter_is(docs):
+    whole, in_shards = ({r.doc_id: r.score for r in language_model.score(docs, F.col("doc_id") % 3 != 0, filter_bytes=n).collect()} for n in (1 << 20, 256))
+    assert len(whole) == len(TEXTS)
+    assert in_shards == pytest.approx(whole)
+
+
+def test_filter_grows_with_what_it_holds():
+    for n in (1000, 100_000):
+        part = language_model.Slice.of(mixed(np.arange(n)), np.ones(n, np.int64))
+        assert np.mean(part.counts(mixed(np.arange(n, 2 * n))) > 0) < 2 / 2**language_model.PROBES
+
+
 def test_filter_reads_counts_back_within_a_factor_of_two():
     grams = mixed(np.arange(1, 2001))
     counts = np.arange(1, 2001) % 50 + 1
