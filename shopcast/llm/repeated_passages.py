@@ -32,45 +32,59 @@ REPEATED, OPEN = 1, 2  # what is known of a suffix: its stretch stands elsewhere
 PREFIX = np.uint64(0xFFFFFFFF00000000)
 
 
+def in_order(keys: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Places of the keys by size, equal ones by their rest."""
+    order = np.argsort(keys, kind="stable")
+    same = keys[order][1:] == keys[order][:-1]
+    if (same & (rest[order][1:] < rest[order][:-1])).any():
+        order = np.lexsort((rest, keys))
+    return order
+
+
 class Family:
     """Sorted arrays of suffix keys in levels of growing size.
 
-    The upper half of a key stands for the suffix's first bytes, the lower for all that is compared. ``flags`` tells
-    of each suffix, by its number, what the scans have found.
+    The upper half of a key stands for the suffix's first bytes; the lower and a ``rest`` of 32 more bits stand for all
+    that is compared. ``flags`` tells of each suffix, by its number, what the scans have found.
     """
 
     def __init__(self, size: int):
         self.flags, self.copy = np.zeros(size, np.uint8), np.zeros(size, bool)
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.size = 0
 
-    def add(self, keys: np.ndarray) -> None:
-        order = np.argsort(keys, kind="stable")
-        new = keys[order], order + self.size
+    def add(self, keys: np.ndarray, rest: np.ndarray) -> None:
+        order = in_order(keys, rest)
+        new = keys[order], rest[order], order + self.size
         self.size += len(keys)
-        same = new[0][1:] == new[0][:-1]
-        self.flags[new[1][1:][same]] |= REPEATED
-        self.flags[new[1][:-1][same]] |= REPEATED
-        self.copy[new[1][1:][same]] = True
+        same = (new[0][1:] == new[0][:-1]) & (new[1][1:] == new[1][:-1])
+        self.flags[new[2][1:][same]] |= REPEATED
+        self.flags[new[2][:-1][same]] |= REPEATED
+        self.copy[new[2][1:][same]] = True
         self.scan(new, new)
         for level in self.levels:
-            self.copy[new[1][self.scan(new, level)]] = True
+            self.copy[new[2][self.scan(new, level)]] = True
             self.scan(level, new)
         self.levels.append(new)
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
             a, b = self.levels.pop(), self.levels.pop()
-            keys = np.concatenate([b[0], a[0]])
-            order = np.argsort(keys, kind="stable")
-            self.levels.append((keys[order], np.concatenate([b[1], a[1]])[order]))
-
-    def scan(self, here: tuple[np.ndarray, np.ndarray], there: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """Flag what of ``here`` has matches in ``there``; returns where whole keys match."""
-        keys = there[0]
-        equal = np.searchsorted(keys, here[0], "right") - np.searchsorted(keys, here[0])
+            keys, rest, numbers = (np.concatenate(x) for x in zip(b, a))
+            order = in_order(keys, rest)
+            self.levels.append((keys[order], rest[order], numbers[order]))
+
+    def scan(self, here: tuple[np.ndarray, np.ndarray, np.ndarray], there: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        """Flag what of ``here`` has matches in ``there``; returns where whole keys and their rests match."""
+        keys, rest, _ = there
+        first, end = np.searchsorted(keys, here[0]), np.searchsorted(keys, here[0], "right")
+        equal = end - first
+        met = np.flatnonzero(equal)
+        for i in met[(rest[first[met]] != here[1][met]) | (rest[end[met] - 1] != here[1][met])].tolist():
+            own = rest[first[i] : end[i]]
+            equal[i] = np.searchsorted(own, here[1][i], "right") - np.searchsorted(own, here[1][i])
         alike = np.searchsorted(keys, here[0] | ~PREFIX, "right") - np.searchsorted(keys, here[0] & PREFIX)
         if here is not there:
-            self.flags[here[1][equal > 0]] |= REPEATED
-        self.flags[here[1][alike > equal]] |= OPEN
+            self.flags[here[2][equal > 0]] |= REPEATED
+        self.flags[here[2][alike > equal]] |= OPEN
         return equal > 0
 
     def found(self) -> np.ndarray:
@@ -78,19 +92,19 @@ class Family:
         return np.where(self.copy, self.flags & REPEATED, self.flags)
 
 
-def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], shards: int) -> DataFrame:
+def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]], shards: int) -> DataFrame:
     """(doc_id, flags): what the family finds of each row's keys, a byte each; rows without any find are left out.
 
-    ``keys_of`` gives the keys of a batch of rows and the number of keys of each row.
+    ``keys_of`` gives the keys of a batch of rows, their rests and the number of keys of each row.
     """
     id_field = rows.schema["doc_id"].dataType.simpleString()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(small_batches(batches, BATCH_BYTES)):
-            keys, sizes = keys_of(batch)
-            order = np.argsort(keys, kind="stable")
+            keys, rest, sizes = keys_of(batch)
+            order = in_order(keys, rest)
             surplus = np.zeros(len(keys), bool)  # a key's third and later places here repeat for certain
-            surplus[2:] = keys[order][2:] == keys[order][:-2]
+            surplus[2:] = (keys[order][2:] == keys[order][:-2]) & (rest[order][2:] == rest[order][:-2])
             settled, order = order[surplus], order[~surplus]
             shard = (keys[order] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
             borders = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
@@ -107,9 +121,9 @@ def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndar
                 ids,  # with a batch's first row only
                 pa.array([sizes.astype(np.uint32).tobytes() if i == 0 else b"" for i in range(len(full))], pa.binary()),
                 pa.array([p.astype(np.uint32).tobytes() for p in places], pa.binary()),
-                pa.array([b"" if p is settled else keys[p].tobytes() for p in places], pa.binary()),
+                *(pa.array([b"" if p is settled else x[p].tobytes() for p in places], pa.binary()) for x in (keys, rest)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["shard", "batch", "ids", "sizes", "places", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "batch", "ids", "sizes", "places", "keys", "rest"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = [b for b in batches if b.num_rows]
@@ -118,8 +132,8 @@ def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndar
         table = pa.Table.from_batches(table)
         keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table["keys"]]
         family = Family(sum(map(len, keys)))
-        for own in keys:
-            family.add(own)
+        for own, rest in zip(keys, table["rest"]):
+            family.add(own, np.frombuffer(rest.as_buffer(), np.uint32))
         flags, borders = family.found(), np.cumsum([0, *map(len, keys)])
         certain = [bytes([REPEATED]) * (len(p.as_buffer()) // 4) for p in table["places"]]
         found = pa.array([flags[a:b].tobytes() if a < b else c for a, b, c in zip(borders, borders[1:], certain)], pa.binary())
@@ -142,7 +156,7 @@ def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndar
             yield pa.RecordBatch.from_arrays([ids, pa.array([f for _, f in own], pa.binary())], ["doc_id", "flags"])
 
     common = f"batch long, ids array<{id_field}>, sizes binary, places binary"
-    dealt = rows.mapInArrow(split, f"shard int, {common}, keys binary").repartition(shards, "shard")
+    dealt = rows.mapInArrow(split, f"shard int, {common}, keys binary, rest binary").repartition(shards, "shard")
     found = dealt.mapInArrow(search, f"{common}, flags binary").repartition(shards, "batch")
     return found.mapInArrow(regroup, f"doc_id {id_field}, flags binary").dropDuplicates(["doc_id"])
 
@@ -215,16 +229,16 @@ def remove(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_c
     source = id_and_text(docs, id_col, text_col)
     id_type = source.schema["doc_id"].dataType.simpleString()
 
-    def stretch_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def stretch_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = stretches(batch.column(1), length)
         whole = found.hashes.of(found.first, found.last + length)
-        return mixed(found.marks) & PREFIX | whole >> np.uint64(32), found.sizes
+        return mixed(found.marks) & PREFIX | whole >> np.uint64(32), whole.astype(np.uint32), found.sizes
 
-    def window_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def window_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = stretches(batch.column(1), length)
         starts = open_windows(found, row_flags(batch.column(2), found.sizes))
         borders = flat_text(batch.column(1))[1]
-        return found.hashes.of(starts, starts + length), np.diff(np.searchsorted(starts, borders))
+        return found.hashes.of(starts, starts + length), np.zeros(len(starts), np.uint32), np.diff(np.searchsorted(starts, borders))
 
     def cut(last: bool) -> Callable:
         """Cut out what is known to repeat. Until the ``last`` time, texts with open windows are passed on whole."""

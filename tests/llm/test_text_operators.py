@@ -145,6 +145,13 @@ def test_removed_passages_equal_all_windows(docs, nothing):
     assert repeated_passages.remove(nothing).count() == 0
 
 
+def test_texts_with_half_a_hash_in_common_are_kept(spark):
+    passage = " ".join(f"{i * i} is the square of {i}," for i in range(10, 40))[:192]
+    texts = [f"{passage}{i:08d}" for i in (185743, 18200)]  # the upper halves of their hashes are equal
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in repeated_passages.remove(rows, 200).collect()] == [0, 0]
+
+
 def test_language_model_base_is_exact_and_context_helps(docs, nothing):
     counts = Counter(w for i, t in enumerate(TEXTS) if i % 3 for w in [*words(t), "\n"])
     total = sum(counts.values())
