@@ -5,7 +5,8 @@ as the template, so that any statement lies whole in one window. A statement wit
 80 % of a template's word shingles makes up at least a third of its window's set;
 with ``BANDS`` bands of one minimum hash each, the window then shares a band with
 the template with a probability above 99.99 %. Every such pair is checked exactly:
-the share of the template's shingles that the document holds there.
+the share of the template's shingles that the document holds there. A template of
+few words is a single shingle, looked up as it is.
 """
 
 from __future__ import annotations
@@ -28,15 +29,19 @@ from shopcast.llm.corpus import (
     words,
 )
 
-SHINGLE = 5
+SHINGLE = 5  # words; shorter templates are one shingle of all their words
 CONTAINED = 0.8
 BANDS = 24
 
 # The notices that texts carry to state their license.
 TEMPLATES = {
+    "all-rights-reserved": "All rights reserved",
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "mit": "Released under the MIT License",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
+    "cc-by-4.0": "Licensed under CC BY 4.0",
+    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0",
+    "cc0-1.0": "CC0 1.0 Universal",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
     "apache-2.0-notice": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at""",
@@ -46,15 +51,17 @@ TEMPLATES = {
         provided that the following conditions are met""",
     "gpl-notice": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation""",
+    "lgpl-notice": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "mpl-2.0-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-4.0-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-sa-4.0-notice": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc0-notice": "has waived all copyright and related or neighboring rights to",
 }
 
 
-def text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles over a batch of texts and the borders of its rows' words; letters and digits make words."""
-    data, borders = flat_text(texts)
-    hashes, first_words = words(data, borders, NO_ALPHANUMERIC)
-    return shingles(hashes, SHINGLE), first_words
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a batch of texts and the borders of its rows; letters and digits make words."""
+    return words(*flat_text(texts), NO_ALPHANUMERIC)
 
 
 class Templates:
@@ -62,16 +69,26 @@ class Templates:
 
     def __init__(self, templates: dict[str, str]):
         self.names = sorted(templates)
-        self.sets = [np.unique(text_shingles(pa.array([templates[n]]))[0]) for n in self.names]
-        if any(not len(s) for s in self.sets):
-            raise ValueError(f"a template needs {SHINGLE} words at least")
+        hashes = [text_words(pa.array([templates[n]]))[0] for n in self.names]
+        if any(not len(h) for h in hashes):
+            raise ValueError("a template needs a word at least")
+        self.lengths = [min(SHINGLE, len(h)) for h in hashes]
+        self.sets = [np.unique(shingles(h, n)) for h, n in zip(hashes, self.lengths)]
         self.seeds = powers(BASE, BANDS + 1)[1:]
         self.by_size: dict[int, list[int]] = {}
         for i, s in enumerate(self.sets):
-            self.by_size.setdefault(1 << (len(s) - 1).bit_length(), []).append(i)
+            if len(s) > 1:
+                self.by_size.setdefault(1 << (len(s) - 1).bit_length(), []).append(i)
 
-    def candidates(self, found: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(template, first shingle, end) of each window that shares a band with a template."""
+    def candidates(self, found: dict[int, np.ndarray]) -> Iterator[tuple[int, int, int]]:
+        """(template, first shingle, end) of each window that shares a band with a template, and of each single shingle.
+
+        ``found`` has the shingles of the texts by their length.
+        """
+        for i, s in enumerate(self.sets):
+            if len(s) == 1:
+                yield from ((i, at, at + 1) for at in np.flatnonzero(found[self.lengths[i]] == s[0]).tolist())
+        found = found[SHINGLE]
         for size in sorted(self.by_size):
             starts = np.arange(0, len(found), size)
             pairs = set()
@@ -97,12 +114,14 @@ def scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Templates(templates)
         for batch in small_batches(batches):
-            found, first_words = text_shingles(batch.column(1))
+            hashes, first_words = text_words(batch.column(1))
+            by_length = {n: shingles(hashes, n) for n in {SHINGLE, *known.lengths}}
             best: dict[tuple[int, int], tuple[float, int]] = {}
-            for i, first, end in known.candidates(found):
+            for i, first, end in known.candidates(by_length):
+                found = by_length[known.lengths[i]]
                 at = first + np.flatnonzero(np.isin(found[first:end], known.sets[i]))
                 rows = np.searchsorted(first_words, at, "right") - 1
-                within = at + SHINGLE <= first_words[rows + 1]  # not over the border of two rows
+                within = at + known.lengths[i] <= first_words[rows + 1]  # not over the border of two rows
                 at, rows = at[within], rows[within]
                 for row in np.unique(rows).tolist():
                     here = at[rows == row]

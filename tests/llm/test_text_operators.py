@@ -239,3 +239,10 @@ def test_license_statements(spark, docs, nothing):
     assert {(r.doc_id, r.license, r.contained, r.first_word) for r in found} == {(0, "mit", 1.0, 40), (1, "mit-notice", 1.0, 0)}
     assert licenses.scan(docs).count() == licenses.scan(nothing).count() == 0
 
+
+def test_every_notice_is_found_at_the_end_of_a_text(spark):
+    texts = [(name, "some words before it. " * 9 + notice + ".") for name, notice in licenses.TEMPLATES.items()]
+    found = {(r.doc_id, r.license) for r in licenses.scan(spark.createDataFrame(texts, "doc_id string, text string")).collect()}
+    assert {(name, name) for name in licenses.TEMPLATES} <= found
+    assert ("all-rights-reserved", "all-rights-reserved") in found
+    assert {name for name, license in found if license == "gpl-notice"} == {"gpl-notice"}
