@@ -1,10 +1,10 @@
 """License statements inside documents.
 
-A text is read in overlapping windows, per size class of template twice as long
-as the template, so that any statement lies whole in one window. A statement with
-80 % of a template's word shingles makes up at least a third of its window's set;
-with ``BANDS`` bands of one minimum hash each, the window then shares a band with
-the template with a probability above 99.99 %. Every such pair is checked exactly:
+A text is read in overlapping windows, per size class of template at least twice
+as long as the template, so that any statement lies whole in one window. Window and
+template are compared in bands of one minimum hash each. A template gets as many
+bands as it takes to meet a statement with 80 % of its word shingles, whichever they
+are, with a probability above 99.99 %. Every such pair is checked exactly:
 the share of the template's shingles that the document holds there. A template of
 few words is a single shingle, looked up as it is.
 """
@@ -31,7 +31,8 @@ from shopcast.llm.corpus import (
 
 SHINGLE = 5  # words; shorter templates are one shingle of all their words
 CONTAINED = 0.8
-BANDS = 24
+MISSED = 1e-4  # of the statements with just that share of a template
+MOST_BANDS = 1024
 
 # The notices that texts carry to state their license.
 TEMPLATES = {
@@ -64,6 +65,20 @@ def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words(*flat_text(texts), NO_ALPHANUMERIC)
 
 
+def bands_needed(own: np.ndarray, seeds: np.ndarray, size: int) -> int:
+    """Bands for a template's shingles in windows of two blocks of ``size``.
+
+    A band fails if its lowest shingle is missing from the statement or another one in the window is lower.
+    """
+    kept = int(np.ceil(CONTAINED * len(own)))
+    scrambled = own * seeds[:, None]
+    lower = -np.expm1((2 * size - kept) * np.log1p(-(scrambled.min(1) / 2.0**64)))  # probability
+    gain = np.zeros(scrambled.shape)
+    gain[np.arange(len(seeds)), scrambled.argmin(1)] = -np.log(np.maximum(lower, 1e-300))
+    without_best = np.sort(np.cumsum(gain, axis=0), axis=1)[:, :kept].sum(1)
+    return min(len(seeds), int(np.searchsorted(without_best, -np.log(MISSED))) + 1)
+
+
 class Templates:
     """The templates' shingle sets and, per window size, their minimum hashes by band."""
 
@@ -74,12 +89,14 @@ class Templates:
             raise ValueError("a template needs a word at least")
         self.lengths = [min(SHINGLE, len(h)) for h in hashes]
         self.sets = [np.unique(shingles(h, n)) for h, n in zip(hashes, self.lengths)]
-        self.seeds = powers(BASE, BANDS + 1)[1:]
+        self.seeds = powers(BASE, MOST_BANDS + 1)[1:]
         self.by_size: dict[int, list[int]] = {}
         for i, s in enumerate(self.sets):
             if len(s) > 1:
                 self.by_size.setdefault(1 << (len(s) - 1).bit_length(), []).append(i)
 
+        self.bands = {i: bands_needed(self.sets[i], self.seeds, size) for size, own in self.by_size.items() for i in own}
+
     def candidates(self, found: dict[int, np.ndarray]) -> Iterator[tuple[int, int, int]]:
         """(template, first shingle, end) of each window that shares a band with a template, and of each single shingle.
 
@@ -92,11 +109,11 @@ class Templates:
         for size in sorted(self.by_size):
             starts = np.arange(0, len(found), size)
             pairs = set()
-            for seed in self.seeds:
+            for band, seed in enumerate(self.seeds[: max(self.bands[i] for i in self.by_size[size])]):
                 blocks = np.minimum.reduceat(found * seed, starts)
                 windows = blocks.copy()
                 windows[:-1] = np.minimum(blocks[:-1], blocks[1:])
-                for i in self.by_size[size]:
+                for i in (i for i in self.by_size[size] if band < self.bands[i]):
                     pairs.update((i, w) for w in np.flatnonzero(windows == (self.sets[i] * seed).min()).tolist())
             for i, w in sorted(pairs):
                 yield i, w * size, min(len(found), (w + 2) * size)

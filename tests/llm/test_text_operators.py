@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -246,3 +247,17 @@ def test_every_notice_is_found_at_the_end_of_a_text(spark):
     assert {(name, name) for name in licenses.TEMPLATES} <= found
     assert ("all-rights-reserved", "all-rights-reserved") in found
     assert {name for name, license in found if license == "gpl-notice"} == {"gpl-notice"}
+
+
+def test_shortened_notices_are_not_missed(spark):
+    pick = random.Random(5)
+    notice = licenses.TEMPLATES["cc0-notice"].split()[:-1]  # 5 of 6 shingles
+    texts = [" ".join([*(f"w{pick.randrange(10**6)}" for _ in range(40)), *notice, *(f"w{pick.randrange(10**6)}" for _ in range(40))]) for _ in range(40_000)]
+    known, missed = licenses.Templates(licenses.TEMPLATES), 0
+    for first in range(0, len(texts), 10_000):
+        hashes, rows = licenses.text_words(pa.array(texts[first : first + 10_000]))
+        found = {n: licenses.shingles(hashes, n) for n in {licenses.SHINGLE, *known.lengths}}
+        spans = [(a, b) for i, a, b in known.candidates(found) if known.names[i] == "cc0-notice"]
+        whole = {int(r) for a, b in spans for r in [np.searchsorted(rows, (a + b) // 2, "right") - 1] if a <= rows[r] + 40 and rows[r] + 45 <= b}
+        missed += 10_000 - len(whole)
+    assert missed <= 4  # one in 10,000
