@@ -3,7 +3,8 @@
 A seed reads the words of a short window through a fixed mask that ignores some
 positions, so that a passage with single words replaced still shares seeds with
 its benchmark item. Documents and items that meet in a seed are laid over each
-other there and compared word by word. DataFrame functions do all the work.
+other there and compared word by word. Half of an item counts as a copy, and so
+does a passage of it, however long the item is. DataFrame functions do all the work.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from shopcast.session import checked_broadcast
 from shopcast.sources.tables import table
 
 MASKS = ("11101011", "11010111", "101101101011")  # 1: the word must agree
-COVERED = 0.5  # share of an item's words that must stand in the document at the same distances
+COVERED = 0.5  # share of an item's words that stand in the document at the same distances
+PASSAGE = 13  # words of an item that are a copy whatever their share of it
+REPLACED = 2  # words at most that differ between them
 
 
 def word_hashes(text: Column) -> Column:
@@ -37,13 +40,21 @@ def seeds(rows: DataFrame, key: str) -> DataFrame:
     return windows.select(key, "at", F.explode(F.array(*read)).alias("seed")).filter("seed IS NOT NULL")
 
 
+def holds_passage(same: Column) -> Column:
+    """Whether ``PASSAGE`` of the words agree with ``REPLACED`` others between them at most."""
+    at = F.array_compact(F.transform(same, lambda x, i: F.when(x, i)))
+    lengths = F.zip_with(F.slice(at, PASSAGE, F.size(at)), at, lambda last, first: last - first + 1)
+    return F.coalesce(F.exists(lengths, lambda n: n <= PASSAGE + REPLACED), F.lit(False))
+
+
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
-    """(doc_id, item_id, covered, first_word) for each document that holds a benchmark item.
+    """(doc_id, item_id, covered, first_word) for each document that holds a benchmark item or a passage of one.
 
     ``covered`` is the share of the item's words that the document has from ``first_word`` on, at the item's own
-    distances (0.5 at least; negative ``first_word``: the item's beginning is cut off). A document that repeats an
+    distances (negative ``first_word``: the item's beginning is cut off): 0.5 at least, or less if 13 of them stand
+    together with two replaced words between them at most. A document that repeats an
     item gives one row, the best and then first one. Missing or empty texts and items of fewer words than the
     shortest mask have no seeds and never match. Items with equal ids count as one item with several texts.
     """
@@ -64,7 +75,7 @@ def find_overlaps(
     there = F.slice("words", F.greatest(F.col("first_word"), F.lit(0)) + 1, F.greatest(F.size("item") - skipped, F.lit(0)))
     same = F.zip_with(there, F.slice("item", skipped + 1, F.size("item")), lambda a, b: a.eqNullSafe(b))
     covered = F.size(F.filter(same, lambda x: x)) / F.size("item")
-    found = laid.select("doc_id", "item_id", covered.alias("covered"), "first_word").filter(F.col("covered") >= COVERED)
+    found = laid.filter((covered >= COVERED) | holds_passage(same)).select("doc_id", "item_id", covered.alias("covered"), "first_word")
     best = F.max(F.struct("covered", (-F.col("first_word")).alias("first"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.covered", (-F.col("best.first")).alias("first_word"))
 

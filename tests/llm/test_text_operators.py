@@ -203,6 +203,20 @@ def test_benchmark_items_are_found_with_replaced_words(spark, nothing):
     assert decontamination.find_overlaps(rows, benchmark.limit(0)).count() == 0
 
 
+def test_passages_of_long_benchmark_items_are_found(spark):
+    pick = random.Random(9)
+    some = ["".join(pick.choices("abcdeiou", k=6)) for _ in range(3000)]
+    item = pick.choices(some, k=59)
+    part, few = item[20:45], item[20:31]
+    split = item[:20] + ["put", "in"] + item[20:40] + ["and", "again"] + item[40:]
+    texts = [" ".join(pick.choices(some, k=40) + x + pick.choices(some, k=40)) for x in (part, split, few, [])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = {r.doc_id: r.covered for r in decontamination.find_overlaps(rows, benchmark).collect()}
+    assert found.keys() == {0, 1}
+    assert found[0] == pytest.approx(25 / 59)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     pick = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in pick.normal(size=6)]) for i in range(300)]
