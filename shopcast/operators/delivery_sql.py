@@ -308,3 +308,12 @@ LEFT JOIN (SELECT campaign_name, state, COUNT(*) AS served FROM hits GROUP BY 1,
   ON h.campaign_name = p.campaign_name AND h.state = p.state
 WHERE p.booked > 0
 """
+
+CAMPAIGN_AUDIENCE_OVERLAP_SQL = """
+WITH seen AS (SELECT DISTINCT campaign_name AS c, ip FROM impressions WHERE campaign_name IS NOT NULL AND ip IS NOT NULL),
+reach AS (SELECT c, count(*) AS n FROM seen GROUP BY c)
+SELECT a.c AS campaign_a, b.c AS campaign_b, ra.n AS reach_a, rb.n AS reach_b, count(*) AS shared,
+       count(*) / CAST(least(ra.n, rb.n) AS DOUBLE) AS overlap
+FROM seen a JOIN seen b ON a.ip = b.ip AND a.c < b.c JOIN reach ra ON ra.c = a.c JOIN reach rb ON rb.c = b.c
+GROUP BY 1, 2, 3, 4
+"""

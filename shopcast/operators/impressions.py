@@ -128,6 +128,38 @@ def campaigns_seen(impressions: DataFrame) -> DataFrame:
     return distinct_values(impressions, "campaign_name")
 
 
+PIECE = 64  # campaigns of an audience whose pairs are counted together
+
+
+def campaign_audience_overlap(impressions: DataFrame) -> DataFrame:
+    """For every two campaigns with a common address: how many addresses each reached, how many both did, and that
+    number's share of the smaller reach (``overlap``). ``campaign_a`` comes first in text order.
+
+    Addresses are never compared with each other. Those that saw the same
+    campaigns form one audience, and an audience's pairs are counted once,
+    with its number of addresses. The pairs of an audience that saw very many
+    campaigns are dealt out in pieces, so no task gets them all.
+    """
+    seen = impressions.where(F.col("campaign_name").isNotNull() & F.col("ip").isNotNull()).select("campaign_name", "ip").distinct()
+    reach = seen.groupBy("campaign_name").agg(F.count(F.lit(1)).alias("reach"))
+    audiences = (
+        seen.groupBy("ip").agg(F.sort_array(F.collect_list("campaign_name")).alias("names"))
+        .where(F.size("names") > 1)
+        .groupBy("names").agg(F.count(F.lit(1)).alias("addresses"))
+    )
+    pieces = audiences.select("names", "addresses", F.explode(F.sequence(F.lit(1), F.size("names"), F.lit(PIECE))).alias("start"))
+    firsts = pieces.repartition("names", "start").select(
+        "names", "addresses", "start", F.posexplode(F.slice("names", F.col("start"), F.lit(PIECE))).alias("place", "campaign_a")
+    )
+    after = F.slice("names", F.col("start") + F.col("place") + 1, F.size("names"))
+    pairs = firsts.select("campaign_a", F.explode(after).alias("campaign_b"), "addresses")
+    shared = pairs.groupBy("campaign_a", "campaign_b").agg(F.sum("addresses").alias("shared"))
+    named = lambda side: reach.select(F.col("campaign_name").alias(f"campaign_{side}"), F.col("reach").alias(f"reach_{side}"))
+    both = shared.join(named("a"), "campaign_a").join(named("b"), "campaign_b")
+    overlap = F.col("shared") / F.least("reach_a", "reach_b")
+    return both.select("campaign_a", "campaign_b", "reach_a", "reach_b", "shared", overlap.alias("overlap"))
+
+
 def ip_points(impressions: DataFrame, ip_blocks: DataFrame) -> DataFrame:
     """Impressions per address text with the address's block location (NULL
     when malformed or uncovered)."""

@@ -10,15 +10,22 @@ different questions:
 * :func:`stock_month_pairs` -- every sales month of a product against every
   stock month of it.
 
-None carries stock into the next month and all may go negative. Every report
-aggregates each fact table to (product, month) before any join, so the join
+None of these carries stock into the next month and all may go negative.
+Two accounts do carry it forward:
+
+* :func:`stock_ledger` -- opening stock, units in, units out and closing stock
+  per product and month;
+* :func:`stock_ageing` -- what is left of each month's units when the oldest
+  sell first.
+
+Every report aggregates each fact table to (product, month) before any join, so the join
 inputs are bounded by products x months whatever the number of sale lines or
 lots, and a hot product is collapsed by the map-side combine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.operators.sales import sum_over_products
@@ -139,6 +146,52 @@ def stock_left_by_lot(sale: DataFrame, product: DataFrame, inventory: DataFrame)
     )
 
 
+def monthly_moves(sale: DataFrame, product: DataFrame, inventory: DataFrame) -> DataFrame:
+    """``stocked`` and ``sold`` per product and dated month that has either, 0
+    where there is none. All months of a product share a partition, so what
+    follows per product needs no further shuffle."""
+    none = F.lit(0).cast("long")
+    month = ["product_id", "year", "month"]
+    units_in = units_stocked_by_month(inventory, product).select(*month, "stocked", none.alias("sold"))
+    units_out = units_sold_by_month(sale, product).select(*month, none.alias("stocked"), "sold")
+    moves = units_in.union(units_out).where(F.col("year").isNotNull()).repartition("product_id")
+    return moves.groupBy(*month).agg(F.sum("stocked").alias("stocked"), F.sum("sold").alias("sold"))
+
+
+def stock_ledger(sale: DataFrame, product: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per product and month: opening stock, units stocked and sold, closing stock.
+
+    A month opens with what the product's previous month in the account closed
+    with, its first with 0. Stock may go negative: sales can come before the
+    lots that cover them.
+    """
+    so_far = Window.partitionBy("product_id").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.col("stocked") - F.col("sold")
+    account = monthly_moves(sale, product, inventory).withColumn("closing", F.sum(change).over(so_far))
+    opening = F.col("closing") - change
+    return account.select("product_id", "year", "month", opening.alias("opening"), "stocked", "sold", "closing")
+
+
+def stock_ageing(sale: DataFrame, product: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per product and month with received units: how many of them remain when the oldest are sold first.
+
+    Everything the product ever sold or wrote off (months with negative
+    stock) uses up its units from the oldest month on. With ``before`` units
+    received up to a month and ``taken`` in all, ``before - taken`` of the
+    month's units are left, within 0 and what it received: a running sum
+    settles all months at once.
+    """
+    received = F.greatest("stocked", F.lit(0))
+    whole = Window.partitionBy("product_id")
+    so_far = whole.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    taken = F.sum(F.col("sold") + received - F.col("stocked")).over(whole)
+    months = monthly_moves(sale, product, inventory).select(
+        "product_id", "year", "month", received.alias("received"), (F.sum(received).over(so_far) - taken).alias("_left")
+    )
+    remaining = F.greatest(F.lit(0), F.least("received", "_left"))
+    return months.where("received > 0").select("product_id", "year", "month", "received", remaining.alias("remaining"))
+
+
 # Reference SQL (DuckDB) for the stock reports.
 
 UNITS_SOLD_BY_MONTH_SQL = """
@@ -178,3 +231,36 @@ JOIN inventory i ON i.product_id = p.id
   AND year(i.production_date) = year(s.purchase_date) AND month(i.production_date) = month(s.purchase_date)
 GROUP BY 1, 2, 3, 4, 5, i.inventory
 """
+
+STOCK_LEDGER_SQL = f"""
+WITH months AS (
+  SELECT product_id, year, month, coalesce(b.stocked, 0) AS stocked, coalesce(a.sold, 0) AS sold
+  FROM ({UNITS_SOLD_BY_MONTH_SQL}) a FULL JOIN ({UNITS_STOCKED_BY_MONTH_SQL}) b USING (product_id, year, month)
+  WHERE year IS NOT NULL),
+closed AS (
+  SELECT *, CAST((SELECT SUM(e.stocked - e.sold) FROM months e WHERE e.product_id = m.product_id
+                  AND (e.year, e.month) <= (m.year, m.month)) AS BIGINT) AS closing
+  FROM months m)
+SELECT product_id, year, month,
+       coalesce(lag(closing) OVER (PARTITION BY product_id ORDER BY year, month), 0) AS opening, stocked, sold, closing
+FROM closed
+"""
+
+STOCK_AGEING_SQL = f"""
+WITH lots AS (SELECT * FROM ({UNITS_STOCKED_BY_MONTH_SQL}) WHERE year IS NOT NULL),
+outgoing AS (
+  SELECT product_id, SUM(units) AS taken FROM (
+    SELECT product_id, sold AS units FROM ({UNITS_SOLD_BY_MONTH_SQL}) WHERE year IS NOT NULL
+    UNION ALL SELECT product_id, -stocked FROM lots WHERE stocked < 0)
+  GROUP BY 1),
+older AS (
+  SELECT a.product_id, a.year, a.month, a.stocked AS received,
+         (SELECT coalesce(SUM(b.stocked), 0) FROM lots b WHERE b.product_id = a.product_id AND b.stocked > 0
+            AND (b.year, b.month) < (a.year, a.month)) AS before
+  FROM lots a WHERE a.stocked > 0)
+SELECT product_id, year, month, received,
+       CAST(CASE WHEN coalesce(taken, 0) <= before THEN received
+                 WHEN taken >= before + received THEN 0
+                 ELSE before + received - taken END AS BIGINT) AS remaining
+FROM older LEFT JOIN outgoing USING (product_id)
+"""

@@ -54,6 +54,11 @@ def impression_counts(spark: SparkSession, folder: str) -> DataFrame:
     return I.impression_counts(table(spark, folder, "impressions"))
 
 
+def campaign_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two campaigns, how many viewer addresses saw both."""
+    return I.campaign_audience_overlap(table(spark, folder, "impressions"))
+
+
 def ip_points(spark: SparkSession, folder: str) -> DataFrame:
     """Impressions per address text with the address's block location (NULL when malformed or uncovered)."""
     impressions, blocks = tables(spark, folder, "impressions", "ip_blocks")

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.operators import sales as S
 from shopcast.operators import stock as K
+from shopcast.operators.forecast import expected_units
+from shopcast.plans.warehouse import load_sales
+from shopcast.session import materialize, work_folder
 from shopcast.sources.tables import tables
 
 
@@ -114,11 +117,30 @@ def stock_month_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return K.stock_month_pairs(*_spi(spark, folder))
 
 
+def stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly stock account per product, each month opening with the previous closing."""
+    return K.stock_ledger(*_spi(spark, folder))
+
+
+def stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """What is still unsold of each month's received units when the oldest stock sells first."""
+    return K.stock_ageing(*_spi(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units per product for the coming month, and for the past twelve beside what was sold."""
+    return expected_units(materialize(K.units_sold_by_month(*_sp(spark, folder)), "units_sold"))
+
+
+def sales_warehouse_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load sales into a clean table and a quarantine table under ``target``; returns the rows of both."""
+    return load_sales(spark, *_sp(spark, folder), target or work_folder(spark, "sales_warehouse"))
+
+
 def brand_revenue_partitioned_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rewrite sales partitioned by the sale's brand and report revenue per
     (year, brand) from the partitioned table."""
     from shopcast.plans.warehouse import brand_revenue_partitioned_refresh as refresh
-    from shopcast.session import work_folder
 
     sale, product = _sp(spark, folder)
     return refresh(spark, sale, product, target or work_folder(spark, "sale_by_brand"))
@@ -130,7 +152,6 @@ def brand_revenue_for_brands(spark: SparkSession, folder: str, brands, target: s
     ``target`` names an existing table of sales partitioned by brand; without it one is written first.
     """
     from shopcast.plans.warehouse import brand_revenue_for_brands as for_brands
-    from shopcast.session import work_folder
     from shopcast.sources.partitioned import write_partitioned
 
     sale, product = _sp(spark, folder)

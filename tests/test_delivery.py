@@ -46,6 +46,7 @@ CASES = [
     ("impression_drop_reasons", Q.IMPRESSION_DROP_REASONS_SQL),
     ("read_region_shapes", Q.READ_REGION_SHAPES_SQL),
     ("booking_fill", Q.BOOKING_FILL_SQL),
+    ("campaign_audience_overlap", Q.CAMPAIGN_AUDIENCE_OVERLAP_SQL),
 ]
 
 
@@ -179,3 +180,13 @@ def test_pacing_adds_up_and_follows_the_flight(spark, sf001):
     flights = spark.sql("SELECT * FROM VALUES ('a', DATE'1970-01-01', DATE'1970-01-05'), ('b', DATE'1970-02-01', DATE'1970-02-02'), ('c', DATE'1970-01-02', NULL) AS f(campaign_name, flight_start, flight_end)")
     rows = {r.campaign_name: tuple(r)[2:] for r in D.campaign_pacing(hits, bookings, flights, F.lit(216_000_000_000)).collect()}
     assert rows == {"a": (4, 1, 0.25, 0.5, 0.5), "b": (4, 0, 0.0, 0.0, None), "c": (4, 0, 0.0, None, None), "d": (4, 0, 0.0, None, None)}
+
+
+def test_audiences_larger_than_a_piece(spark):
+    """One address saw 150 campaigns: all their pairs share it, and the work is dealt out in three pieces."""
+    from shopcast.operators import impressions as I
+
+    rows = [(f"c{i:03d}", "1.1.1.1") for i in range(150)] * 2 + [("c000", "2.2.2.2"), ("c149", "2.2.2.2"), ("c149", "3.3.3.3"), (None, "1.1.1.1"), ("c000", None)]
+    got = I.campaign_audience_overlap(spark.createDataFrame(rows, "campaign_name string, ip string")).collect()
+    assert len(got) == 150 * 149 // 2 == len({(r.campaign_a, r.campaign_b) for r in got if r.campaign_a < r.campaign_b})
+    assert {tuple(r) for r in got if r.shared > 1} == {("c000", "c149", 2, 3, 2, 1.0)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from conftest import assert_same_rows
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from shopcast.operators import sales as S
 from shopcast.operators import stock as K
+from shopcast.operators.forecast import expected_units
+from shopcast.operators.sale_checks import SALE_STATUS_SQL
 from shopcast.plans import sales as P
+from shopcast.sources.delimited import SHOP_SCHEMAS
 
 CASES = [
     ("sale_lines", S.SALE_LINES_SQL),
@@ -31,6 +35,9 @@ CASES = [
     ("stock_left_by_lot", K.STOCK_LEFT_BY_LOT_SQL),
     ("stock_month_pairs", K.STOCK_MONTH_PAIRS_SQL),
     ("brand_share_by_month", S.BRAND_SHARE_BY_MONTH_SQL),
+    ("stock_ledger", K.STOCK_LEDGER_SQL),
+    ("stock_ageing", K.STOCK_AGEING_SQL),
+    ("sales_warehouse_load", SALE_STATUS_SQL),
 ]
 
 
@@ -159,3 +166,85 @@ def test_small_overflow_widened(small):
     sale, product, _ = small
     line = S.sale_lines(sale, product).where(F.col("sale_id") == 7).collect()[0]
     assert line.amount == 4_000_000_000
+
+
+def _moves(spark, lots, sales):
+    """One product of price 1 with (month, units) lots and sales of 2015."""
+    date = lambda m: dt.datetime(2015, m, 3)
+    product = spark.createDataFrame([(1, 0, "b", "c", 1, "n", "w")], SHOP_SCHEMAS["product"])
+    inventory = spark.createDataFrame([(i, 0, u, 1, date(m)) for i, (m, u) in enumerate(lots)], SHOP_SCHEMAS["inventory"])
+    sale = spark.createDataFrame([(i, 0, "b", u, 1, date(m)) for i, (m, u) in enumerate(sales)], SHOP_SCHEMAS["sale"])
+    return sale, product, inventory
+
+
+@pytest.mark.parametrize(
+    "lots, sales, remaining",
+    [
+        ([(1, 10), (3, 5), (6, 7)], [(2, 4), (7, 8)], [0, 3, 7]),
+        ([(1, 10), (3, -4), (6, 7)], [(2, 4)], [2, 7]),  # a write-off uses up stock like a sale
+        ([(1, 10), (6, 7)], [(7, 100)], [0, 0]),
+        ([(1, 10), (6, 7)], [(7, -3)], [10, 7]),  # returns never make a month larger than it was
+        ([(1, 10)], [], [10]),
+    ],
+)
+def test_oldest_stock_is_sold_first(spark, lots, sales, remaining):
+    aged = K.stock_ageing(*_moves(spark, lots, sales)).orderBy("month").collect()
+    assert [r.remaining for r in aged] == remaining
+
+
+def test_ledger_carries_stock_over_gaps(spark):
+    rows = K.stock_ledger(*_moves(spark, [(1, 10), (6, 7)], [(2, 12), (6, 1)])).orderBy("month").collect()
+    assert [tuple(r)[2:] for r in rows] == [(1, 0, 10, 0, 10), (2, 10, 0, 12, -2), (6, -2, 7, 1, 4)]
+
+
+def test_stock_laws(spark, sf001):
+    ledger = P.stock_ledger(spark, sf001).toPandas().sort_values(["product_id", "year", "month"])
+    before = ledger.groupby("product_id").closing.shift(fill_value=0)
+    assert (ledger.opening == before).all() and (ledger.closing == ledger.opening + ledger.stocked - ledger.sold).all()
+    totals = ledger.groupby("product_id").agg({"stocked": "sum", "sold": "sum", "closing": "last"})
+    assert (totals.closing == totals.stocked - totals.sold).all()
+    aged = P.stock_ageing(spark, sf001).toPandas().sort_values(["product_id", "year", "month"])
+    touched = aged[aged.remaining < aged.received]
+    older = aged.groupby("product_id").remaining.cumsum() - aged.remaining
+    assert (older[touched.index] == 0).all()
+
+
+def test_forecast_beats_plain_guesses_and_ignores_later_sales(spark, sf001):
+    units = P.units_sold_by_month(spark, sf001).checkpoint()
+    found = expected_units(units).toPandas()
+    found["at"] = found.year * 12 + found.month
+    assert found.forecast.notna().all() and found.groupby("product_id").size().eq(13).all()
+    assert found[found["at"] == found["at"].max()].actual.isna().all()
+    sold = units.where("year IS NOT NULL").toPandas()
+    sold["at"] = sold.year * 12 + sold.month + 1
+    past = found[found.actual.notna()].merge(sold[["product_id", "at", "sold"]], "left", ["product_id", "at"]).fillna({"sold": 0})
+    error = (past.forecast - past.actual).abs().sum()
+    assert error <= 0.95 * past.actual.abs().sum() and error <= 0.95 * (past.sold - past.actual).abs().sum()
+    cut = found["at"].max() - 5
+    changed = units.withColumn("sold", F.when(F.col("year") * 12 + F.col("month") >= int(cut), F.lit(10**6)).otherwise(F.col("sold")))
+    again = expected_units(changed).toPandas()
+    keep = lambda rows: rows[rows.year * 12 + rows.month <= cut].sort_values(["product_id", "year", "month"]).forecast.tolist()
+    assert keep(again) == keep(found)
+
+
+def test_forecast_of_short_and_empty_histories(spark):
+    schema = "product_id long, year int, month int, sold long"
+    rows = [(1, 2015, 12, 4), (1, 2016, 1, 6), (2, 2016, 1, -5), (3, None, None, 9)]
+    found = expected_units(spark.createDataFrame(rows, schema), judged=2).orderBy("product_id", "year", "month").collect()
+    assert [tuple(r) for r in found] == [
+        (1, 2015, 12, 0.0, 4), (1, 2016, 1, 4.0, 6), (1, 2016, 2, 5.0, None),
+        (2, 2015, 12, 0.0, 0), (2, 2016, 1, 0.0, -5), (2, 2016, 2, 0.0, None),
+    ]
+    assert expected_units(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_loaded_sales_survive_a_rerun(spark, odd):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read = lambda: [sorted(map(repr, spark.read.parquet(f"{target}/{name}").collect())) for name in ("clean", "quarantine")]
+    P.sales_warehouse_load(spark, odd, target)
+    once = read()
+    P.sales_warehouse_load(spark, odd, target)
+    assert once == read() and all(once)
+    clean = spark.read.parquet(f"{target}/clean")
+    assert clean.count() == clean.select("id").distinct().count()
+    assert "status" in spark.read.parquet(f"{target}/quarantine").columns
