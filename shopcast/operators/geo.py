@@ -6,6 +6,10 @@ once per address prefix ("bucket") it spans and the join becomes an equi-join
 on the bucket with the range as a residual condition. Blocks never overlap,
 so an address matches at most one block. The block table is broadcast only
 when it is proven small; otherwise both sides shuffle on the bucket.
+
+In that shuffle a bucket with very many rows is split: its rows are dealt out
+over several pieces and its blocks stand in each of them. Malformed addresses
+match no block, so they stay spread as they came.
 """
 
 from __future__ import annotations
@@ -14,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.functions.ipv4 import ipv4_to_long
-from shopcast.session import checked_broadcast
+from shopcast.session import checked_broadcast, fits_broadcast
 
 BLOCK_COLUMNS = ("region_code", "city", "lat", "lon")
+BUSY = 500_000  # rows of a bucket in one piece
 
 
 def block_buckets(ip_blocks: DataFrame, bucket_bits: int = 16, columns=BLOCK_COLUMNS) -> DataFrame:
@@ -29,6 +34,24 @@ def block_buckets(ip_blocks: DataFrame, bucket_bits: int = 16, columns=BLOCK_COL
     )
 
 
+def split_busy(rows: DataFrame, blocks: DataFrame, busy: int = BUSY) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``_piece``: buckets with more than ``busy`` rows are cut into as many pieces as they need.
+
+    A row's piece follows from its address and its input partition. So one
+    address with very many rows is split as well, and a task that runs again
+    deals its rows out the same way.
+    """
+    counts = rows.where("_ip >= 0").groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy)
+    pieces = F.broadcast(counts.select("_bucket", F.ceil(F.col("_n") / busy).cast("int").alias("_pieces")))  # a row for each address prefix at most
+    n = F.coalesce("_pieces", F.lit(1))
+    part = F.spark_partition_id()
+    rows = rows.withColumn("_part", part).join(pieces, "_bucket", "left")
+    spread = rows.withColumn("_piece", F.pmod(F.xxhash64("_ip") + F.col("_part"), n).cast("int"))
+    spread = spread.withColumn("_bucket", F.when(F.col("_ip") < 0, -1 - F.col("_part").cast("long")).otherwise(F.col("_bucket")))
+    held = blocks.join(pieces, "_bucket", "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), n - 1)))
+    return spread.drop("_part", "_pieces"), held.drop("_pieces")
+
+
 def geolocate(
     df: DataFrame,
     ip_blocks: DataFrame,
@@ -38,6 +61,7 @@ def geolocate(
     block_start: str | None = None,
     columns=BLOCK_COLUMNS,
     broadcast: bool | None = None,
+    busy: int = BUSY,
 ) -> DataFrame:
     """Add ``region_code, city, lat, lon`` of the block holding each address.
 
@@ -46,7 +70,8 @@ def geolocate(
     ``block_start`` names an extra output column holding the matched block's
     first address (NULL when none matched). ``columns`` are the block
     columns carried to the output. ``broadcast=None`` broadcasts the blocks
-    only when their size is proven small; True or False decides it.
+    only when their size is proven small; True or False decides it. Without
+    a broadcast, buckets with more than ``busy`` rows are split.
     """
     # A malformed address becomes -1 (bucket -1), which no block holds. The
     # join columns are then never NULL, so the optimizer infers no null filter
@@ -55,11 +80,12 @@ def geolocate(
         "_bucket", F.shiftright("_ip", bucket_bits)
     )
     blocks = block_buckets(ip_blocks, bucket_bits, columns)
-    if broadcast is None:
-        blocks = checked_broadcast(blocks)
-    elif broadcast:
-        blocks = F.broadcast(blocks)
     cond = (F.col("r._bucket") == F.col("b._bucket")) & F.col("r._ip").between(F.col("b._ip_start"), F.col("b._ip_end"))
+    if broadcast or broadcast is None and fits_broadcast(blocks):
+        blocks = F.broadcast(blocks)
+    elif not df.isStreaming:
+        rows, blocks = split_busy(rows, blocks, busy)
+        cond &= F.col("r._piece") == F.col("b._piece")
     joined = rows.alias("r").join(blocks.alias("b"), cond, how)
     extra = [F.col("b._ip_start").alias(block_start)] if block_start else []
     return joined.select(*[F.col(f"r.`{c}`") for c in df.columns], *[F.col(f"b.{c}") for c in columns], *extra)

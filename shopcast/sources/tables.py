@@ -17,12 +17,12 @@ def tables(spark: SparkSession, folder: str, *names: str) -> tuple[DataFrame, ..
     return tuple(table(spark, folder, n) for n in names)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream one stored table with a file source (its schema from the footer).
-
-    The file source watches a directory or glob; a one-file glob lets it
-    read a single parquet file.
-    """
+def one_file(folder: str, name: str) -> str:
+    """A glob that matches one table's file only: file streams watch a folder or a glob."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).parquet(path[:-1] + "[" + path[-1] + "]")
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream one stored table with a file source (its schema from the footer)."""
+    return spark.readStream.schema(table(spark, folder, name).schema).parquet(one_file(folder, name))

@@ -3,33 +3,32 @@
 * :func:`hourly_campaign_impressions` -- event-time hourly counts, emitted
   once the watermark closes an hour.
 * :func:`start_live_impression_counts` -- all-time counts per address and
-  audience values. Their key space grows with the data, so the query runs in
-  update mode and each batch appends only the groups it changed to a change
-  log; :func:`~shopcast.streaming.runs.read_current` resolves the latest row
-  per group.
+  audience values. Their key space grows with the data, so the stream keeps
+  no state: each batch adds its own counts to a log whose parts merge as they
+  grow in number (:func:`~shopcast.streaming.runs.add_to_log`).
 * :func:`start_live_delivery` -- the delivery reports. Impressions are
   located and gated as they arrive (stream-static joins), and one streaming
   aggregate keeps the (state, city, campaign) grain with its counters and
   location. That state is bounded by the dimensions, not by the number of
-  impressions, so each batch reads it whole (complete mode) and republishes
-  every coarser report from it as a new version. A replayed batch rewrites
-  only its own version.
+  impressions, so each batch reads it whole (complete mode) and publishes
+  every coarser report from it as one new version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shopcast.functions.audience import age_band, audience_sums
 from shopcast.functions.ipv4 import ipv4_text_order
 from shopcast.operators import delivery as D
 from shopcast.operators.bookings import on_target
 from shopcast.operators.geo import locate
-from shopcast.operators.impressions import DIMENSIONS, select_impressions
+from shopcast.operators.impressions import DIMENSIONS, impression_counts, select_impressions
 from shopcast.plans.report import DeliveryDocument, write_feature_collection
-from shopcast.streaming.runs import append_changes, start_publisher, start_sink, write_version
+from shopcast.streaming.runs import add_to_log, publish, read_log, start_publisher, start_sink
 
 
 def hourly_campaign_impressions(impressions: DataFrame, lateness: str = "3 hours") -> DataFrame:
@@ -48,18 +47,21 @@ def write_hourly_campaign_impressions(impressions: DataFrame, path: str, checkpo
     return start_sink(hourly_campaign_impressions(impressions, lateness), path, checkpoint, "append", trigger)
 
 
-def live_impression_counts(impressions: DataFrame, advertiser: str | None = None, campaign: str | None = None) -> DataFrame:
-    """All-time impression counts per address and audience values (streaming)."""
-    kept = select_impressions(impressions, advertiser, campaign)
-    return kept.groupBy(*DIMENSIONS).agg(F.count(F.lit(1)).alias("rows"))
+COUNTS = "ip string, campaign_name string, advertiser string, age string, segment string, gender string, rows long"
 
 
-def start_live_impression_counts(impressions: DataFrame, changes_path: str, checkpoint: str,
+def start_live_impression_counts(impressions: DataFrame, path: str, checkpoint: str,
                                  advertiser: str | None = None, campaign: str | None = None,
                                  trigger: dict | None = None) -> StreamingQuery:
-    """Keep the counts current: each batch appends its changed groups to ``changes_path``."""
-    counts = live_impression_counts(impressions, advertiser, campaign)
-    return start_publisher(counts, checkpoint, "update", lambda df, i: append_changes(df, changes_path, i), trigger)
+    """Keep all-time impression counts per address and audience values current in the log at ``path``."""
+    kept = select_impressions(impressions, advertiser, campaign).select(*DIMENSIONS)
+    return start_publisher(kept, checkpoint, "append",
+                           lambda df, i: add_to_log(impression_counts(df), path, i, list(DIMENSIONS)), trigger)
+
+
+def read_live_impression_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts as of the last complete batch."""
+    return read_log(spark, path, list(DIMENSIONS), StructType.fromDDL(COUNTS))
 
 
 def live_delivery_grain(impressions: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, bookings: DataFrame,
@@ -82,28 +84,25 @@ def live_delivery_grain(impressions: DataFrame, ip_blocks: DataFrame, region_nam
     )
 
 
-# Reports republished after every batch, each under <out>/<name>/batch=<id>;
-# with shapes, the GeoJSON document goes to <out>/document/batch=<id>.
+# Reports published after every batch; with shapes, the GeoJSON document stands beside them as 'document'.
 LIVE_REPORTS = ("campaign_delivery", "state_coverage", "delivery_totals", "state_features", "delivery_report")
 SHAPED_REPORTS = ("state_features", "delivery_report")  # published only when shapes are given
 
 
-def publish_delivery(fine: DataFrame, bookings: DataFrame, shapes: DataFrame | None, out: str, batch_id: int,
-                     reports=LIVE_REPORTS, document: bool = True) -> None:
-    """Write every delivery report derived from one version of the fine grain.
+def write_reports(fine: DataFrame, bookings: DataFrame, shapes: DataFrame | None, folder: str,
+                  reports=LIVE_REPORTS, document: bool = True) -> None:
+    """Write every delivery report derived from one state of the fine grain.
 
-    The grain is written first, as its own version, and the reports are
-    derived from that written table: the batch's lineage ends there, and a
-    replayed batch rewrites the same versions.
+    The grain is written first and the reports are derived from that written
+    table, so the batch's lineage ends there.
     """
-    write_version(fine, f"{out}/_grain", batch_id)
-    grain = fine.sparkSession.read.parquet(f"{out}/_grain/batch={batch_id}")
-    doc = DeliveryDocument(grain, bookings, shapes)
+    fine.write.mode("overwrite").parquet(f"{folder}/grain")
+    doc = DeliveryDocument(fine.sparkSession.read.parquet(f"{folder}/grain"), bookings, shapes)
     for name in reports:
         if shapes is not None or name not in SHAPED_REPORTS:
-            write_version(getattr(doc, name), f"{out}/{name}", batch_id)
+            getattr(doc, name).write.mode("overwrite").parquet(f"{folder}/{name}")
     if document and shapes is not None:
-        write_feature_collection(doc.features, doc.campaign_delivery, doc.delivery_totals, f"{out}/document/batch={batch_id}")
+        write_feature_collection(doc.features, doc.campaign_delivery, doc.delivery_totals, f"{folder}/document")
 
 
 def start_live_delivery(impressions: DataFrame, ip_blocks: DataFrame, region_names: DataFrame, bookings: DataFrame,
@@ -112,14 +111,16 @@ def start_live_delivery(impressions: DataFrame, ip_blocks: DataFrame, region_nam
                         trigger: dict | None = None, reports=LIVE_REPORTS, document: bool = True) -> StreamingQuery:
     """Keep the delivery reports current as impressions arrive.
 
-    ``reports`` names the reports to republish (default all of
-    :data:`LIVE_REPORTS`); ``document`` also republishes the GeoJSON document
-    when shapes are given.
+    ``reports`` names the reports to publish (default all of
+    :data:`LIVE_REPORTS`); ``document`` also publishes the GeoJSON document
+    when shapes are given. :func:`~shopcast.streaming.runs.read_latest_version`
+    reads them.
     """
     fine = live_delivery_grain(impressions, ip_blocks, region_names, bookings, advertiser, campaign)
     return start_publisher(
         fine, checkpoint, "complete",
-        lambda df, i: publish_delivery(df, bookings, shapes, out, i, reports, document), trigger,
+        lambda df, i: publish(out, i, df.sparkSession, lambda to: write_reports(df, bookings, shapes, to, reports, document)),
+        trigger,
     )
 
 

@@ -87,6 +87,34 @@ def write_window_counts(messages: DataFrame, path: str, checkpoint: str, size: s
     return start_sink(window_counts(messages, size, lateness, every), path, checkpoint, "append", trigger or MINUTE_TRIGGER)
 
 
+# The end of a request's line: a blank, the status, a blank and the time it took.
+REQUEST = r" ([0-9]{3}) [0-9]+ms\z"
+
+
+def error_rates(messages: DataFrame, size: str = "5 minutes", every: str = "1 minute", lateness: str = "15 minutes") -> DataFrame:
+    """Requests per window, those that failed with a status from 500 to 599, and their share.
+
+    A broker may deliver a message again. Of messages with one position only
+    the first counts; the watermark (latest timestamp minus ``lateness``)
+    bounds how long positions are remembered. It also closes the windows:
+    each is emitted once, when it is final. Messages that are no requests
+    move the watermark but are in no window.
+    """
+    once = messages.withWatermark("timestamp", lateness).dropDuplicates(["topic", "partition", "offset", "timestamp"])
+    requests = once.select("timestamp", F.regexp_extract(F.col("value").cast("string"), REQUEST, 1).alias("status")).where("status != ''")
+    counted = requests.groupBy(F.window("timestamp", size, every).alias("w")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").startswith("5")).alias("errors")
+    )
+    rate = F.col("errors") / F.col("requests")
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests", "errors", rate.alias("error_rate"))
+
+
+def write_error_rates(messages: DataFrame, path: str, checkpoint: str, size: str = "5 minutes", every: str = "1 minute",
+                      lateness: str = "15 minutes", trigger: dict | None = None) -> StreamingQuery:
+    """Append the error rate of each final window to a parquet table."""
+    return start_sink(error_rates(messages, size, every, lateness), path, checkpoint, "append", trigger or MINUTE_TRIGGER)
+
+
 # Reference SQL (DuckDB) for the final tables of the line jobs.
 
 LINE_STREAM_ARCHIVE_SQL = """
@@ -108,3 +136,15 @@ SELECT * FROM (
   FROM line_messages GROUP BY 1, 2)
 WHERE window_end <= (SELECT max("timestamp") FROM line_messages) - INTERVAL 15 MINUTE
 """
+
+STOREFRONT_ERROR_RATE_SQL = """
+WITH once AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts, decode(value) AS line FROM line_messages),
+requests AS (SELECT ts, regexp_extract(line, ' ([0-9]{3}) [0-9]+ms\\z', 1) AS status FROM once),
+placed AS (
+  SELECT to_timestamp(floor(epoch(ts) / 60) * 60 - 60 * back) AS window_start, status
+  FROM requests, range(5) r(back) WHERE status != '')
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS requests,
+       count(*) FILTER (status LIKE '5%') AS errors, count(*) FILTER (status LIKE '5%') / CAST(count(*) AS DOUBLE) AS error_rate
+FROM placed GROUP BY 1
+HAVING window_start + INTERVAL 5 MINUTE <= (SELECT max("timestamp") FROM line_messages) - INTERVAL 15 MINUTE
+"""

@@ -190,3 +190,30 @@ def test_audiences_larger_than_a_piece(spark):
     got = I.campaign_audience_overlap(spark.createDataFrame(rows, "campaign_name string, ip string")).collect()
     assert len(got) == 150 * 149 // 2 == len({(r.campaign_a, r.campaign_b) for r in got if r.campaign_a < r.campaign_b})
     assert {tuple(r) for r in got if r.shared > 1} == {("c000", "c149", 2, 3, 2, 1.0)}
+
+
+def test_busy_prefixes_and_malformed_addresses_are_spread(spark):
+    """Half of the rows have one address, a third share its prefix and the rest is malformed: the join without a
+    broadcast places them like the one with it, and no task gets many of them."""
+    from shopcast.operators.geo import geolocate
+
+    ip = F.when(F.col("id") % 2 == 0, "10.1.2.3").when(F.col("id") % 3 == 0, F.lit("no address")).otherwise(
+        F.concat(F.lit("10.1."), F.col("id") % 200, F.lit("."), F.col("id") % 256)
+    )
+    rows = spark.range(0, 40_000, 1, 20).select("id", ip.alias("ip"))
+    blocks = [(167837696 + 256 * i, 167837696 + 256 * i + 255, "AA", f"c{i}", 1.0, 2.0) for i in range(100)]
+    blocks = spark.createDataFrame(blocks, "ip_start long, ip_end long, region_code string, city string, lat double, lon double")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    old = {k: spark.conf.get(k) for k in settings}
+    for how in ("left", "inner"):
+        want = norm_rows(geolocate(rows, blocks, how=how, broadcast=True).collect())
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        try:
+            split = geolocate(rows, blocks, how=how, broadcast=False, busy=1000)
+            assert norm_rows(split.collect()) == want
+            tasks = [r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect()]
+            assert max(tasks) < sum(tasks) / 4
+        finally:
+            for k, v in old.items():
+                spark.conf.set(k, v)

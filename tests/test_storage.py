@@ -185,7 +185,7 @@ def test_event_store_json_groups(spark):
     groups = [
         {"version": "v1", "timestamp": "2026-06-01T10:00:00.000Z",
          "event": {"campaignname": "A", "segment": "News", "age": "40.5", "gender": "Male", "advertiser": "X",
-                   "rows": 443, "ip": "10.0.0.1"}},
+                   "rows": 417, "ip": "10.0.0.1"}},
         {"version": "v0", "timestamp": "2026-06-01T10:00:00.000Z",
          "event": {"campaignname": "A", "segment": None, "age": "n/a", "gender": None, "advertiser": "X",
                    "rows": None, "ip": "10.0.0.2"}},
@@ -193,7 +193,7 @@ def test_event_store_json_groups(spark):
     with open(os.path.join(d, "response.json"), "w") as f:
         json.dump(groups + groups[:1], f)
     rows = read_grouped_counts(spark, d).collect()
-    assert len(rows) == 3 and sorted(r["rows"] or 0 for r in rows) == [0, 443, 443]
+    assert len(rows) == 3 and sorted(r["rows"] or 0 for r in rows) == [0, 417, 417]
     assert rows[0].timestamp == dt.datetime(2026, 6, 1, 10, 0) and rows[0].campaignname == "A"
 
 
@@ -220,3 +220,17 @@ def test_panel_takes_decimal_text_only(spark):
     rows = [("A", "99999999999", "12d", "0x1p3", "1.5")]  # made up
     series = panel_series(spark.createDataFrame(rows, "state string, year string, order_quantity string, profit string, sale string"))
     assert tuple(series.first()) == ("A", "A", None, None, None, 1.5)
+
+
+@pytest.mark.parametrize("name", list(T.SHOP_SCHEMAS))
+def test_named_text_tables_keep_every_row(spark, odd, name):
+    """Exported as plain comma text and loaded again, a table has the same rows: empty text stays apart from NULL."""
+    from pyspark.sql import functions as F
+
+    root, stored = scratch(), spark.read.parquet(os.path.join(odd, f"{name}.parquet"))
+    texts = [F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS") if c.endswith("_date") else F.col(c).cast("string") for c in stored.columns]
+    stored.select(F.concat_ws(",", *[F.coalesce(t, F.lit("\\N")) for t in texts])).write.text(f"{root}/source")
+    W.reload_text_tables(spark, {name: f"{root}/source"}, root, db=f"shop_{name}", replace=True)
+    back = spark.table(f"shop_{name}.{name}")
+    assert back.exceptAll(stored).count() == stored.exceptAll(back).count() == 0
+    assert back.count() == stored.count()

@@ -16,12 +16,14 @@ from shopcast.plans import delivery as P
 from shopcast.plans import streams as S
 from shopcast.streaming import delivery as LD
 from shopcast.streaming import lines as L
-from shopcast.streaming.runs import read_current, read_latest_version
+from shopcast.streaming import runs
+from shopcast.streaming.runs import read_latest_version
 
 CASES = [
     ("line_stream_archive", L.LINE_STREAM_ARCHIVE_SQL),
     ("minute_line_snapshots", L.MINUTE_LINE_SNAPSHOTS_SQL),
     ("minute_line_counts", L.MINUTE_LINE_COUNTS_SQL),
+    ("storefront_error_rate", L.STOREFRONT_ERROR_RATE_SQL),
     ("hourly_campaign_impressions", LD.HOURLY_CAMPAIGN_IMPRESSIONS_SQL),
     ("live_impression_counts", Q.IMPRESSION_COUNTS_SQL),
     ("live_campaign_delivery", Q.CAMPAIGN_DELIVERY_SQL),
@@ -78,9 +80,10 @@ def test_restart_keeps_live_counts_exact(spark, sf001):
     for i in range(3):
         _arrive(staged, inbox, i)
         stream = spark.readStream.schema(schema).parquet(inbox).drop("_n")
-        q = LD.start_live_impression_counts(stream, f"{work}/changes", f"{work}/ck", trigger={"availableNow": True})
+        q = LD.start_live_impression_counts(stream, f"{work}/counts", f"{work}/ck", trigger={"availableNow": True})
         q.awaitTermination()
-    live = read_current(spark, f"{work}/changes", ["ip", "campaign_name", "advertiser", "age", "segment", "gender"])
+        assert not os.path.exists(f"{work}/ck/state")  # nothing is kept between batches but the log
+    live = LD.read_live_impression_counts(spark, f"{work}/counts")
     batch = P.impression_counts(spark, sf001)
     assert norm_rows(live.collect()) == norm_rows(batch.collect())
 
@@ -148,13 +151,78 @@ def test_windows_may_overlap(spark):
     assert sorted(counts) == [(1, 1), (2, 2), (3, 1)]
 
 
-def test_latest_version_reader(spark):
+def test_versions_take_turns(spark):
+    """Old versions are replaced; a half-written one and a replay of a complete batch change nothing for readers."""
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    from shopcast.streaming.runs import write_version
+    numbers = lambda n: lambda to: spark.range(n).write.mode("overwrite").parquet(f"{to}/numbers")
+    with pytest.raises(FileNotFoundError):
+        read_latest_version(spark, work, "numbers")
+    for batch in range(runs.VERSIONS + 2):
+        before = read_latest_version(spark, work, "numbers") if batch else None
+        runs.publish(work, batch, spark, numbers(batch))
+        assert before is None or before.count() == batch - 1  # who reads the previous version still can
+        assert read_latest_version(spark, work, "numbers").count() == batch
+    assert len([f for f in os.listdir(work) if f.startswith("version=")]) == runs.VERSIONS
+
+    def fails(to):
+        numbers(99)(to)
+        raise RuntimeError
+
+    with pytest.raises(RuntimeError):
+        runs.publish(work, batch + 1, spark, fails)
+    runs.publish(work, batch, spark, numbers(77))
+    assert read_latest_version(spark, work, "numbers").count() == batch
+
+
+def test_log_merges_its_parts(spark, monkeypatch):
+    """With parts that merge in threes, the sums are right after each batch, also a replayed one, and folders stay few."""
+    monkeypatch.setattr(runs, "BASE", 3)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = spark.createDataFrame([], "k string, n long").schema
+    assert runs.read_log(spark, work, ["k"], schema).count() == 0
+    for batch in range(20):
+        sums = spark.createDataFrame([("a", 1), (None, batch)], schema)
+        runs.add_to_log(sums, work, batch, ["k"])
+        runs.add_to_log(sums, work, batch, ["k"])
+        if batch in (0, 2, 8, 9, 17, 19):
+            got = {r.k: r.n for r in runs.read_log(spark, work, ["k"], schema).collect()}
+            assert got == {"a": batch + 1, None: batch * (batch + 1) // 2}
+    assert len(runs.current_parts(work, 20)) == 2 + 0 + 2  # 20 is 202 in base three
+    assert max(len(os.listdir(f"{work}/{level}")) for level in os.listdir(work) if level.startswith("level=")) <= 6
+
+
+def test_interrupted_merge_is_repeated(spark, monkeypatch):
+    monkeypatch.setattr(runs, "BASE", 2)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sums = spark.createDataFrame([("a", 1)], "k string, n long")
+    for batch in range(3):
+        runs.add_to_log(sums, work, batch, ["k"])
+    with monkeypatch.context() as m:
+        m.setattr(runs, "mark_complete", lambda *_: (_ for _ in ()).throw(RuntimeError))
+        with pytest.raises(RuntimeError):
+            runs.add_to_log(sums, work, 3, ["k"])
+    assert runs.read_log(spark, work, ["k"], sums.schema).first().n == 3
+    runs.add_to_log(sums, work, 3, ["k"])
+    assert runs.read_log(spark, work, ["k"], sums.schema).first().n == 4
+
+
+def test_error_rate_counts_redelivered_requests_once(spark):
+    """Made-up lines: copies of a message arrive in one run and again after a restart; only final windows appear."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = [("GET / 200 12ms", 10), ("GET / 503 9ms", 70), ("no request 500", 80), ("x 500 7ms\n", 90), ("GET / 599 1ms", 130)]
+    first = _line_rows(spark, lines)
+    later = _line_rows(spark, [*lines, ("only moves the clock", 1800)])
+
+    def run(name, rows):
+        rows.coalesce(1).write.parquet(f"{work}/inbox/{name}")
+        stream = L.read_line_stream(spark, "parquet", f"{work}/inbox/*", first.schema)
+        L.write_error_rates(stream, f"{work}/table", f"{work}/ck", trigger={"availableNow": True}).awaitTermination()
+        return sorted((r.window_start.timestamp() // 60, r.requests, r.errors) for r in spark.read.parquet(f"{work}/table").collect())
 
-    write_version(spark.createDataFrame([(1,)], "x int"), work, 0)
-    write_version(spark.createDataFrame([(2,), (3,)], "x int"), work, 1)
-    assert sorted(r.x for r in read_latest_version(spark, work).collect()) == [2, 3]
+    assert run("1", first.union(first)) == []
+    start = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc).timestamp() // 60
+    want = [(-4, 1, 0), (-3, 2, 1), (-2, 3, 2), (-1, 3, 2), (0, 3, 2), (1, 2, 2), (2, 1, 1)]
+    assert run("2", later) == [(start + m, n, e) for m, n, e in want]
 
 
 def _three_arrivals(spark, sf001, name, order_col):
@@ -180,9 +248,9 @@ def test_live_delivery_over_arrivals_equals_batch(spark, sf001):
     for report, batch in (("campaign_delivery", P.campaign_delivery), ("state_coverage", P.state_coverage),
                           ("delivery_totals", P.delivery_totals), ("state_features", P.state_features),
                           ("delivery_report", P.delivery_report)):
-        live = read_latest_version(spark, f"{work}/out/{report}")
+        live = read_latest_version(spark, f"{work}/out", report)
         assert norm_rows(live.collect()) == norm_rows(batch(spark, sf001).collect()), report
-    assert spark.read.text(f"{work}/out/document").count() >= 1
+    assert spark.read.text(f"{runs.latest_version(spark, f'{work}/out')}/document").count() >= 1
 
 
 def test_watermarked_counts_over_arrivals(spark, sf001, duck_sf001):
