@@ -27,6 +27,8 @@ from shopcast.session import materialize
 LENGTH = 200  # bytes
 MARK = 128  # length of the strings that mark a window
 BATCH_BYTES = 2 << 20
+SENT = 1 << 22  # keys that a task gathers before it sends them to their shards
+ARRAY = 1 << 16  # keys of a new array
 
 REPEATED, OPEN = 1, 2  # what is known of a suffix: its stretch stands elsewhere; its windows must be looked up
 PREFIX = np.uint64(0xFFFFFFFF00000000)
@@ -46,6 +48,10 @@ class Family:
 
     The upper half of a key stands for the suffix's first bytes; the lower and a ``rest`` of 32 more bits stand for all
     that is compared. ``flags`` tells of each suffix, by its number, what the scans have found.
+
+    Levels hold one entry for equal suffixes, however many there are. Of entries that only begin alike all are marked
+    as open once there are two. So a new suffix changes one entry of a level at most, and a scan takes as long as the
+    new array is, but for the binary search.
     """
 
     def __init__(self, size: int):
@@ -54,17 +60,22 @@ class Family:
         self.size = 0
 
     def add(self, keys: np.ndarray, rest: np.ndarray) -> None:
+        if not len(keys):
+            return
         order = in_order(keys, rest)
-        new = keys[order], rest[order], order + self.size
+        keys, rest, numbers = keys[order], rest[order], order + self.size
         self.size += len(keys)
-        same = (new[0][1:] == new[0][:-1]) & (new[1][1:] == new[1][:-1])
-        self.flags[new[2][1:][same]] |= REPEATED
-        self.flags[new[2][:-1][same]] |= REPEATED
-        self.copy[new[2][1:][same]] = True
-        self.scan(new, new)
+        same = (keys[1:] == keys[:-1]) & (rest[1:] == rest[:-1])
+        self.flags[numbers[1:][same]] |= REPEATED
+        self.flags[numbers[:-1][same]] |= REPEATED
+        self.copy[numbers[1:][same]] = True
+        once = np.append(True, ~same)
+        new = keys[once], rest[once], numbers[once]
+        alike = (new[0][1:] ^ new[0][:-1]) & PREFIX == 0
+        self.flags[new[2][1:][alike]] |= OPEN
+        self.flags[new[2][:-1][alike]] |= OPEN
         for level in self.levels:
-            self.copy[new[2][self.scan(new, level)]] = True
-            self.scan(level, new)
+            new = self.scan(new, level)
         self.levels.append(new)
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
             a, b = self.levels.pop(), self.levels.pop()
@@ -72,26 +83,45 @@ class Family:
             order = in_order(keys, rest)
             self.levels.append((keys[order], rest[order], numbers[order]))
 
-    def scan(self, here: tuple[np.ndarray, np.ndarray, np.ndarray], there: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-        """Flag what of ``here`` has matches in ``there``; returns where whole keys and their rests match."""
-        keys, rest, _ = there
-        first, end = np.searchsorted(keys, here[0]), np.searchsorted(keys, here[0], "right")
-        equal = end - first
-        met = np.flatnonzero(equal)
-        for i in met[(rest[first[met]] != here[1][met]) | (rest[end[met] - 1] != here[1][met])].tolist():
-            own = rest[first[i] : end[i]]
-            equal[i] = np.searchsorted(own, here[1][i], "right") - np.searchsorted(own, here[1][i])
-        alike = np.searchsorted(keys, here[0] | ~PREFIX, "right") - np.searchsorted(keys, here[0] & PREFIX)
-        if here is not there:
-            self.flags[here[2][equal > 0]] |= REPEATED
-        self.flags[here[2][alike > equal]] |= OPEN
-        return equal > 0
+    def scan(self, new: tuple[np.ndarray, np.ndarray, np.ndarray], level: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Flag what of a new array and a level match each other; returns the new array without copies."""
+        keys, rest, numbers = level
+        first, end = np.searchsorted(keys, new[0] & PREFIX), np.searchsorted(keys, new[0] | ~PREFIX, "right")
+        met = np.flatnonzero(first < end)
+        at = np.searchsorted(keys, new[0][met])
+        while True:  # entries with one key are told apart by their rest; there is hardly ever a second
+            on = (at < end[met]) & (keys[np.minimum(at, len(keys) - 1)] == new[0][met])
+            on[on] = rest[at[on]] < new[1][met[on]]
+            if not on.any():
+                break
+            at += on
+        known = at < end[met]
+        known[known] = (keys[at[known]] == new[0][met[known]]) & (rest[at[known]] == new[1][met[known]])
+        copies, others = met[known], met[~known]
+        self.flags[numbers[at[known]]] |= REPEATED
+        self.flags[new[2][copies]] |= REPEATED
+        self.copy[new[2][copies]] = True
+        self.flags[new[2][others]] |= OPEN
+        self.flags[numbers[first[others]]] |= OPEN  # if there are more, they are marked already
+        left = np.ones(len(new[0]), bool)
+        left[copies] = False
+        return tuple(x[left] for x in new)
 
     def found(self) -> np.ndarray:
         """Of equal stretches only the first needs to show its windows to others."""
         return np.where(self.copy, self.flags & REPEATED, self.flags)
 
 
+def together(sizes: list[int], most: int) -> Iterator[slice]:
+    """Neighbours whose sizes add up to ``most`` or just over it."""
+    first, total = 0, 0
+    for i, size in enumerate(sizes, 1):
+        total += size
+        if total >= most or i == len(sizes):
+            yield slice(first, i)
+            first, total = i, 0
+
+
 def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]], shards: int) -> DataFrame:
     """(doc_id, flags): what the family finds of each row's keys, a byte each; rows without any find are left out.
 
@@ -99,9 +129,20 @@ def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndar
     """
     id_field = rows.schema["doc_id"].dataType.simpleString()
 
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids, keys, rests and sizes of many batches at once, so that each shard gets few rows."""
+        held, n = [], 0
+        for batch in small_batches(batches, BATCH_BYTES):
+            held.append((batch.column(0), *keys_of(batch)))
+            n += len(held[-1][1])
+            if n >= SENT:
+                yield pa.concat_arrays([h[0] for h in held]), *(np.concatenate(x) for x in list(zip(*held))[1:])
+                held, n = [], 0
+        if held:
+            yield pa.concat_arrays([h[0] for h in held]), *(np.concatenate(x) for x in list(zip(*held))[1:])
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(small_batches(batches, BATCH_BYTES)):
-            keys, rest, sizes = keys_of(batch)
+        for number, (row_ids, keys, rest, sizes) in enumerate(gathered(batches)):
             order = in_order(keys, rest)
             surplus = np.zeros(len(keys), bool)  # a key's third and later places here repeat for certain
             surplus[2:] = (keys[order][2:] == keys[order][:-2]) & (rest[order][2:] == rest[order][:-2])
@@ -114,7 +155,7 @@ def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndar
             if len(settled):
                 full.append(name % shards)
                 places.append(settled)
-            ids = pa.ListArray.from_arrays(pa.array([0] + [batch.num_rows] * len(full), pa.int32()), batch.column(0))
+            ids = pa.ListArray.from_arrays(pa.array([0] + [len(row_ids)] * len(full), pa.int32()), row_ids)
             columns = [
                 pa.array(full, pa.int32()),
                 pa.array([name] * len(full), pa.int64()),
@@ -132,8 +173,9 @@ def looked_up(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndar
         table = pa.Table.from_batches(table)
         keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table["keys"]]
         family = Family(sum(map(len, keys)))
-        for own, rest in zip(keys, table["rest"]):
-            family.add(own, np.frombuffer(rest.as_buffer(), np.uint32))
+        rests = [np.frombuffer(r.as_buffer(), np.uint32) for r in table["rest"]]
+        for part in together(list(map(len, keys)), ARRAY):
+            family.add(np.concatenate(keys[part]), np.concatenate(rests[part]))
         flags, borders = family.found(), np.cumsum([0, *map(len, keys)])
         certain = [bytes([REPEATED]) * (len(p.as_buffer()) // 4) for p in table["places"]]
         found = pa.array([flags[a:b].tobytes() if a < b else c for a, b, c in zip(borders, borders[1:], certain)], pa.binary())

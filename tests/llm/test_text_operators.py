@@ -275,3 +275,24 @@ def test_shortened_notices_are_not_missed(spark):
         whole = {int(r) for a, b in spans for r in [np.searchsorted(rows, (a + b) // 2, "right") - 1] if a <= rows[r] + 40 and rows[r] + 45 <= b}
         missed += 10_000 - len(whole)
     assert missed <= 4  # one in 10,000
+
+
+def test_levels_find_what_all_pairs_find():
+    """Keys that often begin alike or are equal, added in arrays of any size, against comparing all with all."""
+    pick = np.random.default_rng(11)
+    for _ in range(30):
+        n = int(pick.integers(1, 300))
+        keys = pick.integers(0, 40, n).astype(np.uint64) << np.uint64(32) | pick.integers(0, 3, n).astype(np.uint64)
+        rest = pick.integers(0, 3, n).astype(np.uint32)
+        family = repeated_passages.Family(n)
+        cuts = np.sort(pick.integers(0, n + 1, int(pick.integers(0, 9))))
+        for a, b in zip([0, *cuts], [*cuts, n]):
+            family.add(keys[a:b], rest[a:b])
+        equal = (keys[:, None] == keys) & (rest[:, None] == rest)
+        alike = (keys[:, None] >> np.uint64(32) == keys >> np.uint64(32)) & ~equal
+        flags = family.found()
+        assert ((flags & repeated_passages.REPEATED > 0) == (equal.sum(1) > 1)).all()
+        shown = ~family.copy
+        assert (equal[:, shown].sum(1) == 1).all()  # one of each
+        assert ((flags & repeated_passages.OPEN > 0)[shown] == alike.any(1)[shown]).all()
+        assert len(family.levels) < 12
