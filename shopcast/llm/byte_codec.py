@@ -4,15 +4,20 @@ A rank file fixes how every byte string is cut into tokens. Two facts turn that
 into a left-to-right machine: a cut is the right one exactly if every two
 neighbouring tokens would also be cut so on their own, and every prefix has one
 right cut. So the machine's state is what can still matter: the last settled
-token and, for each later border, the token that ends there. States and moves
-are worked out when a text first needs them and kept. A token is emitted as soon
-as every way to go on agrees on it, which is at most one longest token later.
+token and, for each later border, the token that ends there. A token is emitted
+as soon as every way to go on agrees on it, which is at most one longest token later.
+
+Moves between states are worked out when texts need them and kept. A move that is
+needed for the first time is often never needed again: the rest of such a piece is
+cut by following the borders alone, and the move is worked out the second time.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -22,16 +27,35 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.llm.corpus import SPLIT_PATTERN, documents, id_and_text, tokenizer_file
+from shopcast.llm.corpus import ASCII_SPLIT_PATTERN, SPLIT_PATTERN, documents, id_and_text, tokenizer_file
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-KEPT = 300_000  # pieces, pairs or moves a worker remembers before it starts anew
+KEPT = 150_000  # pieces, pairs or moves a worker remembers before it starts anew
+LONG = 200  # bytes; what is left of a longer piece always takes the states, which don't grow with it
 
 
 def read_ranks(raw: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, raw.splitlines())}
 
 
+class Once:
+    """Tells roughly what has been met before, in one megabyte: what never comes again needn't be remembered."""
+
+    def __init__(self):
+        self.met, self.n = bytearray(1 << 20), 0
+
+    def again(self, key: object) -> bool:
+        """Whether ``key`` was met; now and then a new one seems known."""
+        at = hash(key) * 0x9E3779B1 >> 12 & 0xFFFFF
+        if self.met[at]:
+            return True
+        if self.n > 300_000:
+            self.met, self.n = bytearray(1 << 20), 0
+        self.met[at] = 1
+        self.n += 1
+        return False
+
+
 class Encoder:
     """Cuts byte strings into tokens, byte by byte."""
 
@@ -39,13 +63,15 @@ class Encoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.starts = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.tails = {tail: ranks.get(tail, -1) for token in ranks for tail in (token[n:] for n in range(len(token)))}
+        self.edges: tuple[dict[int, list[tuple[bytes, int]]], ...] = ({}, {})
         self.joined: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.fits: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
         start = (-1, b"", ())
-        self.states, self.numbers, self.moves = [start], {start: 0}, {}
+        self.states, self.numbers, self.moves, self.needed = [start], {start: 0}, {}, Once()
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens that are joined last into ``token``; None for a byte or a token no joins lead to."""
@@ -60,13 +86,18 @@ class Encoder:
             known = self.joined[token] = (parts[0], parts[1]) if len(parts) == 2 else None
         return known
 
-    def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
-        """The symbols that stood at one end of ``token`` while it was joined, each with the rank that used it up."""
-        out, until = [(token, len(self.ranks) + 1)], self.ranks[token]
+    def edge(self, rank: int, side: int) -> list[tuple[bytes, int]]:
+        """The symbols that stood at one end of a token while it was joined, each with the rank that used it up."""
+        known = self.edges[side].get(rank)
+        if known is not None:
+            return known
+        token = self.tokens[rank]
+        out, until = [(token, len(self.ranks) + 1)], rank
         while halves := self.halves(token):
             token = halves[side]
             out.append((token, until))
             until = self.ranks[token]
+        self.edges[side][rank] = out
         return out
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -80,8 +111,8 @@ class Encoder:
             return False
         if left < 0:
             return True
-        before = self.edge(self.tokens[left], 1)
-        for b, until_b in self.edge(token, 0):
+        before = self.edge(left, 1)
+        for b, until_b in self.edge(right, 0):
             for a, until_a in before:
                 rank = self.ranks.get(a + b)
                 if rank is not None and rank < until_a and rank <= until_b:
@@ -137,6 +168,27 @@ class Encoder:
             at -= len(self.tokens[ends[at - 1]])
         return out
 
+    def follow(self, state: int, rest: bytes) -> tuple[int, ...]:
+        """The tokens from a state to the end of ``rest``, without new states."""
+        settled, text, ends = self.states[state]
+        text, ends, tails, known = text + rest, [*ends, settled], self.tails.get, self.fits.get
+        for n in range(len(ends), len(text) + 1):
+            found = []
+            for first in range(n - 1, -1, -1):
+                token = tails(text[first:n])
+                if token is None:
+                    break
+                if token >= 0:
+                    found.append((first, token))
+            while found:  # the longest that fits
+                first, token = found.pop()
+                left = ends[first - 1]  # before the first border stands the settled token, which is kept last
+                fits = known(left << 32 | token)
+                if self.fit(left, token) if fits is None else fits:
+                    ends.insert(-1, token)
+                    break
+        return self.path(ends[:-1])
+
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
@@ -145,10 +197,14 @@ class Encoder:
             self._forget()
         out: list[int] = []
         state, moves = 0, self.moves
-        for byte in piece:
-            step = moves.get(state << 8 | byte)
+        for at, byte in enumerate(piece):
+            key = state << 8 | byte
+            step = moves.get(key)
             if step is None:
-                step = moves[state << 8 | byte] = self.move(state, byte)
+                if len(piece) - at < LONG and not self.needed.again(key):
+                    out += self.follow(state, piece[at:])
+                    return out
+                step = moves[key] = self.move(state, byte)
             state, settled = step
             if settled:
                 out += settled
@@ -162,21 +218,29 @@ class TextEncoder:
     def __init__(self, raw: bytes, pattern: str):
         self.encoder = Encoder(read_ranks(raw))
         self.split = regex.compile(pattern).findall
+        self.split_ascii = re.compile(ASCII_SPLIT_PATTERN).findall if pattern == SPLIT_PATTERN else self.split  # twice as fast
         self.pieces: dict[str, bytes] = {}
+        self.once = Once()
 
     def __call__(self, text: str) -> bytes:
-        pieces, out = self.pieces, []
-        if len(pieces) > KEPT:
-            pieces.clear()
-        for piece in self.split(text):
-            ids = pieces.get(piece)
-            if ids is None:
-                ids = np.array(self.encoder.encode(piece.encode()), np.int32).tobytes()
-                if len(piece) < 100:
-                    pieces[piece] = ids
-            out.append(ids)
+        if len(self.pieces) > KEPT:
+            self.pieces.clear()
+        pieces = (self.split_ascii if text.isascii() else self.split)(text)
+        out = list(map(self.pieces.get, pieces))
+        if None in out:
+            for i, ids in enumerate(out):
+                if ids is None:
+                    out[i] = self.new(pieces[i])
         return b"".join(out)
 
+    def new(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)  # remembered earlier in the same text
+        if ids is None:
+            ids = array("i", self.encoder.encode(piece.encode())).tobytes()
+            if len(piece) < 100 and self.once.again(piece):
+                self.pieces[piece] = ids
+        return ids
+
 
 @lru_cache(2)
 def text_encoder(raw: bytes, pattern: str) -> TextEncoder:

@@ -14,6 +14,9 @@ from shopcast.sources.tables import table
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The same pieces for texts of ASCII characters only.
+ASCII_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents")
@@ -65,15 +68,18 @@ BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_VALUES = mixed(np.arange(1, 257)) | np.uint64(1)
 
 
-KNOWN_POWERS: dict[int, np.ndarray] = {}  # of the two bases, as long as the longest batch so far
+KNOWN_POWERS: dict[int, np.ndarray] = {}  # of the two bases
+KEPT_POWERS = 1 << 18  # longer runs are worked out anew, which takes less than holding them in each worker
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     known = KNOWN_POWERS.get(int(base))
     if known is None or len(known) < n:
-        known = np.full(n, base, np.uint64)
-        known[:1] = 1
-        KNOWN_POWERS[int(base)] = known = np.cumprod(known, dtype=np.uint64)
+        known = np.full(max(n, KEPT_POWERS), base, np.uint64)
+        known[0] = 1
+        known = np.cumprod(known, dtype=np.uint64)
+        if len(known) == KEPT_POWERS:
+            KNOWN_POWERS[int(base)] = known
     return known[:n]
 
 

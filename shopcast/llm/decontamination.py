@@ -17,6 +17,7 @@ from shopcast.session import checked_broadcast
 from shopcast.sources.tables import table
 
 MASKS = ("11101011", "11010111", "101101101011")  # 1: the word must agree
+SHORTEST = 4  # words of an item; one with fewer is a phrase that any text may hold
 COVERED = 0.5  # share of an item's words that stand in the document at the same distances
 PASSAGE = 13  # words of an item that are a copy whatever their share of it
 REPLACED = 2  # words at most that differ between them
@@ -28,15 +29,15 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def seeds(rows: DataFrame, key: str) -> DataFrame:
+def seeds(rows: DataFrame, key: str, masks: tuple[str, ...] = MASKS) -> DataFrame:
     """(key, at, seed) for each mask at each word of ``rows`` (key, words)."""
-    offsets = sorted({i for mask in MASKS for i, bit in enumerate(mask) if bit == "1"})
+    offsets = sorted({i for mask in masks for i, bit in enumerate(mask) if bit == "1"})
     shifted = [F.slice("words", i + 1, F.greatest(F.size("words") - i, F.lit(0))).alias(f"w{i}") for i in offsets]
     windows = rows.select(key, *shifted).select(key, F.posexplode(F.arrays_zip(*[f"w{i}" for i in offsets])).alias("at", "w"))
     read = []
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         chosen = [F.col(f"w.w{i}") for i, bit in enumerate(mask) if bit == "1"]
-        read.append(F.when(chosen[-1].isNotNull(), F.xxhash64(F.lit(number), *chosen)))
+        read.append(F.when(chosen[-1].isNotNull(), F.xxhash64(F.lit(mask), *chosen)))
     return windows.select(key, "at", F.explode(F.array(*read)).alias("seed")).filter("seed IS NOT NULL")
 
 
@@ -55,16 +56,21 @@ def find_overlaps(
     ``covered`` is the share of the item's words that the document has from ``first_word`` on, at the item's own
     distances (negative ``first_word``: the item's beginning is cut off): 0.5 at least, or less if 13 of them stand
     together with two replaced words between them at most. A document that repeats an
-    item gives one row, the best and then first one. Missing or empty texts and items of fewer words than the
-    shortest mask have no seeds and never match. Items with equal ids count as one item with several texts.
+    item gives one row, the best and then first one. Items too short for a mask match as whole sequences of words,
+    those under four words and missing or empty texts never. Items with equal ids count as one item with several texts.
     """
     source = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     items = benchmark.select(F.col(f"`{item_col}`").alias("item_id"), word_hashes(F.col(f"`{item_text_col}`")).alias("words")).distinct().checkpoint()
-    item_seeds = seeds(items.withColumn("item", F.struct("item_id", "words")).select("item", "words"), "item")
+    keyed, size = items.withColumn("item", F.struct("item_id", "words")).select("item", "words"), F.size("words")
+    item_seeds, masks = seeds(keyed, "item"), MASKS
+    short = keyed.filter((size >= SHORTEST) & (size < min(map(len, MASKS))))
+    for n in sorted(r.n for r in short.select(size.alias("n")).distinct().collect()):  # a few lengths
+        masks += ("1" * n,)
+        item_seeds = item_seeds.union(seeds(short.filter(size == n), "item", masks[-1:]))
     item_seeds = item_seeds.select("seed", F.col("item.item_id").alias("item_id"), F.xxhash64("item.words").alias("version"), F.col("at").alias("item_at"))
 
     words = source.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    met = seeds(words, "doc_id").join(checked_broadcast(item_seeds.distinct()), "seed")
+    met = seeds(words, "doc_id", masks).join(checked_broadcast(item_seeds.distinct()), "seed")
     placed = met.select("doc_id", "item_id", "version", (F.col("at") - F.col("item_at")).alias("first_word")).distinct().checkpoint()
 
     pairs = placed.join(items.withColumn("version", F.xxhash64("words")).select("version", F.col("words").alias("item")).distinct(), "version")

@@ -62,18 +62,19 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     vectors = vectors.withColumn("size", F.size("v"))
     queries = queries.withColumn("size", F.size("v"))
-    sizes = [r.size for r in vectors.select("size").distinct().limit(PIVOTS).collect()]
-    pivots = {}
-    for size in sizes:
-        picked = vectors.filter(F.col("size") == size).select("v").distinct().orderBy(F.xxhash64("v")).limit(PIVOTS).collect()
-        pivots[size] = np.array([r.v for r in picked])
+    order = Window.partitionBy("size").orderBy(F.xxhash64("v"))
+    picked = vectors.select("size", "v").distinct().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= PIVOTS)
+    pivots: dict[int, list] = {}
+    for r in picked.orderBy("size", "n").collect():  # PIVOTS rows for each vector length
+        pivots.setdefault(r.size, []).append(r.v)
+    pivots = {size: np.array(rows) for size, rows in pivots.items()}
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column(2).to_numpy()
             for size in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == size))
-                away = distances(matrix(part.column(1)), pivots[int(size)]) if int(size) in pivots else np.zeros((part.num_rows, 1))
+                away = distances(matrix(part.column(1)), pivots[int(size)])
                 nearest = away.argmin(1)
                 columns = [part.column(0), part.column(1), part.column(2), pa.array(nearest.astype(np.int32)), pa.array(away[np.arange(len(away)), nearest])]
                 yield pa.RecordBatch.from_arrays(columns, ["vec_id", "v", "size", "pivot", "away"])

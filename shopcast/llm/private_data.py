@@ -67,7 +67,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of undisguised data, by kind, then start."""
     out = [("email", *span) for span in emails(text)]
-    out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.groups())]
+    out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or "0") < 256 for p in m.groups())]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = m.group().replace(" ", "").replace("-", "")

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from shopcast.llm.components import components
 from shopcast.llm.corpus import documents, flat_text, id_and_text, mixed, shingles, small_batches, words
+from shopcast.llm.members import told_apart
 
 SHINGLE = 5
 SIMILAR = 80  # per cent of the union
 BAND = 1.5  # ratio of the largest to the smallest set of a size band
 PLAIN = 30  # in bands of up to so many elements each element is a segment
+BATCH_BYTES = 1 << 20
 BLOCK = 256  # sets compared in one task with as many others
 
 
@@ -71,10 +73,11 @@ def segments(elements: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         yield mixed(content + np.uint64(b)), max(1, len(content) - spoiled)
 
 
-def gathered(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-    """A partition's columns as arrays."""
-    table = pa.Table.from_batches(list(batches))
-    return [column.to_numpy() for column in table.columns]
+def gathered(batches: list[pa.RecordBatch]) -> list[np.ndarray]:
+    """A partition's columns as arrays; empties the list, so that the rows aren't held twice."""
+    columns = [np.concatenate([b.column(i).to_numpy() for b in batches]) for i in range(batches[0].num_columns)]
+    batches.clear()
+    return columns
 
 
 def groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +180,7 @@ def described(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     source = id_and_text(docs, id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             sets = shingle_sets(batch.column(1))
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) for s in sets], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key"])
@@ -192,7 +195,7 @@ def indexed(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             rows: list[tuple[np.ndarray, int, int]] = []
             for key, elements in {set_key(s): s for s in shingle_sets(batch.column(1)) if len(s)}.items():
                 rows += [(content, key, 2 * shared + i) for i, (content, shared) in enumerate(segments(elements))]
@@ -215,7 +218,7 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     source = id_and_text(docs, id_col, text_col)
     parts = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = described(source).checkpoint()
-    shared = indexed(source).repartition(parts, "content").mapInArrow(occurring_elsewhere, "content long, key long, shared int, sets long")
+    shared = indexed(source).repartition(2 * parts, "content").mapInArrow(occurring_elsewhere, "content long, key long, shared int, sets long")
     index = shared.repartition(parts, "key").mapInArrow(rarest, "content long, key long")
     met = index.repartition(parts, "content").mapInArrow(meetings, "a long, b long")
     families = components(met.distinct().checkpoint())
@@ -228,7 +231,8 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     other = blocks.select("family", F.col("block").alias("two"), F.col("least").alias("least_two"))
     pairs = blocks.withColumnRenamed("block", "one").join(other, "family").filter(f"one <= two and 100 * most >= {SIMILAR} * least_two")
     tasks = pairs.select("family", "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("block"))
-    texts = source.join(members, "doc_id").select("family", "block", "key", "text")
+    some, _ = told_apart(source, members)
+    texts = some.join(members, "doc_id").select("family", "block", "key", "text")
     compared = texts.join(tasks, ["family", "block"]).repartition(parts, "family", "one", "two").mapInArrow(compare_blocks, "a long, b long")
     linked = components(compared.checkpoint()).withColumnRenamed("node", "key")
 

@@ -21,6 +21,7 @@ from shopcast.llm import (
     language_model,
     languages,
     licenses,
+    members,
     nearest_vectors,
     private_data,
     repeated_passages,
@@ -217,6 +218,26 @@ def test_passages_of_long_benchmark_items_are_found(spark):
     assert found[0] == pytest.approx(25 / 59)
 
 
+def test_short_benchmark_items_match_whole(spark):
+    texts = ["before it one two three four five six seven and after", "one two three four five six", "a b c", "so one two x four five six seven"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "One, two, three: four five six seven!"), (2, "two three four five"), (3, "a b c")], "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.covered, r.first_word) for r in decontamination.find_overlaps(rows, benchmark).collect()}
+    assert found == {(0, 1, 1.0, 2), (0, 2, 1.0, 3), (1, 2, 1.0, 1)}
+
+
+def test_vectors_of_many_lengths(spark):
+    vectors = [(100 * n + i, [float(i + 1)] * n) for n in range(1, 41) for i in range(3)]
+    rows = nearest_vectors.quantised(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"))
+    got = {(r.query_id, r.rank): r.vec_id for r in nearest_vectors.search(rows, rows.filter("vec_id % 100 = 0")).collect()}
+    assert got == {(100 * n, rank): 100 * n + i for n in range(1, 41) for rank, i in ((1, 2), (2, 1))}
+
+
+def test_long_numbers_in_addresses():
+    assert [k for k, *_ in private_data.spans("0" * 5000 + ".1.1.1")] == ["ip"]  # made up
+    assert private_data.spans("9" * 5000 + ".1.1.1 and 1.1.1." + "0" * 4999 + "256") == []
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     pick = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in pick.normal(size=6)]) for i in range(300)]
@@ -296,3 +317,18 @@ def test_levels_find_what_all_pairs_find():
         assert (equal[:, shown].sum(1) == 1).all()  # one of each
         assert ((flags & repeated_passages.OPEN > 0)[shown] == alike.any(1)[shown]).all()
         assert len(family.levels) < 12
+
+
+def test_rows_are_told_apart_by_id(spark, monkeypatch):
+    rows = spark.range(5000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("x").alias("_page_"), F.lit("y").alias("text"))
+    for few in (spark.range(1, 5000, 7), spark.range(0), spark.range(3).select(F.when(F.col("id") > 0, F.col("id")).alias("id"))):
+        ids = few.withColumnRenamed("id", "doc_id")
+        chosen = {r.doc_id for r in ids.collect()}
+        some, others = members.told_apart(rows, ids)
+        assert some.columns == others.columns == rows.columns
+        assert chosen <= {r.doc_id for r in some.collect()}
+        assert some.count() <= len(chosen) + 300 and some.count() + others.count() == 5000
+        left = [r.doc_id for r in members.without(rows, ids).collect()]
+        assert len(left) == 5000 - len(chosen) and not chosen & set(left)
+    monkeypatch.setattr(members, "MOST_BITS", 1 << 15)  # too few bits: more rows are let through, none is lost
+    assert members.without(rows, spark.range(4000).withColumnRenamed("id", "doc_id")).count() == 1001
