@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopcast.llm import byte_codec, decontamination, languages, private_data, similar_texts
 from shopcast.llm.corpus import documents, tokenizer_file
+from shopcast.llm.members import without
 from shopcast.session import materialize
 from shopcast.sources.tables import table
 
@@ -23,8 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar texts keep the document with the smallest id."""
-    groups = similar_texts.link(docs).filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id"))
-    return docs.join(groups, docs.doc_id == groups.id, "left_anti")
+    others = similar_texts.link(docs).filter("doc_id != component_id").select("doc_id")
+    return without(docs, materialize(others, "similar-to-another"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
