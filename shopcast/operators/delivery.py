@@ -17,12 +17,13 @@ address text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.functions.audience import AUDIENCE_COUNTERS, age_band, audience_sums, density_class
 from shopcast.operators.bookings import attach_booked, booked_by_state, booked_pairs, on_target
 from shopcast.functions.ipv4 import ipv4_text_order
+from shopcast.functions.periods import utc_date
 from shopcast.operators.geo import block_buckets, extent, locate, placeable_blocks
 from shopcast.operators.impressions import select_campaigns, select_impressions, within_interval
 from shopcast.session import checked_broadcast, fits_broadcast
@@ -352,3 +353,19 @@ def campaign_pacing(hits: DataFrame, bookings: DataFrame, flights: DataFrame, as
         "campaign_name", "state", "booked", delivered.alias("delivered"), (delivered / F.col("booked")).alias("delivered_share"), "elapsed_share"
     )
     return out.withColumn("pace", F.when(F.col("elapsed_share") > 0, F.col("delivered_share") / F.col("elapsed_share")))
+
+
+def billable_impressions(hits: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The daily invoice basis per (campaign, state, UTC day): hits within what the pair booked, in order of time, are
+    ``billable``, all later ones ``over_delivered``.
+
+    ``hits`` are on-target impressions. They are counted per day first: what
+    earlier days used up of the booking decides how much of a day's count is
+    left to charge, so single hits are never put in order.
+    """
+    keys = ["campaign_name", "state"]
+    daily = hits.groupBy(*keys, utc_date(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("served"))
+    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.greatest(F.col("booked") - F.coalesce(F.sum("served").over(earlier), F.lit(0)), F.lit(0))
+    billed = attach_booked(daily, bookings, keys).withColumn("billable", F.least(left, F.col("served")))
+    return billed.select(*keys, "day", "booked", "served", "billable", (F.col("served") - F.col("billable")).alias("over_delivered"))

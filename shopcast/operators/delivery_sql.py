@@ -317,3 +317,30 @@ SELECT a.c AS campaign_a, b.c AS campaign_b, ra.n AS reach_a, rb.n AS reach_b, c
 FROM seen a JOIN seen b ON a.ip = b.ip AND a.c < b.c JOIN reach ra ON ra.c = a.c JOIN reach rb ON rb.c = b.c
 GROUP BY 1, 2, 3, 4
 """
+
+CAMPAIGN_FREQUENCY_SQL = """
+WITH counts AS (
+  SELECT campaign_name, ip, count(*) AS n FROM impressions WHERE campaign_name IS NOT NULL AND ip IS NOT NULL GROUP BY 1, 2),
+times AS (SELECT campaign_name, n AS times, count(*) AS viewers FROM counts GROUP BY 1, 2)
+SELECT t.campaign_name, t.times, t.viewers,
+       CAST((SELECT COALESCE(sum(c.n - t.times), 0) FROM counts c WHERE c.campaign_name = t.campaign_name AND c.n > t.times) AS BIGINT) AS over_cap
+FROM times t
+"""
+
+VIEWER_BURSTS_SQL = """
+WITH starts AS (
+  SELECT ip, ts, count(*) OVER (PARTITION BY ip) AS impressions,
+         count(*) OVER (PARTITION BY ip ORDER BY ts RANGE BETWEEN CURRENT ROW AND INTERVAL 59999999 MICROSECONDS FOLLOWING) AS peak
+  FROM impressions WHERE ip IS NOT NULL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY ip ORDER BY peak DESC, ts) AS place FROM starts)
+SELECT DISTINCT ip, impressions, peak, ts AS peak_start FROM ranked WHERE place = 1
+"""
+
+BILLABLE_IMPRESSIONS_SQL = HITS_CTE + """, numbered_hits AS (
+  SELECT campaign_name, state, ts, row_number() OVER (PARTITION BY campaign_name, state ORDER BY ts) AS place FROM hits
+)
+SELECT h.campaign_name, h.state, CAST(h.ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(any_value(p.booked) AS BIGINT) AS booked,
+       count(*) AS served, count(*) FILTER (h.place <= p.booked) AS billable, count(*) FILTER (h.place > p.booked) AS over_delivered
+FROM numbered_hits h JOIN pairs p ON p.campaign_name = h.campaign_name AND p.state = h.state
+GROUP BY 1, 2, 3
+"""

@@ -160,6 +160,56 @@ def campaign_audience_overlap(impressions: DataFrame) -> DataFrame:
     return both.select("campaign_a", "campaign_b", "reach_a", "reach_b", "shared", overlap.alias("overlap"))
 
 
+def campaign_frequency(impressions: DataFrame) -> DataFrame:
+    """How often each campaign was shown to the same address: per number of ``times``, the addresses (``viewers``)
+    that got exactly that many, and the impressions a cap at that number would have saved (``over_cap``).
+
+    Impressions are counted per address first, then addresses per count. A
+    campaign has few different counts (a million of them would take half a
+    trillion impressions), so the running sums over them stay small however
+    large its audience is.
+    """
+    shown = impressions.where(F.col("campaign_name").isNotNull() & F.col("ip").isNotNull())
+    counts = shown.groupBy("campaign_name", "ip").agg(F.count(F.lit(1)).alias("times"))
+    viewers = counts.groupBy("campaign_name", "times").agg(F.count(F.lit(1)).alias("viewers"))
+    above = Window.partitionBy("campaign_name").orderBy(F.col("times").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    saved = F.sum(F.col("times") * F.col("viewers")).over(above) - F.col("times") * F.sum("viewers").over(above)
+    return viewers.select("campaign_name", "times", "viewers", F.coalesce(saved, F.lit(0)).alias("over_cap"))
+
+
+STRETCH = 10  # spans of time in one piece of an address's log
+
+
+def viewer_bursts(impressions: DataFrame, span: int = 60) -> DataFrame:
+    """Per address text: its impressions, the most of them within any ``span`` seconds (``peak``), and the earliest
+    impression from which that many follow (``peak_start``).
+
+    The stretch ``[t, t + span)`` may start at any impression. It holds as
+    many rows as lie before its end less those before its start, so a running
+    count read at both places gives it in one pass, however dense the log is.
+    An address's log is cut into pieces of time. Each piece also gets the
+    rows of the ``span`` after it, so no stretch is cut short, and an address
+    with very many rows is spread over tasks.
+    """
+    us = span * 1_000_000
+    piece = F.floor(F.col("at") / F.lit(us * STRETCH)).cast("long")
+    rows = impressions.where(F.col("ip").isNotNull()).select("ip", F.unix_micros("ts").alias("at")).withColumn("piece", piece)
+    reaches_back = F.col("at") - F.col("piece") * us * STRETCH < us
+    held = F.when(reaches_back, F.array(F.col("piece"), F.col("piece") - 1)).otherwise(F.array("piece"))
+    placed = rows.select("ip", "at", F.col("piece").alias("own"), F.explode(held).alias("piece")).repartition("ip", "piece")
+    # Each row marks the start of a stretch and its end; only the start counts as a row.
+    marks = placed.select("ip", "piece", "at", (F.col("own") == F.col("piece")).alias("starts"),
+                          F.explode(F.array(F.lit(0), F.lit(us))).alias("after"))
+    before = Window.partitionBy("ip", "piece").orderBy("mark").rangeBetween(Window.unboundedPreceding, -1)
+    passed = F.coalesce(F.sum(F.when(F.col("after") == 0, 1).otherwise(0)).over(before), F.lit(0))
+    counted = marks.withColumn("mark", F.col("at") + F.col("after")).withColumn("passed", passed).where("starts")
+    at_end, at_start = (F.max(F.when(c, F.col("passed"))) for c in (F.col("after") > 0, F.col("after") == 0))
+    stretches = counted.groupBy("ip", "piece", "at").agg(F.count_if(F.col("after") == 0).alias("n"), (at_end - at_start).alias("peak"))
+    best = F.max(F.struct("peak", (-F.col("at")).alias("back")))
+    viewers = stretches.groupBy("ip").agg(F.sum("n").alias("impressions"), best.alias("best"))
+    return viewers.select("ip", "impressions", F.col("best.peak").alias("peak"), F.timestamp_micros(-F.col("best.back")).alias("peak_start"))
+
+
 def ip_points(impressions: DataFrame, ip_blocks: DataFrame) -> DataFrame:
     """Impressions per address text with the address's block location (NULL
     when malformed or uncovered)."""

@@ -270,3 +270,19 @@ def campaign_pacing(spark: SparkSession, folder: str, as_of: dt.datetime | None
     instant = F.unix_micros(F.lit(as_of)) if as_of else F.lit(impressions.agg(F.max(F.unix_micros("ts"))).first()[0]).cast("long")
     hits = D.on_target_impressions(impressions, blocks, regions, bookings)
     return D.campaign_pacing(hits, bookings, table(spark, folder, "campaign_flights"), instant)
+
+
+def billable_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (campaign, state, day): the hits that fall within the booking and can be charged, and those beyond it."""
+    impressions, blocks, regions, bookings = _lookups(spark, folder)
+    return D.billable_impressions(D.on_target_impressions(impressions, blocks, regions, bookings), bookings)
+
+
+def campaign_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each campaign was shown to the same address, and what a cap on that would save."""
+    return I.campaign_frequency(table(spark, folder, "impressions"))
+
+
+def viewer_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The most impressions each address was served within any minute, to find machine-made traffic."""
+    return I.viewer_bursts(table(spark, folder, "impressions"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopcast.operators import sales as S
 from shopcast.operators import stock as K
 from shopcast.operators.forecast import expected_units
+from shopcast.operators.product_classes import product_abc_classes as classes_by_revenue
 from shopcast.plans.warehouse import load_sales
 from shopcast.session import materialize, work_folder
 from shopcast.sources.tables import tables
@@ -171,3 +172,8 @@ def brand_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per (year, month, product brand): complete-line revenue, its share of the month's revenue, and the
     change from the brand's previous month with sales."""
     return S.brand_share_by_month(*_sp(spark, folder))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's rank by revenue, and whether it is among the few that earn most."""
+    return classes_by_revenue(*_sp(spark, folder))

@@ -47,6 +47,9 @@ CASES = [
     ("read_region_shapes", Q.READ_REGION_SHAPES_SQL),
     ("booking_fill", Q.BOOKING_FILL_SQL),
     ("campaign_audience_overlap", Q.CAMPAIGN_AUDIENCE_OVERLAP_SQL),
+    ("billable_impressions", Q.BILLABLE_IMPRESSIONS_SQL),
+    ("campaign_frequency", Q.CAMPAIGN_FREQUENCY_SQL),
+    ("viewer_bursts", Q.VIEWER_BURSTS_SQL),
 ]
 
 
@@ -217,3 +220,33 @@ def test_busy_prefixes_and_malformed_addresses_are_spread(spark):
         finally:
             for k, v in old.items():
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("span", [1, 7, 60])
+def test_bursts_across_pieces_of_time(spark, span):
+    """A dense address, ties and times before 1970, against every stretch counted by itself."""
+    import random
+
+    from shopcast.operators import impressions as I
+
+    rng = random.Random(span)
+    second = 1_000_000
+    rows = [("a", rng.randrange(-40 * span, 40 * span) * second // 4) for _ in range(400)]
+    rows += [("edge", 0), ("edge", span * second), ("tie", 5), ("tie", 5), ("late", 10 * span * second - 1), ("late", 10 * span * second)]
+    df = spark.createDataFrame(rows + [(None, 1)], "ip string, us long").select("ip", F.timestamp_micros("us").alias("ts"))
+    got = {r.ip: (r.impressions, r.peak, r.at) for r in I.viewer_bursts(df, span).withColumn("at", F.unix_micros("peak_start")).collect()}
+    want = {}
+    for ip in {r[0] for r in rows}:
+        at = [t for i, t in rows if i == ip]
+        peak, back = max((sum(t <= x < t + span * second for x in at), -t) for t in at)
+        want[ip] = (len(at), peak, -back)
+    assert got == want
+
+
+def test_bookings_are_used_up_in_order_of_time(spark):
+    days = [2, 1, 1, 3, 2, 2]  # in order of arrival
+    hits = spark.createDataFrame([("c", "X", d * 86_400_000_000) for d in days] + [("d", "X", 0)], "campaign_name string, state string, us long")
+    hits = hits.select("campaign_name", "state", F.timestamp_micros("us").alias("ts"))
+    bookings = spark.createDataFrame([("c", [("X", 3), ("X", 1), ("X", None)]), ("d", [("X", 5)])], "campaign_name string, states array<struct<name: string, impression_booked: bigint>>")
+    got = sorted((r.campaign_name, r.day.day, r.booked, r.served, r.billable, r.over_delivered) for r in D.billable_impressions(hits, bookings).collect())
+    assert got == [("c", 2, 4, 2, 2, 0), ("c", 3, 4, 3, 2, 1), ("c", 4, 4, 1, 0, 1), ("d", 1, 5, 1, 1, 0)]

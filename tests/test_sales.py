@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopcast.operators import sales as S
 from shopcast.operators import stock as K
 from shopcast.operators.forecast import expected_units
+from shopcast.operators.product_classes import PRODUCT_ABC_CLASSES_SQL
 from shopcast.operators.sale_checks import SALE_STATUS_SQL
 from shopcast.plans import sales as P
 from shopcast.sources.delimited import SHOP_SCHEMAS
@@ -38,6 +39,7 @@ CASES = [
     ("stock_ledger", K.STOCK_LEDGER_SQL),
     ("stock_ageing", K.STOCK_AGEING_SQL),
     ("sales_warehouse_load", SALE_STATUS_SQL),
+    ("product_abc_classes", PRODUCT_ABC_CLASSES_SQL),
 ]
 
 
@@ -248,3 +250,19 @@ def test_loaded_sales_survive_a_rerun(spark, odd):
     clean = spark.read.parquet(f"{target}/clean")
     assert clean.count() == clean.select("id").distinct().count()
     assert "status" in spark.read.parquet(f"{target}/quarantine").columns
+
+
+def test_classes_over_many_ranges_and_without_revenue(spark):
+    """The first product past a limit still has the better class; equal revenues, returns and unsold products have a place."""
+    from shopcast.operators.product_classes import product_abc_classes
+
+    earned = [(5, 80), (1, 10), (2, 5), (9, 5), (3, 0), (4, -7)]
+    product = spark.createDataFrame([(i, 1) for i, _ in earned] + [(8, None)], "id long, price int")
+    sale = spark.createDataFrame([(i, n) for i, n in earned if n] + [(None, 3), (77, 3)], "product_id long, item_purchased int")
+    got = sorted(product_abc_classes(sale, product).collect(), key=lambda r: r.rank)
+    assert [(r.product_id, r.revenue, r.rank, r["class"]) for r in got] == [
+        (5, 80, 1, "A"), (1, 10, 2, "B"), (2, 5, 3, "B"), (9, 5, 4, "C"), (3, 0, 5, "C"), (8, 0, 6, "C"), (4, -7, 7, "C")]
+    assert [r.cumulative_share for r in got] == [0.8, 0.9, 0.95, 1.0, 1.0, 1.0, 1.0]
+    unsold = product_abc_classes(sale.limit(0), product).collect()
+    assert {(r.cumulative_share, r["class"]) for r in unsold} == {(None, "C")} and len(unsold) == 7
+    assert product_abc_classes(sale, product.limit(0)).count() == 0
