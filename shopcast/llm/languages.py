@@ -22,7 +22,7 @@ SIZE = 1 << 12  # buckets for trigrams
 CENTROIDS = 4  # for each language
 EXAMPLES = 400  # labelled texts of each language that fit the centroids; the driver holds their vectors
 NEAREST_SHARE = 0.25  # of the median similarity of a language's examples: texts below it are rejected
-LEAST_TRIGRAMS = 100  # different ones; the distance of a shorter text says little, so it isn't rejected for it
+FULL_TRIGRAMS = 100  # different ones; a shorter text shares less with any centroid, so less is asked of it
 UNKNOWN = "und"
 
 LETTERS = LOWER.copy()
@@ -61,7 +61,7 @@ class Model:
         similar = unit(counts * self.idf) @ self.centroids.T
         best = similar.argmax(1)
         score = np.clip(similar[np.arange(len(best)), best], 0, 1)
-        far = (score < self.nearest[best]) & ((counts > 0).sum(1) >= LEAST_TRIGRAMS)
+        far = score < self.nearest[best] * np.minimum(1, (counts > 0).sum(1) / FULL_TRIGRAMS) ** 2
         return [self.languages[i] for i in best], score.astype(np.float64), far
 
 
@@ -117,8 +117,8 @@ def has_letters(text: Column | str) -> Column:
 def language(text: Column, model: Model, spark: SparkSession) -> Column:
     """A struct (lang_pred, score, rejected) for a text column.
 
-    A text that is missing, empty or without letters is 'und', with score 0, and rejected. A text of a few words
-    is never rejected for its distance.
+    A text that is missing, empty or without letters is 'und', with score 0, and rejected. The similarity asked of a
+    short text falls with the square of its number of different trigrams.
     """
     shared = spark.sparkContext.broadcast(model)  # CENTROIDS vectors for each language
 

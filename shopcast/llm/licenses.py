@@ -50,9 +50,10 @@ TEMPLATES = {
         associated documentation files (the "Software"), to deal in the Software without restriction""",
     "bsd-notice": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met""",
-    "gpl-notice": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation""",
+    # These three open alike, so only the part that names the license is asked for.
+    "gpl-notice": "under the terms of the GNU General Public License as published by the Free Software Foundation",
     "lgpl-notice": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "agpl-notice": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
     "mpl-2.0-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-4.0-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa-4.0-notice": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
@@ -76,7 +77,10 @@ def bands_needed(own: np.ndarray, seeds: np.ndarray, size: int) -> int:
     gain = np.zeros(scrambled.shape)
     gain[np.arange(len(seeds)), scrambled.argmin(1)] = -np.log(np.maximum(lower, 1e-300))
     without_best = np.sort(np.cumsum(gain, axis=0), axis=1)[:, :kept].sum(1)
-    return min(len(seeds), int(np.searchsorted(without_best, -np.log(MISSED))) + 1)
+    needed = int(np.searchsorted(without_best, -np.log(MISSED))) + 1
+    if needed > len(seeds):
+        raise ValueError(f"{len(seeds)} bands are too few to find a template of {len(own)} shingles")
+    return needed
 
 
 class Templates:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -261,9 +262,10 @@ def test_languages_of_held_out_texts(spark, nothing):
     model = languages.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     texts = [(i, text(lang), lang) for i, lang in enumerate([*parts] * 10)]
     texts += [(90, None, "und"), (91, "", "und"), (92, "12 + 34 !", "und"), (93, " ".join("".join(pick.choices("жзийклмнопрст", k=6)) for _ in range(200)), None)]
+    texts += [(94, " ".join("".join(pick.choices("жзийклмнопрст", k=6)) for _ in range(9)), None), (95, "kato", "xa")]
     found = spark.createDataFrame(texts, "doc_id long, text string, lang string").withColumn("found", languages.language(F.col("text"), model, spark)).collect()
     assert all(r.found.lang_pred == r.lang for r in found if r.lang)
-    assert {r.doc_id for r in found if r.found.rejected} == {90, 91, 92, 93}
+    assert {r.doc_id for r in found if r.found.rejected} == {90, 91, 92, 93, 94}
     assert all(0 <= r.found.score <= 1 for r in found)
     assert languages.fit(nothing.withColumn("lang", F.lit("xa"))).languages == ["und"]
 
@@ -281,7 +283,95 @@ def test_every_notice_is_found_at_the_end_of_a_text(spark):
     found = {(r.doc_id, r.license) for r in licenses.scan(spark.createDataFrame(texts, "doc_id string, text string")).collect()}
     assert {(name, name) for name in licenses.TEMPLATES} <= found
     assert ("all-rights-reserved", "all-rights-reserved") in found
-    assert {name for name, license in found if license == "gpl-notice"} == {"gpl-notice"}
+    openings = ["This program is free software: you can redistribute it and/or modify it ", "This library is free software; you may use it "]
+    gnu = [(name, start + licenses.TEMPLATES[name]) for name in ("gpl-notice", "lgpl-notice", "agpl-notice") for start in openings]
+    found = [(r.doc_id, r.license) for r in licenses.scan(spark.createDataFrame(gnu, "doc_id string, text string")).collect()]
+    assert sorted(found) == sorted((name, name) for name, _ in gnu)
+
+
+def test_licenses_equal_all_windows(spark):
+    """Notices with words replaced, cut off or doubled, against the share of shingles in every stretch of the text."""
+    pick, texts = random.Random(8), []
+    plain = {name: re.findall("[a-z0-9]+", notice.lower()) for name, notice in licenses.TEMPLATES.items()}
+    for name in sorted(plain) * 6:
+        words = plain[name].copy()
+        for _ in range(pick.randrange(3)):
+            words[pick.randrange(len(words))] = "changed"
+        around = lambda: [f"w{pick.randrange(999)}" for _ in range(pick.randrange(60))]
+        texts.append(" ".join([*around(), *words[: pick.choice([None, -1, -2])], *around(), *words, *around()]))
+    want = set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        for name, notice in plain.items():
+            n = min(5, len(notice))
+            own = {tuple(notice[j : j + n]) for j in range(len(notice) - n + 1)}
+            here = [tuple(words[j : j + n]) for j in range(len(words) - n + 1)]
+            if any(len(own & set(here[j : j + len(own)])) >= 0.8 * len(own) for j in range(len(here))):
+                want.add((i, name))
+    got = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in got} >= want
+    assert {(r.doc_id, r.license) for r in got if r.contained == 1} <= want
+
+
+def test_templates_that_need_too_many_bands_are_refused():
+    with pytest.raises(ValueError, match="bands"):
+        licenses.bands_needed(np.arange(1, 30, dtype=np.uint64), np.ones(4, np.uint64), 32)
+
+
+@pytest.fixture(scope="module")
+def folder(docs, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("tables"))
+    known = [(-1, "Write to ann@example.org, +44 20 7946 0958 or bob at example dot org; card 4111 1111 1111 1111 at 10.0.0.1 or 10.0.0.999")]  # made up
+    docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(known, "doc_id long, text string")).write.parquet(f"{path}/documents.parquet")
+    return path
+
+
+def sha(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
+def test_digests_of_coded_documents(spark, folder):
+    library = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=byte_codec.read_ranks(tokenizer_file(byte_codec.RANKS)), special_tokens={})
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    got = {r.doc_id: tuple(r)[1:4] for r in byte_codec.coded_documents(spark, folder).collect()}
+    ids = {i: library.encode_ordinary(text) for i, text in texts.items()}
+    assert got == {i: (len(ids[i]), sha(",".join(map(str, ids[i])).encode()), sha(text.encode())) for i, text in texts.items()}
+
+
+def test_digests_of_documents_without_repeats(spark, folder):
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    windows = Counter(t[i : i + 200] for t in texts.values() for i in range(len(t) - 199))
+    want = {}
+    for doc_id, t in texts.items():
+        gone = bytearray(len(t))
+        for i in range(len(t) - 199):
+            if windows[t[i : i + 200]] > 1:
+                gone[i : i + 200] = b"\1" * 200
+        want[doc_id] = (len(t), sum(gone), len(re.findall(b"\1+", gone)), sha(bytes(b for b, out in zip(t, gone) if not out)))
+    assert {r.doc_id: tuple(r)[1:5] for r in repeated_passages.documents_without_repeats(spark, folder).collect()} == want
+
+
+def test_digests_of_private_data(spark, folder):
+    rows = {r.doc_id: r for r in private_data.private_data_in_documents(spark, folder).collect()}
+    known = rows.pop(-1)
+    assert (known.n_email, known.n_ip, known.n_card, known.n_phone) == (1, 1, 1, 1)
+    text = spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id = -1").first().text
+    place = lambda kind, found: f"{kind}:{text.index(found)}:{text.index(found) + len(found)}"
+    base = [place("email", "ann@example.org"), place("ip", "10.0.0.1"), place("card", "4111 1111 1111 1111"), place("phone", "+44 20 7946 0958")]
+    assert known.base_sha256 == sha(",".join(base).encode())
+    assert known.spans.split(",") == [base[0], place("email", "bob at example dot org"), *base[1:]]
+    assert {(r.n_email, r.n_ip, r.n_card, r.n_phone, r.base_sha256, r.spans) for r in rows.values()} == {(0, 0, 0, 0, sha(b""), "")}
+
+
+def test_very_long_texts(spark):
+    """A text of some megabytes, of one word without a blank and of many, beside an empty one."""
+    words = " ".join(f"w{i * i % 99991}" for i in range(400_000))
+    big = spark.createDataFrame([(1, "x" * 3_000_000), (2, words), (3, "")], "doc_id long, text string")
+    assert {r.doc_id: len(r.spans) for r in private_data.find(big).collect()} == {1: 0, 2: 0, 3: 0}
+    ranks = tokenizer_file(byte_codec.RANKS)
+    back = byte_codec.encode(big, ranks).select("doc_id", byte_codec.decoded("token_ids", ranks, spark).alias("text"))
+    assert back.join(big, ["doc_id", "text"]).count() == 3
+    assert licenses.scan(big).count() == 0
 
 
 def test_shortened_notices_are_not_missed(spark):
