@@ -7,9 +7,8 @@ right cut. So the machine's state is what can still matter: the last settled
 token and, for each later border, the token that ends there. A token is emitted
 as soon as every way to go on agrees on it, which is at most one longest token later.
 
-Moves between states are worked out when texts need them and kept. A move that is
-needed for the first time is often never needed again: the rest of such a piece is
-cut by following the borders alone, and the move is worked out the second time.
+Moves between states are worked out when texts often need them, and kept. Elsewhere
+the rest of a piece is cut without new states, by trying the longest tokens first.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from shopcast.llm.corpus import ASCII_SPLIT_PATTERN, SPLIT_PATTERN, documents, i
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 KEPT = 150_000  # pieces, pairs or moves a worker remembers before it starts anew
+TIMES = 16  # a move is needed before it is worked out
 LONG = 200  # bytes; what is left of a longer piece always takes the states, which don't grow with it
 
 
@@ -38,21 +38,23 @@ def read_ranks(raw: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, raw.splitlines())}
 
 
-class Once:
-    """Tells roughly what has been met before, in one megabyte: what never comes again needn't be remembered."""
+class Often:
+    """Tells roughly what has been met ``TIMES`` times before, in one megabyte."""
 
     def __init__(self):
         self.met, self.n = bytearray(1 << 20), 0
 
-    def again(self, key: object) -> bool:
-        """Whether ``key`` was met; now and then a new one seems known."""
-        at = hash(key) * 0x9E3779B1 >> 12 & 0xFFFFF
-        if self.met[at]:
+    def __call__(self, key: int) -> bool:
+        """Whether ``key`` comes often; now and then a rarer one seems to."""
+        at = key * 0x9E3779B1 >> 12 & 0xFFFFF
+        times = self.met[at]
+        if times == TIMES:
             return True
-        if self.n > 300_000:
-            self.met, self.n = bytearray(1 << 20), 0
-        self.met[at] = 1
-        self.n += 1
+        if not times:
+            if self.n > 300_000:
+                self.met, self.n = bytearray(1 << 20), 0
+            self.n += 1
+        self.met[at] += 1
         return False
 
 
@@ -63,7 +65,7 @@ class Encoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.starts = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.tails = {tail: ranks.get(tail, -1) for token in ranks for tail in (token[n:] for n in range(len(token)))}
+        self.heads = dict.fromkeys(self.starts, -1) | ranks
         self.edges: tuple[dict[int, list[tuple[bytes, int]]], ...] = ({}, {})
         self.joined: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.fits: dict[int, bool] = {}
@@ -71,7 +73,7 @@ class Encoder:
 
     def _forget(self) -> None:
         start = (-1, b"", ())
-        self.states, self.numbers, self.moves, self.needed = [start], {start: 0}, {}, Once()
+        self.states, self.numbers, self.moves, self.often = [start], {start: 0}, {}, Often()
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens that are joined last into ``token``; None for a byte or a token no joins lead to."""
@@ -168,26 +170,38 @@ class Encoder:
             at -= len(self.tokens[ends[at - 1]])
         return out
 
-    def follow(self, state: int, rest: bytes) -> tuple[int, ...]:
-        """The tokens from a state to the end of ``rest``, without new states."""
-        settled, text, ends = self.states[state]
-        text, ends, tails, known = text + rest, [*ends, settled], self.tails.get, self.fits.get
-        for n in range(len(ends), len(text) + 1):
-            found = []
-            for first in range(n - 1, -1, -1):
-                token = tails(text[first:n])
-                if token is None:
-                    break
-                if token >= 0:
-                    found.append((first, token))
-            while found:  # the longest that fits
-                first, token = found.pop()
-                left = ends[first - 1]  # before the first border stands the settled token, which is kept last
-                fits = known(left << 32 | token)
-                if self.fit(left, token) if fits is None else fits:
-                    ends.insert(-1, token)
+    def follow(self, state: int, rest: bytes) -> list[int]:
+        """The tokens from a state to the end of ``rest``, without new states.
+
+        The longest token that fits is nearly always the right one. Where none goes on, the one before was too long.
+        As every border is reached by one cut only, a border that leads nowhere isn't tried again.
+        """
+        settled, text, _ = self.states[state]
+        text += rest
+        end, heads, known, tokens = len(text), self.heads.get, self.fits.get, self.tokens
+        path: list[int] = []
+        nowhere: set[int] = set()
+        at, left = 0, settled
+        while at < end:
+            for n in range(at + 1, end + 1):
+                rank = heads(text[at:n])
+                if rank is None:
                     break
-        return self.path(ends[:-1])
+                if rank >= 0:
+                    token, stop = rank, n
+            while stop in nowhere or not (known(left << 32 | token) or self.fit(left, token)):
+                token = None
+                while token is None:  # the next shorter one
+                    stop -= 1
+                    if stop > at:
+                        token = self.ranks.get(text[at:stop])
+                    else:
+                        nowhere.add(at)
+                        token = path.pop()
+                        at, left = at - len(tokens[token]), path[-1] if path else settled
+            path.append(token)
+            at, left = stop, token
+        return path
 
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
@@ -201,7 +215,7 @@ class Encoder:
             key = state << 8 | byte
             step = moves.get(key)
             if step is None:
-                if len(piece) - at < LONG and not self.needed.again(key):
+                if len(piece) - at < LONG and not self.often(key):
                     out += self.follow(state, piece[at:])
                     return out
                 step = moves[key] = self.move(state, byte)
@@ -220,7 +234,7 @@ class TextEncoder:
         self.split = regex.compile(pattern).findall
         self.split_ascii = re.compile(ASCII_SPLIT_PATTERN).findall if pattern == SPLIT_PATTERN else self.split  # twice as fast
         self.pieces: dict[str, bytes] = {}
-        self.once = Once()
+        self.recent: dict[str, bytes] = {}  # met once
 
     def __call__(self, text: str) -> bytes:
         if len(self.pieces) > KEPT:
@@ -236,9 +250,15 @@ class TextEncoder:
     def new(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)  # remembered earlier in the same text
         if ids is None:
-            ids = array("i", self.encoder.encode(piece.encode())).tobytes()
-            if len(piece) < 100 and self.once.again(piece):
+            ids = self.recent.pop(piece, None)
+            if ids is not None:
                 self.pieces[piece] = ids
+                return ids
+            ids = array("i", self.encoder.encode(piece.encode())).tobytes()
+            if len(piece) < 100:
+                if len(self.recent) > KEPT // 2:
+                    self.recent.clear()
+                self.recent[piece] = ids
         return ids
 
 
