@@ -18,7 +18,7 @@ from shopcast.functions.ipv4 import ipv4_to_long
 from shopcast.functions.periods import epoch_hour, utc_date
 from shopcast.operators.bookings import booked_pairs
 from shopcast.operators.geo import block_buckets, geolocate, name_regions
-from shopcast.session import checked_broadcast, fits_broadcast
+from shopcast.session import checked_broadcast, fits_broadcast, tasks_for
 
 DIMENSIONS = ("ip", "campaign_name", "advertiser", "age", "segment", "gender")
 
@@ -189,14 +189,16 @@ def viewer_bursts(impressions: DataFrame, span: int = 60) -> DataFrame:
     count read at both places gives it in one pass, however dense the log is.
     An address's log is cut into pieces of time. Each piece also gets the
     rows of the ``span`` after it, so no stretch is cut short, and an address
-    with very many rows is spread over tasks.
+    with very many rows is spread over tasks. A longer log gets more tasks,
+    not larger ones.
     """
     us = span * 1_000_000
     piece = F.floor(F.col("at") / F.lit(us * STRETCH)).cast("long")
     rows = impressions.where(F.col("ip").isNotNull()).select("ip", F.unix_micros("ts").alias("at")).withColumn("piece", piece)
     reaches_back = F.col("at") - F.col("piece") * us * STRETCH < us
     held = F.when(reaches_back, F.array(F.col("piece"), F.col("piece") - 1)).otherwise(F.array("piece"))
-    placed = rows.select("ip", "at", F.col("piece").alias("own"), F.explode(held).alias("piece")).repartition("ip", "piece")
+    placed = rows.select("ip", "at", F.col("piece").alias("own"), F.explode(held).alias("piece"))
+    placed = placed.repartition(tasks_for(impressions), "ip", "piece")
     # Each row marks the start of a stretch and its end; only the start counts as a row.
     marks = placed.select("ip", "piece", "at", (F.col("own") == F.col("piece")).alias("starts"),
                           F.explode(F.array(F.lit(0), F.lit(us))).alias("after"))

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders, size-checked broadcasts and tasks of a bounded size."""
 
 from __future__ import annotations
 
@@ -46,6 +46,15 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+# Rows that one task sorts or groups at a time.
+TASK_ROWS = 250_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """The number of tasks among which ``df`` gives each about ``TASK_ROWS`` rows. Counting a stored table reads no column."""
+    return max(1, -(-df.count() // TASK_ROWS))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -243,6 +243,23 @@ def test_bursts_across_pieces_of_time(spark, span):
     assert got == want
 
 
+@pytest.fixture
+def long_log(spark, monkeypatch):
+    """2,000 different impressions, where a task is to hold about 100."""
+    monkeypatch.setattr("shopcast.session.TASK_ROWS", 100)
+    text = F.col("id").cast("string")
+    return spark.range(2000).select(F.timestamp_seconds("id").alias("ts"), text.alias("ip"), *[text.alias(c) for c in ("campaign_name", "advertiser", "age", "segment", "gender")])
+
+
+def test_bursts_take_more_tasks_for_a_longer_log(long_log):
+    import re
+
+    from shopcast.operators import impressions as I
+
+    plan = I.viewer_bursts(long_log)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(ip#\d+, piece#\d+L, (\d+)\)", plan) == ["20"]
+
+
 def test_bookings_are_used_up_in_order_of_time(spark):
     days = [2, 1, 1, 3, 2, 2]  # in order of arrival
     hits = spark.createDataFrame([("c", "X", d * 86_400_000_000) for d in days] + [("d", "X", 0)], "campaign_name string, state string, us long")
