@@ -1,9 +1,10 @@
 """Impression log operators: filters, counts, hourly groups, reach and audits.
 
 Impressions are the largest table, and one carrier address may hold a large
-share of it. Every operator here counts first (the map-side combine collapses
-a hot address or campaign to one row per task) and joins lookups only onto
-those counts.
+share of it. Every operator here counts first and joins lookups only onto
+those counts. Counts by few columns collapse a hot address or campaign to one
+row per task before the shuffle; counts by all audience values, which hardly
+repeat, are made after it, in tasks of a bounded size.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from shopcast.functions.ipv4 import ipv4_to_long
 from shopcast.functions.periods import epoch_hour, utc_date
 from shopcast.operators.bookings import booked_pairs
 from shopcast.operators.geo import block_buckets, geolocate, name_regions
-from shopcast.session import checked_broadcast, fits_broadcast, tasks_for
+from shopcast.session import checked_broadcast, fits_broadcast, gather, tasks_for
 
 DIMENSIONS = ("ip", "campaign_name", "advertiser", "age", "segment", "gender")
 
@@ -66,7 +67,7 @@ def impression_counts(
     """Impressions per (ip, campaign, advertiser, age, segment, gender) in one
     bucket for the whole range, as ``rows``."""
     kept = within_interval(select_impressions(impressions, advertiser, campaign), start, end)
-    return kept.groupBy(*DIMENSIONS).agg(F.count(F.lit(1)).alias("rows"))
+    return gather(kept.select(*DIMENSIONS), *DIMENSIONS).groupBy(*DIMENSIONS).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def impression_hourly_rollup(impressions: DataFrame, version: str = "v1") -> DataFrame:

@@ -55,6 +55,18 @@ def tasks_for(df: DataFrame) -> int:
     return max(1, -(-df.count() // TASK_ROWS))
 
 
+def gather(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with the rows of each key in one task, and more tasks the more rows there are.
+
+    For grouping by keys that hardly repeat. Counting them before the shuffle
+    would save few rows and hold nearly every row of a task's input in
+    memory; a group-by after this holds ``TASK_ROWS`` rows, however large the
+    table is. A key that does repeat often takes one row of memory in its
+    task. A stream is returned as it is.
+    """
+    return df if df.isStreaming else df.repartition(tasks_for(df), *keys)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -260,6 +260,15 @@ def test_bursts_take_more_tasks_for_a_longer_log(long_log):
     assert re.findall(r"hashpartitioning\(ip#\d+, piece#\d+L, (\d+)\)", plan) == ["20"]
 
 
+@pytest.mark.parametrize("name", ["impression_counts"])
+def test_counts_take_more_tasks_for_a_longer_log(long_log, name):
+    from shopcast.operators import impressions as I
+
+    groups = getattr(I, name)(long_log).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in groups) == 2000
+    assert max(r["count"] for r in groups) < 200
+
+
 def test_bookings_are_used_up_in_order_of_time(spark):
     days = [2, 1, 1, 3, 2, 2]  # in order of arrival
     hits = spark.createDataFrame([("c", "X", d * 86_400_000_000) for d in days] + [("d", "X", 0)], "campaign_name string, state string, us long")
