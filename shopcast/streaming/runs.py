@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shopcast.session import gather
+
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 VERSIONS = 6  # published versions that exist at a time; a reader has until the last but one expires
 BASE = 8  # parts of a log that merge into one
@@ -121,7 +123,7 @@ def current_parts(path: str, batches: int) -> list[str]:
 
 def summed(parts: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, a missing value being a key like any other, with the sum of each further column."""
-    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys])
+    return gather(parts, *keys).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys])
 
 
 def add_to_log(sums: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:

@@ -191,6 +191,14 @@ def test_log_merges_its_parts(spark, monkeypatch):
     assert max(len(os.listdir(f"{work}/{level}")) for level in os.listdir(work) if level.startswith("level=")) <= 6
 
 
+def test_log_is_summed_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr("shopcast.session.TASK_ROWS", 100)
+    twice = spark.range(1000).union(spark.range(1000)).select(F.col("id").alias("k"), F.lit(2).cast("long").alias("n"))
+    sums = runs.summed(twice, ["k"])
+    assert sums.where("n = 4").count() == 1000
+    assert max(r["count"] for r in sums.groupBy(F.spark_partition_id()).count().collect()) < 100
+
+
 def test_interrupted_merge_is_repeated(spark, monkeypatch):
     monkeypatch.setattr(runs, "BASE", 2)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
