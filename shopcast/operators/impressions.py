@@ -73,9 +73,9 @@ def impression_counts(
 def impression_hourly_rollup(impressions: DataFrame, version: str = "v1") -> DataFrame:
     """Impressions pre-counted per UTC hour and audience dimensions, in the
     event store's grouped shape ``version, timestamp, event{..., rows, ip}``."""
-    hourly = impressions.groupBy(
-        epoch_hour(F.col("ts")).alias("timestamp"), "campaign_name", "segment", "age", "gender", "advertiser", "ip"
-    ).agg(F.count(F.lit(1)).alias("rows"))
+    keys = ("timestamp", *DIMENSIONS)
+    placed = impressions.select(epoch_hour(F.col("ts")).alias("timestamp"), *DIMENSIONS)
+    hourly = gather(placed, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     event = F.struct(
         F.col("campaign_name").alias("campaignname"),
         "segment",

@@ -260,7 +260,7 @@ def test_bursts_take_more_tasks_for_a_longer_log(long_log):
     assert re.findall(r"hashpartitioning\(ip#\d+, piece#\d+L, (\d+)\)", plan) == ["20"]
 
 
-@pytest.mark.parametrize("name", ["impression_counts"])
+@pytest.mark.parametrize("name", ["impression_counts", "impression_hourly_rollup"])
 def test_counts_take_more_tasks_for_a_longer_log(long_log, name):
     from shopcast.operators import impressions as I
 
