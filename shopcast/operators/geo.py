@@ -42,13 +42,17 @@ def split_busy(rows: DataFrame, blocks: DataFrame, busy: int = BUSY) -> tuple[Da
     deals its rows out the same way.
     """
     counts = rows.where("_ip >= 0").groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy)
-    pieces = F.broadcast(counts.select("_bucket", F.ceil(F.col("_n") / busy).cast("int").alias("_pieces")))  # a row for each address prefix at most
+    found = counts.select("_bucket", F.ceil(F.col("_n") / busy).cast("int").alias("_pieces")).collect()  # a row for each address prefix at most
+    if found:
+        pieces = F.broadcast(rows.sparkSession.createDataFrame(found, "_bucket long, _pieces int"))
+        with_pieces = lambda df: df.join(pieces, "_bucket", "left")
+    else:
+        with_pieces = lambda df: df.withColumn("_pieces", F.lit(1))
     n = F.coalesce("_pieces", F.lit(1))
-    part = F.spark_partition_id()
-    rows = rows.withColumn("_part", part).join(pieces, "_bucket", "left")
+    rows = with_pieces(rows.withColumn("_part", F.spark_partition_id()))
     spread = rows.withColumn("_piece", F.pmod(F.xxhash64("_ip") + F.col("_part"), n).cast("int"))
     spread = spread.withColumn("_bucket", F.when(F.col("_ip") < 0, -1 - F.col("_part").cast("long")).otherwise(F.col("_bucket")))
-    held = blocks.join(pieces, "_bucket", "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), n - 1)))
+    held = with_pieces(blocks).withColumn("_piece", F.explode(F.sequence(F.lit(0), n - 1)))
     return spread.drop("_part", "_pieces"), held.drop("_pieces")
 
 
